@@ -44,6 +44,7 @@ def snapshot_time(name: Column) -> Column:
 
 def is_file_path(key: Column) -> Column:
     """Whether a key can name a file below a folder. Object stores allow keys that file systems do not."""
-    segments = F.split(key, "/")
-    usable = F.forall(segments, lambda part: ~part.isin("", ".", "..") & (F.octet_length(part) <= 255))
-    return usable & ~key.contains("\0")
+    framed = F.concat(F.lit("/"), key, F.lit("/"))
+    malformed = framed.contains("//") | framed.contains("/./") | framed.contains("/../") | key.contains("\0")
+    short = (F.octet_length(key) <= 255) | F.forall(F.split(key, "/"), lambda part: F.octet_length(part) <= 255)
+    return ~malformed & short

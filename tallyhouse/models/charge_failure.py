@@ -47,13 +47,15 @@ def with_invoice_history(charges: DataFrame) -> DataFrame:
 
 
 def _traits() -> dict[str, Column]:
+    """All are coarse, so that the examples fall into a limited number of kinds."""
+    band = F.floor(magnitude("amount"))
     return {
         "in_currency": F.lower(F.trim("currency")),
         "hour": F.hour("created").cast("string"),
         "on_weekend": F.weekday(day_of("created")) >= 5,
-        "amount_band": F.floor(magnitude("amount")).cast("string"),
-        "amount_size": F.least(F.greatest(magnitude("amount"), F.lit(8.0)), F.lit(20.0)),
+        "amount_band": band.cast("string"),
+        "amount_size": F.least(F.greatest(band, F.lit(8)), F.lit(20)),
         "has_invoice": F.col("invoice_id").isNotNull(),
         "follows_failure": F.col("latest.failed"),
-        "failures_so_far": F.log1p("earlier_failures"),
+        "failures_so_far": F.floor(magnitude("earlier_failures")),
     }

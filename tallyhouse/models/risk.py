@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import storage
+from tallyhouse.functions.totals import total
+from tallyhouse.scratch import materialize
 
 # Hashing fixes the model's size whatever the data holds, and takes null and unseen values in its stride.
 _HASHED_FEATURES = 4096
@@ -22,28 +24,28 @@ def train_risk_model(
 ) -> None:
     """Fit a model of the boolean label and save it at a new location.
 
-    Text and boolean traits are categories and numbers are quantities. The penalty acts like a fixed prior,
-    so it matters less the more examples there are. Unless both outcomes occur, only their share is saved.
+    Text and boolean traits are categories and numbers are quantities. Equal examples are counted together
+    first, so with coarse traits the optimiser iterates over a small table however many examples there are.
+    The penalty acts like a fixed prior. Unless both outcomes occur, only their share is saved.
     """
     location = storage.qualify(examples.sparkSession, location)
-    training = _hashed(examples, traits).select("features", F.col(label).cast("double").alias("label"))
-    training = training.persist()
-    try:
-        size, share = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))).first()
-        if 0 < share < 1:
-            learner = LogisticRegression(regParam=prior_strength / size, standardization=False, tol=1e-5)
-            learner.fit(training).save(storage.join(location, "logistic"))
-    finally:
-        training.unpersist()
+    kinds = materialize(examples.groupBy(*traits, F.col(label).cast("int").alias("label")).count(), "examples")
+    size, positives = kinds.agg(total("count"), total("count", where=F.col("label") == 1)).first()
+    share, fitted = positives / size if size else 0.5, 0 < positives < size
+    if fitted:
+        learner = LogisticRegression(
+            weightCol="count", regParam=prior_strength / size, standardization=False, maxIter=25, tol=1e-4
+        )
+        learner.fit(_hashed(kinds, traits)).save(storage.join(location, "logistic"))
     with storage.write_atomically(storage.join(location, "model.json")) as file:
-        file.write(json.dumps({"traits": list(traits), "examples": size, "share": share}).encode())
+        file.write(json.dumps({"traits": list(traits), "share": share, "fitted": fitted}).encode())
 
 
 def score_risk(rows: DataFrame, location: str, output: str) -> DataFrame:
     """Add to rows that have the model's traits its probability, as the column ``output``."""
     location = storage.qualify(rows.sparkSession, location)
     saved = json.loads(storage.read_bytes(storage.join(location, "model.json")))
-    if not saved["examples"] or saved["share"] in (0, 1):
+    if not saved["fitted"]:
         return rows.withColumn(output, F.lit(saved["share"]))
     model = LogisticRegressionModel.load(storage.join(location, "logistic"))
     scored = model.transform(_hashed(rows, saved["traits"]))

@@ -31,6 +31,11 @@ def stack_tables(frames: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in frames.items())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of a frame's size, from the files under it. Asking runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def inline_if_small(rows: DataFrame, max_rows: int = SMALL_FRAME_ROWS) -> DataFrame:
     """The same narrow rows as a constant of the plan if they prove few, and otherwise untouched.
 

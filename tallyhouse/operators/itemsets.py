@@ -6,7 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import find_hot_keys, salted_join
+from tallyhouse.operators.frames import inline_if_small
+from tallyhouse.operators.skew import find_hot_keys, salted_join, with_group_totals
 from tallyhouse.scratch import materialize
 
 # A basket is matched against itself in strips of about this many items, each in a task of its own.
@@ -23,8 +24,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     if min_baskets < 2:
         raise ValueError("a pair must be asked to share at least two baskets")
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = salted_join(members, sizes, find_hot_keys(members, "basket"))
+    sized = with_group_totals(members, find_hot_keys(members, "basket"), size=F.count("*"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
     set_aside = materialize(
         sized.withColumn("place", F.row_number().over(largest_first))
@@ -74,7 +74,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     baskets = materialize(
-        members.join(materialize(frequent, "frequent-items"), "item")
+        members.join(inline_if_small(frequent), "item")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where(F.size("items") > 1)
@@ -83,7 +83,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     )
     basket_count = baskets.count()
     if basket_count < min_baskets:
-        return baskets.where(F.lit(False)).withColumn("together", F.lit(0).cast("long"))
+        return baskets.where(F.lit(False)).withColumn("together", F.lit(None).cast("long"))
     # The miner takes the ceiling of support times count; half a basket less keeps that exact.
     mined = FPGrowth(minSupport=(min_baskets - 0.5) / basket_count).fit(baskets).freqItemsets
     return mined.where(F.size("items") > 1).select(

@@ -26,18 +26,28 @@ def bad_keys(rows: DataFrame, key: str, batch_by: Sequence[str] = ()) -> DataFra
     return key_counts(rows, key, batch_by).where(F.col(key).isNull() | (F.col("occurrences") > 1))
 
 
+def irregular_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A batch's bad keys and, with 0 ``occurrences``, the stored keys that it lacks, from one shuffle."""
+    sightings = stored.select(key, F.lit(0).alias("times")).unionByName(batch.select(key, F.lit(1).alias("times")))
+    counts = sightings.groupBy(key).agg(F.sum("times").alias("occurrences"))
+    return counts.where(F.col(key).isNull() | (F.col("occurrences") != 1))
+
+
+def fault_counts(key: str) -> tuple[Column, Column]:
+    """Aggregates over counted keys: the rows without a key, and the keys that are repeated."""
+    has_key = F.col(key).isNotNull()
+    return (
+        total("occurrences", where=~has_key).alias("null_id_rows"),
+        F.count_if(has_key & (F.col("occurrences") > 1)).alias("repeated_ids"),
+    )
+
+
 def key_summary(rows: DataFrame, key: str, batch_by: Sequence[str] = ()) -> DataFrame:
     """One row per batch: how many rows, null keys and repeated keys it has, and whether it may be loaded."""
-    has_key = F.col(key).isNotNull()
     return (
         key_counts(rows, key, batch_by)
         .groupBy(*batch_by)
-        .agg(
-            total("occurrences").alias("rows_seen"),
-            total("occurrences", where=~has_key).alias("null_id_rows"),
-            F.count(key).alias("distinct_ids"),
-            F.count_if(has_key & (F.col("occurrences") > 1)).alias("repeated_ids"),
-        )
+        .agg(total("occurrences").alias("rows_seen"), *fault_counts(key))
         .withColumn("loadable", is_loadable())
     )
 
@@ -47,15 +57,17 @@ def is_loadable() -> Column:
     return (F.col("rows_seen") > 0) & (F.col("null_id_rows") == 0) & (F.col("repeated_ids") == 0)
 
 
-def require_unique_keys(batch: DataFrame, key: str) -> int:
-    """Reject a batch that is empty or has a null or repeated key; otherwise give its number of rows."""
-    summary = key_summary(batch, key).first()
-    if summary.rows_seen == 0:
+def require_unique_keys(batch: DataFrame, key: str) -> None:
+    """Reject a batch that is empty or has a null or repeated key."""
+    reject_faults(key, *key_summary(batch, key).drop("loadable").first())
+
+
+def reject_faults(key: str, rows_seen: int, null_id_rows: int, repeated_ids: int) -> None:
+    if rows_seen == 0:
         raise BatchRejected(Rejection.NO_ROWS, "the batch is empty")
-    if not summary.loadable:
-        detail = f"{summary.null_id_rows} rows have no {key} and {summary.repeated_ids} keys are repeated"
-        raise BatchRejected(Rejection.BAD_KEYS, detail, key, rows_read=summary.rows_seen)
-    return summary.rows_seen
+    if null_id_rows or repeated_ids:
+        detail = f"{null_id_rows} rows have no {key} and {repeated_ids} keys are repeated"
+        raise BatchRejected(Rejection.BAD_KEYS, detail, key, rows_read=rows_seen)
 
 
 def collapse_copies(rows: DataFrame, spec: TableSpec, batch_by: Sequence[str] = ()) -> DataFrame:
@@ -64,8 +76,9 @@ def collapse_copies(rows: DataFrame, spec: TableSpec, batch_by: Sequence[str] =
     The declared values are those of one of the key's rows. Null equals null, and other columns are ignored.
     """
     values = F.struct(*spec.value_columns)
+    # This aggregate sorts, and a sort is much faster when its first column already tells rows apart.
     return (
-        rows.groupBy(*batch_by, spec.key)
+        rows.groupBy(spec.key, *batch_by)
         .agg(F.min(values).alias("_least"), F.max(values).alias("_most"), F.count("*").alias("occurrences"))
         .withColumn("agreed", F.col("_least") == F.col("_most"))
         .select(*batch_by, spec.key, "_least.*", "occurrences", "agreed")

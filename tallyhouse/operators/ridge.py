@@ -2,22 +2,32 @@
 
 MLlib holds one dense coefficient vector and sends it to every task, which stops working when the number of
 unknowns grows with the data. Here the normal equations are solved by preconditioned conjugate gradients:
-a matrix product is two joins, and only a handful of sums per step leave the executors.
+a matrix product is a join and two aggregations, and only a handful of sums per step leave the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import total
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import find_hot_keys, salted_join
+from tallyhouse.operators.skew import find_hot_keys, salted_join, with_group_totals
 from tallyhouse.scratch import materialize
 
-_VECTORS = ("scale", "coefficient", "residual", "direction")
+# With the new residual r - step * q, these give its plain and scaled norms before it is computed.
+_INNER_PRODUCTS = [
+    "direction * product",
+    "residual * residual",
+    "residual * product",
+    "product * product",
+    "residual * residual / scale",
+    "residual * product / scale",
+    "product * product / scale",
+]
 
 
 def fit_ridge(design: DataFrame, penalty: float, tolerance: float = 0.04, max_steps: int = 500) -> DataFrame:
@@ -27,56 +37,58 @@ def fit_ridge(design: DataFrame, penalty: float, tolerance: float = 0.04, max_st
     example's ``weight`` and ``target``. Values must be positive. The loss is the weighted sum of squared
     errors plus ``penalty`` times the sum of squared coefficients; there is no intercept.
     """
-    multiply = _normal_matrix(design, penalty)
-    weighted = F.col("weight") * F.col("value")
-    examples = design.groupBy("example").agg(F.max(F.col("weight") * F.col("target") ** 2).alias("loss"))
+    examples = design.groupBy("example").agg(F.expr("max(weight * target * target) AS loss"))
     loss = examples.agg(total("loss")).first()[0]
-
-    # The matrix's row sums precondition it well; they are its product with a vector of ones.
-    start = design.groupBy("feature").agg(F.sum(weighted * F.col("target")).alias("residual"))
+    start = design.groupBy("feature").agg(F.expr("sum(weight * value * target) AS residual"))
     start = start.withColumns({"scale": F.lit(1.0), "coefficient": F.lit(0.0), "direction": F.lit(1.0)})
-    residual, direction, product, scale = map(F.col, ("residual", "direction", "product", "scale"))
-    state = multiply(start).withColumns({"scale": product, "direction": residual / product})
 
-    for _ in range(max_steps):
-        state = multiply(state)
-        curvature, fit, fit_cross, fit_square, norm, norm_cross, norm_square = state.agg(
-            total(direction * product),
-            *(total(term / scale) for term in (residual * residual, residual * product, product * product)),
-            *(total(term) for term in (residual * residual, residual * product, product * product)),
-        ).first()
-        step = fit / curvature if curvature else 0.0
-        loss -= step * fit
-        state = state.withColumns(
-            {"coefficient": F.col("coefficient") + step * direction, "residual": residual - step * product}
-        )
-        # No eigenvalue is below the penalty, so the loss is at most this far above its minimum.
-        gap = (norm - 2 * step * norm_cross + step**2 * norm_square) / penalty
-        if gap <= tolerance * (loss - gap):
-            return state.select("feature", "coefficient")
-        momentum = (fit - 2 * step * fit_cross + step**2 * fit_square) / fit
-        state = state.withColumn("direction", residual / scale + momentum * direction)
+    coefficient, residual, direction = F.col("coefficient"), F.col("residual"), F.col("direction")
+    product, scale = F.col("product"), F.col("scale")
+    inner_products = [total(F.expr(term)) for term in _INNER_PRODUCTS]
+    with _normal_matrix(design, penalty) as multiply:
+        # The matrix's row sums precondition it well; they are its product with a vector of ones.
+        state = multiply(start).withColumns({"scale": product, "direction": residual / product})
+        for _ in range(max_steps):
+            state = multiply(state)
+            curvature, rr, rq, qq, scaled_rr, scaled_rq, scaled_qq = state.agg(*inner_products).first()
+            step = scaled_rr / curvature if curvature else 0.0
+            loss -= step * scaled_rr
+            state = state.withColumns(
+                {"coefficient": coefficient + step * direction, "residual": residual - step * product}
+            )
+            # No eigenvalue is below the penalty, so the loss is at most this far above its minimum.
+            gap = (rr - 2 * step * rq + step**2 * qq) / penalty
+            if gap <= tolerance * (loss - gap):
+                return state.select("feature", "coefficient")
+            momentum = (scaled_rr - 2 * step * scaled_rq + step**2 * scaled_qq) / scaled_rr
+            state = state.withColumn("direction", residual / scale + momentum * direction)
     raise ArithmeticError(f"the fit did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
-def _normal_matrix(design: DataFrame, penalty: float) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds to a state the ``product`` of the normal matrix and its direction, and stores it."""
+@contextmanager
+def _normal_matrix(design: DataFrame, penalty: float) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a state together with the ``product`` of the normal matrix and its direction.
+
+    The design is cached by example. While Spark finds the stored state small enough to broadcast, a step
+    then shuffles nothing but partial sums.
+    """
     hot_features, hot_examples = find_hot_keys(design, "feature"), find_hot_keys(design, "example")
     entries = design.select("example", "feature", "value", "weight")
+    entries = (entries if hot_examples else entries.repartition("example")).persist()
+    prediction = F.expr("sum(weight * value * direction)")
+    vectors = ("scale", "coefficient", "residual", "direction")
+    sums = [F.sum(name).alias(name) for name in (*vectors, "product")]
 
     def multiply(state: DataFrame) -> DataFrame:
-        predictions = (
-            salted_join(entries, state.select("feature", "direction"), hot_features)
-            .groupBy("example")
-            .agg(F.sum(F.col("weight") * F.col("value") * F.col("direction")).alias("prediction"))
-        )
+        directed = salted_join(entries, state.select("feature", "direction"), hot_features)
+        predicted = with_group_totals(directed, hot_examples, prediction=prediction)
         terms = [
-            salted_join(entries.drop("weight"), predictions, hot_examples).select(
-                "feature", (F.col("value") * F.col("prediction")).alias("product")
-            ),
-            state.select("feature", *_VECTORS, (F.col("direction") * penalty).alias("product")),
+            predicted.selectExpr("feature", "value * prediction AS product"),
+            state.select("feature", *vectors, (F.col("direction") * penalty).alias("product")),
         ]
-        sums = (F.sum(name).alias(name) for name in (*_VECTORS, "product"))
         return materialize(union_all(terms).groupBy("feature").agg(*sums), "ridge")
 
-    return multiply
+    try:
+        yield multiply
+    finally:
+        entries.unpersist()

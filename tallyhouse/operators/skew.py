@@ -14,13 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import estimated_bytes
 from tallyhouse.scratch import materialize
 
+# The session setting for the number of rows above which one key counts as hot.
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 # A key outside the commonest thousand holds under a thousandth of the rows.
 _TRACKED_KEYS = 1000
+_MAX_PIECES = 100_000
+_MIN_ROW_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -41,22 +45,20 @@ class HotKeys:
         return F.when(self.matches(), counts[F.xxhash64(*self.columns)]).otherwise(1)
 
 
-def hot_key_rows(rows: DataFrame) -> int:
-    """The number of rows above which one key counts as hot in this session."""
-    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Find hot keys with a frequent-items sketch of fixed size. Null is a key like any other.
 
-    This runs a job, so call it on a stored table rather than on the result of a join.
+    Unless the table is too small to hold a hot key, this runs a job; so call it on a stored table rather
+    than on the result of a join.
     """
-    limit = hot_key_rows(rows)
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < limit * _MIN_ROW_BYTES:
+        return HotKeys(columns, {})
     sketch = F.call_function(
         "approx_top_k", F.xxhash64(*columns), F.lit(_TRACKED_KEYS), F.lit(3 * _TRACKED_KEYS)
     )
     hot = rows.agg(F.filter(sketch, lambda entry: entry["count"] > limit)).first()[0]
-    return HotKeys(columns, {key: min(math.ceil(count / limit), 100_000) for key, count in hot})
+    return HotKeys(columns, {key: min(math.ceil(count / limit), _MAX_PIECES) for key, count in hot})
 
 
 def salted_join(
@@ -90,6 +92,22 @@ def _deal(dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple
     )
 
 
+def with_group_totals(rows: DataFrame, groups: HotKeys, **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's whole group, as formed by the columns of ``groups``.
+
+    Ordinary groups take a plain window. Hot ones are aggregated in parts, and the few results joined back.
+    """
+    ordinary = rows.where(~groups.matches()) if groups else rows
+    group = Window.partitionBy(*groups.columns)
+    result = ordinary.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+    if not groups:
+        return result
+    hot = rows.where(groups.matches()).withColumn("_group", F.struct(*groups.columns))
+    totals = hot.groupBy("_group").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    # One row per hot key, and the sketch names a thousand at most.
+    return result.unionByName(hot.join(F.broadcast(totals), "_group").drop("_group"))
+
+
 @dataclass(frozen=True)
 class Preceding:
     """An aggregate over the earlier rows of a group, and how two of its partial results combine."""

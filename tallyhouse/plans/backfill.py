@@ -19,6 +19,7 @@ from tallyhouse.schemas import TableSpec
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.snapshots import SnapshotSource, pending_snapshots
 from tallyhouse.warehouse.base import Warehouse
+from tallyhouse.warehouse.loading import load_or_skip
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def load_snapshots(
     summary = key_summary(rows, spec.key, ["folder_name"])
     verdicts = inline_if_small(folders.select("folder_name").join(summary, "folder_name", "left"))
     verdicts = verdicts.fillna(0).fillna(False)
-    for skipped in verdicts.where("NOT loadable").drop("loadable").toLocalIterator():
+    for skipped in verdicts.where("NOT loadable").drop("loadable").collect():
         log.warning("Skipped %s: %s", spec.name, skipped.asDict())
     accepted = verdicts.where("loadable")
     if not accepted.isEmpty():
@@ -55,5 +56,4 @@ def upsert_latest(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Non
     """Upsert each key's row from its greatest folder. Keys must not be null."""
     precedence = ["source_folder", *spec.as_delivered().value_columns]
     sightings = rows.withColumnRenamed("folder_name", "source_folder")
-    warehouse.stage(spec, greatest_per_key(sightings, spec.key, precedence).select(*spec.columns))
-    warehouse.promote(spec)
+    load_or_skip(warehouse, spec, lambda: greatest_per_key(sightings, spec.key, precedence))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.skew import find_hot_keys, salted_join
+from tallyhouse.operators.skew import find_hot_keys, with_group_totals
 from tallyhouse.scratch import materialize
 
 MIN_PHONE_DIGITS = 7
@@ -27,16 +27,12 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     makes one edge per customer.
     """
     held = contacts(customers)
-    shared = (
-        held.groupBy("contact")
-        .agg(F.min("id").alias("first_holder"), F.count("*").alias("holders"))
-        .where("holders > 1")
+    held = with_group_totals(held, find_hot_keys(held, "contact"), first_holder=F.min("id"))
+    links = held.where("id != first_holder").select("id", "first_holder")
+    linked = materialize(connected_components(links).toDF("id", "component"), "linked-customers")
+    clustered = with_group_totals(
+        linked, find_hot_keys(linked, "component"), cluster_id=F.min("id"), size=F.count("*")
     )
-    links = salted_join(held, shared, find_hot_keys(held, "contact")).where("id != first_holder")
-    linked = materialize(connected_components(links.select("id", "first_holder")), "linked-customers")
-
-    clusters = linked.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("size"))
-    clustered = salted_join(linked.toDF("id", "component"), clusters, find_hot_keys(linked, "component"))
     return (
         customers.select("id")
         .dropna()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import total
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.keys import is_loadable, key_counts
+from tallyhouse.operators.frames import estimated_bytes, union_all
+from tallyhouse.operators.keys import is_loadable
 from tallyhouse.schemas import FLAG, TEXT, WHOLE, struct_of
 from tallyhouse.sources.dataset import live_only
 from tallyhouse.streaming.job import StreamJob, has_applied
@@ -15,7 +15,8 @@ from tallyhouse.warehouse.table import ParquetTable
 
 _COUNTS = ("rows_seen", "null_id_rows", "distinct_ids", "repeated_ids")
 _VERDICT_SCHEMA = struct_of(folder_name=TEXT, **dict.fromkeys(_COUNTS, WHOLE), loadable=FLAG)
-_SEEN_SCHEMA = struct_of(folder_name=TEXT, id=TEXT, occurrences=WHOLE, folder_hash=TEXT)
+_SMALL_DELIVERY_BYTES = 8 << 20
+_SEEN_SCHEMA = struct_of(folder_name=TEXT, id=TEXT, folder_hash=TEXT)
 
 
 class KeyWatch(StreamJob):
@@ -37,8 +38,8 @@ class KeyWatch(StreamJob):
         if has_applied(self.seen, batch_id):
             return
         # A folder may be called anything; its hash is always fit to name a partition.
-        counted = key_counts(batch, "id", ["folder_name"]).withColumn("folder_hash", F.md5("folder_name"))
-        written = self.seen.write_folders(counted)
+        placed = batch.withColumn("folder_hash", F.hex(F.xxhash64("folder_name")))
+        written = self.seen.write_folders(placed, rebalance=False)
         if not has_applied(self.verdicts, batch_id):
             earlier = self.seen.read().where(F.col("folder_hash").isin(*written))
             entries = union_all([self.verdicts.read(), _increments(self.seen.read_folders(written), earlier)])
@@ -52,10 +53,17 @@ class KeyWatch(StreamJob):
 
 def _increments(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """What each id of a delivery adds to its folder's counts, given how often it had come before."""
-    key = ["folder_name", "id"]
-    known = earlier.join(arrived, key, "left_semi").groupBy(*key).agg(F.sum("occurrences").alias("before"))
-    has_id, now, before = F.col("id").isNotNull(), F.col("occurrences"), F.zeroifnull("before")
-    return arrived.join(known, key, "left").select(
+    key = ["id", "folder_name"]
+    if estimated_bytes(arrived) < min(_SMALL_DELIVERY_BYTES, estimated_bytes(earlier) / 10):
+        # Spark broadcasts a delivery this small, which spares the history a shuffle.
+        earlier = earlier.join(arrived, key, "left_semi")
+    counts = (
+        union_all([earlier.withColumn("before", F.lit(1)), arrived.withColumn("now", F.lit(1))])
+        .groupBy(*key)
+        .agg(F.count("before").alias("before"), F.count("now").alias("now"))
+    )
+    has_id, now, before = F.col("id").isNotNull(), F.col("now"), F.col("before")
+    return counts.select(
         "folder_name",
         now.alias("rows_seen"),
         F.when(~has_id, now).alias("null_id_rows"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_literal
 from tallyhouse.operators.frames import local_frame, stack_tables
-from tallyhouse.operators.keys import require_unique_keys
 from tallyhouse.schemas import LEDGER, SYNCED_TABLES, TableSpec
 
 
@@ -55,7 +54,10 @@ class Warehouse(ABC):
 
     @abstractmethod
     def stage(self, spec: TableSpec, batch: DataFrame) -> None:
-        """Put a batch into the table's staging, in place of anything that a stopped run left there."""
+        """Clear the table's staging of anything that a stopped run left, and put a batch there.
+
+        A batch that is empty or has a null or repeated key raises ``BatchRejected`` and is not staged.
+        """
 
     @abstractmethod
     def promote(self, spec: TableSpec, batch_id: str | None = None) -> Merge:
@@ -71,7 +73,6 @@ class Warehouse(ABC):
 
     def load(self, spec: TableSpec, batch: DataFrame, batch_id: str | None = None) -> Merge:
         """Upsert a batch, or raise ``BatchRejected`` with the table unchanged."""
-        require_unique_keys(batch, spec.key)
         self.stage(spec, batch)
         return self.promote(spec, batch_id)
 

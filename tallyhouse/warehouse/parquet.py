@@ -1,4 +1,9 @@
-"""A warehouse of Parquet tables under one folder."""
+"""A warehouse of Parquet tables under one folder.
+
+A snapshot repeats nearly every stored key, and the merge is built for that. The batch is written once, to
+staging, and those same files become the table. Only keys are shuffled, once, which both validates the batch
+and finds the few stored rows that it lacks and that must be carried over.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +12,14 @@ from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import storage
+from tallyhouse.functions.totals import total
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.keys import fault_counts, irregular_keys, reject_faults
 from tallyhouse.operators.merge import insert_if_absent, without_keys
-from tallyhouse.schemas import LEDGER, SYNCED_TABLES, TableSpec
+from tallyhouse.schemas import LEDGER, SYNCED_TABLES, TEXT, WHOLE, TableSpec, struct_of
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.warehouse.base import Merge, Warehouse, declared_tables
@@ -53,30 +62,64 @@ class ParquetWarehouse(Warehouse):
         return last_merge["rows_after"] if last_merge else self.read(spec).count()
 
     def stage(self, spec: TableSpec, batch: DataFrame) -> None:
-        self.table(spec.staging).commit(self.table(spec).write_folders(batch))
+        self._empty_staging(spec)
+        self._admit(spec, self.table(spec).write_folders(batch))
 
     def promote(self, spec: TableSpec, batch_id: str | None = None) -> Merge:
-        """The staged files become the table as they are, together with the stored rows that they lack.
-
-        A snapshot repeats nearly every stored key, so the batch is written once and only its keys are
-        shuffled. Promoting the same rows again, after a stop between the two commits, changes nothing.
-        """
-        table, staging = self.table(spec), self.table(spec.staging)
-        staged = staging.version().folders
-        batch = table.read_folders(staged)
-        kept = table.write_folders(without_keys(table.read(), batch, spec.key))
-        rows_read = batch.count()
-        merge = Merge(rows_read, self.row_count(spec), rows_read + table.read_folders(kept).count())
-        table.commit(staged | kept, batch_id=batch_id, merge=asdict(merge))
-        staging.commit({})
+        table, staged = self.table(spec), self.table(spec.staging).version()
+        if not staged.folders:
+            size = self.row_count(spec)
+            return Merge(0, size, size)
+        if staged.note["compared_with"] != table.version().number:
+            self._admit(spec, staged.folders)
+            return self.promote(spec, batch_id)
+
+        merge, kept = Merge(**staged.note["planned"]), {}
+        lacking = merge.rows_after - merge.rows_read
+        if lacking > merge.rows_read:
+            kept = table.write_folders(without_keys(table.read(), table.read_folders(staged.folders), spec.key))
+        elif lacking:
+            lacking_keys = self._key_lists(spec).read_folders(staged.note["lacking_keys"])
+            kept = table.write_folders(table.read().join(lacking_keys, spec.key, "left_semi").hint("rebalance"))
+        table.commit(staged.folders | kept, batch_id=batch_id, merge=asdict(merge))
+        self._empty_staging(spec)
         return merge
 
     def merged(self, spec: TableSpec, batch_id: str) -> Merge | None:
         note = self.table(spec).version().note
         if note.get("batch_id") != batch_id:
             return None
-        self.table(spec.staging).commit({})
+        self._empty_staging(spec)
         return Merge(**note["merge"])
 
     def add_to_ledger(self, entries: DataFrame) -> None:
         self.table(LEDGER).replace(insert_if_absent(self.ledger(), entries, LEDGER.key).hint("rebalance"))
+
+    def _admit(self, spec: TableSpec, written: dict[str, str]) -> None:
+        """Compare a written batch's keys with the table's, and commit it to staging only if they are sound."""
+        table, key_lists = self.table(spec), self._key_lists(spec)
+        stored, batch = table.read(), table.read_folders(written)
+        irregular = key_lists.write_folders(irregular_keys(stored, batch, spec.key))
+        one, occurrences = F.lit(1), F.col("occurrences")
+        entries = [key_lists.read_folders(irregular), batch.select(one.alias("read")), stored.select(one.alias("had"))]
+        rows_read, rows_before, lacking, *faults = (
+            union_all(entries)
+            .agg(total("read"), total("had"), F.count_if(occurrences == 0), *fault_counts(spec.key))
+            .first()
+        )
+        reject_faults(spec.key, rows_read, *faults)
+        self.table(spec.staging).commit(
+            written,
+            compared_with=table.version().number,
+            lacking_keys=irregular,
+            planned=asdict(Merge(rows_read, rows_before, rows_read + lacking)),
+        )
+
+    def _key_lists(self, spec: TableSpec) -> ParquetTable:
+        schema = struct_of(**{spec.key: TEXT}, occurrences=WHOLE)
+        return ParquetTable(self.spark, storage.join(self.root, spec.staging.name), schema)
+
+    def _empty_staging(self, spec: TableSpec) -> None:
+        staging = self.table(spec.staging)
+        if staging.version().folders:
+            staging.commit({})

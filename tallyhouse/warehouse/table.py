@@ -70,16 +70,20 @@ class ParquetTable:
             reader = reader.option("basePath", storage.join(self.location, "data"))
         return reader.parquet(*map(storage.literal_pattern, folders.values())).select(*self.schema.names)
 
-    def write_folders(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to new folders, which no reader sees until they are committed."""
+    def write_folders(self, rows: DataFrame, rebalance: bool = True) -> dict[str, str]:
+        """Write rows to new folders, which no reader sees until they are committed.
+
+        Rebalancing a partitioned write costs a shuffle. It gathers a small partition into one file and
+        spreads a large one over many tasks.
+        """
         name = uuid.uuid4().hex
         folder = storage.join(self.location, "data", f"write={name}")
         rows = rows.select(*self.schema.names)
         if self.partition_by is None:
             rows.write.parquet(folder)
             return {name: folder}
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder)
+        rows = rows.hint("rebalance", self.partition_by) if rebalance else rows
+        rows.write.partitionBy(self.partition_by).parquet(folder)
         written = (info.base_name for info in storage.children(folder) if "=" in info.base_name)
         return {unquote(child.partition("=")[2]): storage.join(folder, child) for child in written}
 
