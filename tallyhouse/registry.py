@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +18,18 @@ _VIEWS = Path(__file__).parent / "sources" / "sql" / "views"
 
 
 def named_queries() -> dict[str, Query]:
-    """Every public function of a ``queries`` module that starts from a session and a data folder."""
-    found = {}
-    for package in _PACKAGES:
-        module = import_module(f"tallyhouse.{package}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes = list(inspect.signature(function).parameters)[:2]
-            if takes == ["spark", "data_dir"] and not name.startswith("_"):
-                found[name] = function
-    return found
+    """The queries of all packages, by name."""
+    modules = (import_module(f"tallyhouse.{package}.queries") for package in _PACKAGES)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """A module's public functions that start from a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]
+    }
 
 
 def defining_sql(query: Query) -> str | None:

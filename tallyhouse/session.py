@@ -23,8 +23,9 @@ SETTINGS = {
 
 
 def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Master, memory and parallelism are left to the cluster."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """The active session, untouched, or else a new one. Master and resources are left to the cluster."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
