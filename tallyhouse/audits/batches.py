@@ -9,34 +9,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import total
 from tallyhouse.operators.frames import stack_tables
-from tallyhouse.operators.keys import bad_keys
+from tallyhouse.operators.keys import suspect_rows
 from tallyhouse.schemas import TEXT, TableSpec
-from tallyhouse.scratch import materialize
 from tallyhouse.sources.snapshots import every_batch
 
 
-def key_violations(delivered: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Each null or repeated id of each batch: how often it came, in how many files and versions.
-
-    A first pass over the ids alone finds the offenders. Only their rows are then compared in full.
-    """
-    ids = {spec.name: rows.select("folder_name", F.col(spec.key).alias("id")) for spec, rows in delivered.items()}
-    offenders = materialize(bad_keys(stack_tables(ids), "id", ["table_name", "folder_name"]), "bad-keys")
-
-    def describe(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        bad = offenders.where(F.col("table_name") == spec.name)
-        offending = (rows.folder_name == bad.folder_name) & rows[spec.key].eqNullSafe(bad.id)
-        return (
-            rows.join(bad, offending, "left_semi")
-            .groupBy("folder_name", F.col(spec.key).alias("id"))
-            .agg(
-                F.count("*").alias("occurrences"),
-                F.count_distinct("file_name").alias("file_count"),
-                F.count_distinct(F.struct(*spec.value_columns)).alias("versions"),
-            )
+def key_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each null or repeated key of each folder: how often it came, and in how many files and versions."""
+    return (
+        suspect_rows(rows, spec.key, ["folder_name"])
+        .groupBy("folder_name", spec.key)
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("file_name").alias("file_count"),
+            F.count_distinct(F.struct(*spec.value_columns)).alias("versions"),
         )
-
-    return stack_tables({spec.name: describe(spec, rows) for spec, rows in delivered.items()})
+        .where(F.col(spec.key).isNull() | (F.col("occurrences") > 1))
+    )
 
 
 def volume_check(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audits import batches, bucket, integrity, ledger, reconcile, sketches
 from tallyhouse.operators.frames import stack_tables
-from tallyhouse.schemas import CHARGES, CUSTOMERS, ENTITY_TABLES, LINE_ITEMS, SYNCED_TABLES
+from tallyhouse.schemas import CHARGES, CUSTOMERS, ENTITY_TABLES, LINE_ITEMS, SYNCED_TABLES, TableSpec
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.dataset import Dataset
@@ -27,7 +29,7 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated ids for which the warehouse would reject a batch, in any folder."""
     data = Dataset(spark, data_dir)
-    return batches.key_violations({spec: data.live_rows(spec) for spec in ENTITY_TABLES})
+    return _per_table(spark, ENTITY_TABLES, lambda spec: batches.key_violations(data.live_rows(spec), spec))
 
 
 def snapshot_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +51,19 @@ def ledger_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest snapshot would overwrite in each column of each table."""
     data = Dataset(spark, data_dir)
-    return stack_tables(
-        {
-            spec.name: reconcile.upsert_preview(data.stored(spec), data.newest_batch(spec), spec)
-            for spec in SYNCED_TABLES
-        }
+    folder = data.newest_folder
+    return _per_table(
+        spark, SYNCED_TABLES, lambda spec: reconcile.upsert_preview(data.stored(spec), data.batch(spec, folder), spec)
     )
 
 
 def stale_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that the source no longer exports, and which upserts would keep forever."""
     data = Dataset(spark, data_dir)
-    newest, delivered = data.newest_folder, {spec: data.complete_rows(spec) for spec in SYNCED_TABLES}
-    stale = side_by_side(
-        spark, lambda spec: reconcile.stale_rows(data.stored(spec), delivered[spec], newest, spec.key), delivered
+    folder, delivered = data.newest_folder, _complete_rows(data)
+    return _per_table(
+        spark, SYNCED_TABLES, lambda spec: reconcile.stale_rows(data.stored(spec), delivered[spec.name], folder, spec)
     )
-    return stack_tables({spec.name: rows for spec, rows in zip(delivered, stale)})
 
 
 def reconcile_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +89,9 @@ def heavy_hitter_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.dominant_prices(Dataset(spark, data_dir).complete_rows(LINE_ITEMS))
 
 
+def _per_table(spark: SparkSession, specs: Sequence[TableSpec], audit: Callable[[TableSpec], DataFrame]) -> DataFrame:
+    return stack_tables({spec.name: found for spec, found in zip(specs, side_by_side(spark, audit, specs))})
+
+
 def _complete_rows(data: Dataset) -> dict[str, DataFrame]:
     return {spec.name: data.complete_rows(spec) for spec in ENTITY_TABLES}

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
 from tallyhouse.functions.totals import total
-from tallyhouse.operators.keys import agreed_rows
-from tallyhouse.operators.merge import pair_versions, without_keys
+from tallyhouse.operators.frames import is_broadcastable
+from tallyhouse.operators.keys import agreed_rows, irregular_keys
+from tallyhouse.operators.merge import pair_versions
 from tallyhouse.schemas import CHARGES, TableSpec
 from tallyhouse.scratch import materialize
 
@@ -32,22 +33,22 @@ def upsert_preview(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> Data
     return pairs.agg(F.array(*map(outcomes, spec.value_columns)).alias("columns")).select(F.inline("columns"))
 
 
-def stale_rows(stored: DataFrame, delivered: DataFrame, newest_folder: str | None, key: str) -> DataFrame:
+def stale_rows(stored: DataFrame, delivered: DataFrame, newest_folder: str | None, spec: TableSpec) -> DataFrame:
     """The stored keys that the newest folder lacks, and the last of the delivered folders that had each.
 
     A table missing from the newest folder proves no deletion, so it has no stale rows. The stale keys are
     found and sized first; if they are few, the older folders are searched without being shuffled.
     """
     current = delivered.where(F.col("folder_name") == newest_folder)
-    stale = without_keys(stored.select(key), current, key).where(current.exists())
-    stale = materialize(stale, "stale-keys")
+    older = delivered.where(F.col("folder_name") < newest_folder).select(spec.key, "folder_name")
+    lacking = irregular_keys(stored, current, spec.key).where("occurrences = 0").select(spec.key)
+    stale = materialize(lacking.where(current.exists()), "stale-keys")
     last_seen = (
-        delivered.where(F.col("folder_name") < newest_folder)
-        .join(stale, key, "left_semi")
-        .groupBy(key)
+        (older.join(stale, spec.key, "left_semi") if is_broadcastable(stale) else older)
+        .groupBy(spec.key)
         .agg(F.max("folder_name").alias("last_seen_folder"))
     )
-    return stale.join(last_seen, key, "left")
+    return stale.join(last_seen, spec.key, "left")
 
 
 def control_totals(source: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tallyhouse.functions.totals import top_items
 from tallyhouse.operators.frames import stack_tables
 from tallyhouse.schemas import TEXT, WHOLE, struct_of
 from tallyhouse.warehouse.table import ParquetTable
@@ -53,8 +54,7 @@ def dominant_prices(lines: DataFrame, share: float = 0.01) -> DataFrame:
     The sketch tracks enough prices that it overcounts by under a twentieth of the share, and it never
     undercounts. So no dominant price is missed, and any other that appears is very nearly dominant.
     """
-    candidates, tracked = math.ceil(2 / share), math.ceil(100 / share)
-    sketch = F.call_function("approx_top_k", F.col("price_id"), F.lit(candidates), F.lit(tracked))
+    sketch = top_items(F.col("price_id"), math.ceil(2 / share), tracked=math.ceil(100 / share))
     return (
         lines.where(F.col("price_id").isNotNull())
         .groupBy("folder_name")

@@ -7,7 +7,7 @@ import logging
 import os
 import pkgutil
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,9 @@ from tallyhouse import storage
 from tallyhouse.dictionary.export import export_dictionary
 from tallyhouse.plans.backfill import backfill
 from tallyhouse.plans.quarantine import load_with_quarantine
+from tallyhouse.plans.retention import purge
 from tallyhouse.plans.sync import Status, Sync, utc_now
+from tallyhouse.plans.vacuum import unused_files
 from tallyhouse.registry import named_queries
 from tallyhouse.schemas import CATALOG_SCHEMA, ENTITY_TABLES, SYNCED_TABLES, entity
 from tallyhouse.session import build_session
@@ -70,6 +72,11 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     clock = argparse.ArgumentParser(add_help=False)
     clock.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; the default is now")
 
+    deleter = argparse.ArgumentParser(add_help=False)
+    deleter.add_argument(
+        "--deleter", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="without it nothing is deleted"
+    )
+
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Keep a billing warehouse current.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -78,18 +85,19 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
         added.set_defaults(command=command)
         return added
 
-    sync = add("sync", _sync, bucket, target, clock)
+    sync = add("sync", _sync, bucket, target, clock, deleter)
     sync.add_argument("--guarded", action="store_true", help="retry skipped tables; keep what may be needed")
     sync.add_argument("--one-at-a-time", action="store_true", help="load the tables in order")
-    sync.add_argument(
-        "--deleter", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="removes expired objects"
-    )
 
     catch_up = add("backfill", _backfill, bucket, target, clock)
     catch_up.add_argument("--quarantine", help="load faulty batches too, and put their bad rows here")
 
     add("create-schema", _create_schema, target)
 
+    vacuum = add("vacuum", _vacuum, clock, deleter)
+    vacuum.add_argument("--root", required=True, help="a warehouse folder, or any other that holds tables")
+    vacuum.add_argument("--keep-hours", type=float, default=24, help="longer than any read or write takes")
+
     scan = add("scan", _scan, bucket)
     scan.add_argument("--folder", required=True)
     scan.add_argument("--table", required=True, choices=table_names)
@@ -145,6 +153,15 @@ def _create_schema(spark: SparkSession, options: argparse.Namespace) -> Report:
     return Report(f"The warehouse has the tables {', '.join(options.tables)}.")
 
 
+def _vacuum(spark: SparkSession, options: argparse.Namespace) -> Report:
+    """List the files that only old versions of tables use, and hand them to the deleter if there is one."""
+    horizon = (options.run_time or utc_now()) - timedelta(hours=options.keep_hours)
+    unused = unused_files(spark, options.root, horizon)
+    if options.deleter is None:
+        return Report(f"{unused.count()} unused files", unused)
+    return Report(f"Deleted {sum(purge(options.root, unused, options.deleter).values())} unused files")
+
+
 def _scan(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Show one table of one snapshot as it was delivered."""
     rows = Bucket(spark, options.bucket).scan(options.folder, options.table)

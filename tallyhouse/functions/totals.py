@@ -10,3 +10,8 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     """The sum over the rows that meet the condition, with 0 instead of null for none."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
+def top_items(value: Column, size: int, tracked: int) -> Column:
+    """The commonest values as ``(item, count)``. Counts err upwards, by under 3.5 / ``tracked`` of the rows."""
+    return F.call_function("approx_top_k", value, F.lit(size), F.lit(tracked))

@@ -1,4 +1,6 @@
-WITH lines AS (SELECT * FROM v_accepted SEMI JOIN v_complete USING (folder_name) WHERE table_name = 'invoice_line_items'),
+WITH lines AS (
+    SELECT * FROM v_accepted SEMI JOIN v_complete USING (folder_name) WHERE table_name = 'invoice_line_items'
+),
 steps AS (
     SELECT folder_name, lag(folder_name) OVER (ORDER BY folder_name) AS previous_folder
     FROM (SELECT DISTINCT folder_name FROM lines)

@@ -11,7 +11,7 @@ from tallyhouse.functions.charges import failed, is_decided
 from tallyhouse.functions.times import day_of, time_literal
 from tallyhouse.models.risk import magnitude, score_risk, train_risk_model
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import Preceding, find_hot_keys, with_preceding
+from tallyhouse.operators.skew import HotKeys, Preceding, with_preceding
 from tallyhouse.reports.lines import on_invoice
 
 
@@ -37,7 +37,7 @@ def with_invoice_history(charges: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     scanned = with_preceding(
         union_all([invoiced, outcomes]),
-        find_hot_keys(invoiced, "invoice_id"),
+        HotKeys(invoiced, "invoice_id"),
         ["created", "outcome", "id"],
         earlier_failures=Preceding.sum(outcome.cast("int")),
         latest=Preceding.max(F.when(outcome.isNotNull(), F.struct("created", outcome.alias("failed")))),

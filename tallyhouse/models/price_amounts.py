@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.charges import succeeded
 from tallyhouse.operators.ridge import fit_ridge
-from tallyhouse.operators.skew import find_hot_keys, salted_join
+from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.reports.lines import on_invoice
 from tallyhouse.scratch import materialize
 
@@ -26,7 +26,7 @@ def implied_amounts(charges: DataFrame, lines: DataFrame, currency: str, penalty
     )
     priced = on_invoice(lines).where(F.col("price_id").isNotNull())
     quantities = priced.groupBy("invoice_id", "price_id").agg(F.count("*").cast("double").alias("value"))
-    design = salted_join(quantities, paid, find_hot_keys(priced, "invoice_id"))
+    design = salted_join(quantities, paid, HotKeys(priced, "invoice_id"))
     design = materialize(design.withColumnsRenamed({"invoice_id": "example", "price_id": "feature"}), "design")
 
     observations = design.groupBy("feature").agg(F.sum("weight"))

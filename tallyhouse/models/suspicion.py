@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
 from tallyhouse.models.risk import magnitude
-from tallyhouse.operators.skew import Preceding, find_hot_keys, salted_join, with_preceding_in_ranges
+from tallyhouse.operators.skew import HotKeys, Preceding, salted_join, with_preceding_in_ranges
 from tallyhouse.reports.lines import priced_lines
 from tallyhouse.scratch import materialize
 
@@ -40,7 +40,7 @@ def suspicion_scores(charges: DataFrame, lines: DataFrame, prices: DataFrame) ->
     }
     measured = rows
     for key, norm in norms.items():
-        measured = salted_join(measured, materialize(norm, "norms"), find_hot_keys(rows, key), "left")
+        measured = salted_join(measured, materialize(norm, "norms"), HotKeys(rows, key), "left")
     amount_oddness = F.abs(magnitude("amount") - F.col("median")) / F.col("spread")
     measured = measured.withColumn("amount_oddness", amount_oddness)
     measured = materialize(measured.select(*charges.columns, *(f"{a}_oddness" for a in ASPECTS)), "oddness")
@@ -69,7 +69,7 @@ def _product_oddness(lines: DataFrame, prices: DataFrame) -> DataFrame:
     billed = priced_lines(lines, prices).select("line_id", "invoice_id", "product_id").dropna()
     billed = materialize(billed, "billed-products")
     rarity = billed.groupBy("product_id").agg((-F.log(F.count("*"))).alias("rarity"))
-    rated = salted_join(billed, rarity, find_hot_keys(billed, "product_id"))
+    rated = salted_join(billed, rarity, HotKeys(billed, "product_id"))
     return rated.groupBy("invoice_id").agg(F.avg("rarity").alias("product_oddness"))
 
 

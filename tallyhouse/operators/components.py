@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import find_hot_keys, salted_join
+from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.schemas import struct_of
 from tallyhouse.scratch import materialize
 
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 
     labels = passes.pop()[1].withColumnRenamed("best", "component")
     for local_roots, best in reversed(passes):
-        hot_roots = find_hot_keys(local_roots, "root")
+        hot_roots = HotKeys(local_roots, "root")
         followed = salted_join(best.toDF("node", "root"), labels.toDF("root", "component"), hot_roots, "left")
         labels = followed.select("node", F.coalesce("component", "root").alias("component"))
     return labels

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -36,13 +37,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the frame is within the size up to which the session broadcasts a side of a join."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?[0-9]+)([kmgt]?)", threshold.lower()).groups()
+    return estimated_bytes(rows) <= int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+
+
 def inline_if_small(rows: DataFrame, max_rows: int = SMALL_FRAME_ROWS) -> DataFrame:
     """The same narrow rows as a constant of the plan if they prove few, and otherwise untouched.
 
-    Spark knows a constant's size and broadcasts it; a larger frame is joined by shuffling as usual.
+    In a join the constant is broadcast, while a larger frame is shuffled as usual.
     """
     head = rows.limit(max_rows + 1).toArrow()
-    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows <= max_rows else rows
+    if head.num_rows > max_rows:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
 def keep_matching(

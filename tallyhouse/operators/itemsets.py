@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import inline_if_small
-from tallyhouse.operators.skew import find_hot_keys, salted_join, with_group_totals
+from tallyhouse.operators.skew import HotKeys, salted_join, with_group_totals
 from tallyhouse.scratch import materialize
 
 # A basket is matched against itself in strips of about this many items, each in a task of its own.
@@ -24,7 +24,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     if min_baskets < 2:
         raise ValueError("a pair must be asked to share at least two baskets")
-    sized = with_group_totals(members, find_hot_keys(members, "basket"), size=F.count("*"))
+    sized = with_group_totals(members, HotKeys(members, "basket"), size=F.count("*"))
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
     set_aside = materialize(
         sized.withColumn("place", F.row_number().over(largest_first))
@@ -36,7 +36,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
         .select("item", "aside", "cutoff"),
         "largest-baskets",
     )
-    kept = salted_join(sized, set_aside, find_hot_keys(members, "item"))
+    kept = salted_join(sized, set_aside, HotKeys(members, "item"))
     kept = kept.where(~F.array_contains("aside", F.col("basket"))).drop("aside")
     candidates = _meetings(materialize(kept, "basket-prefixes"))
 

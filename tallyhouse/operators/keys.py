@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import BatchRejected, Rejection
 from tallyhouse.functions.totals import total
+from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.schemas import TableSpec
+from tallyhouse.scratch import materialize
 
 
-def key_counts(rows: DataFrame, key: str, batch_by: Sequence[str] = ()) -> DataFrame:
-    """The ``occurrences`` of each key in each batch. A batch's null keys form one row."""
-    return rows.groupBy(*batch_by, key).agg(F.count("*").alias("occurrences"))
+def suspect_rows(rows: DataFrame, key: str, batch_by: Sequence[str] = ()) -> DataFrame:
+    """All rows whose key is null or repeated in its batch, and now and then an innocent one.
 
-
-def bad_keys(rows: DataFrame, key: str, batch_by: Sequence[str] = ()) -> DataFrame:
-    """The keys that are null or repeated in their batch, with their ``occurrences``."""
-    return key_counts(rows, key, batch_by).where(F.col(key).isNull() | (F.col("occurrences") > 1))
+    Only a hash per row is shuffled to find them, so comparing the suspects in full afterwards is cheap.
+    """
+    hashed = rows.where(F.col(key).isNotNull()).withColumn("_hash", F.xxhash64(key, *batch_by))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"), "repeated-keys")
+    suspects = salted_join(hashed, repeated, HotKeys(hashed, "_hash"), "left_semi").drop("_hash")
+    return rows.where(F.col(key).isNull()).unionByName(suspects)
 
 
 def irregular_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -45,7 +48,8 @@ def fault_counts(key: str) -> tuple[Column, Column]:
 def key_summary(rows: DataFrame, key: str, batch_by: Sequence[str] = ()) -> DataFrame:
     """One row per batch: how many rows, null keys and repeated keys it has, and whether it may be loaded."""
     return (
-        key_counts(rows, key, batch_by)
+        rows.groupBy(*batch_by, key)
+        .agg(F.count("*").alias("occurrences"))
         .groupBy(*batch_by)
         .agg(total("occurrences").alias("rows_seen"), *fault_counts(key))
         .withColumn("loadable", is_loadable())

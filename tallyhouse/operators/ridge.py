@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import total
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import find_hot_keys, salted_join, with_group_totals
+from tallyhouse.operators.skew import HotKeys, salted_join, with_group_totals
 from tallyhouse.scratch import materialize
 
 # With the new residual r - step * q, these give its plain and scaled norms before it is computed.
@@ -72,7 +72,7 @@ def _normal_matrix(design: DataFrame, penalty: float) -> Iterator[Callable[[Data
     The design is cached by example. While Spark finds the stored state small enough to broadcast, a step
     then shuffles nothing but partial sums.
     """
-    hot_features, hot_examples = find_hot_keys(design, "feature"), find_hot_keys(design, "example")
+    hot_features, hot_examples = HotKeys(design, "feature"), HotKeys(design, "example")
     entries = design.select("example", "feature", "value", "weight")
     entries = (entries if hot_examples else entries.repartition("example")).persist()
     prediction = F.expr("sum(weight * value * direction)")

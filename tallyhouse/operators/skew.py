@@ -8,13 +8,15 @@ special treatment. The keys found decide how work is spread, never what the resu
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import estimated_bytes
+from tallyhouse.functions.totals import top_items
+from tallyhouse.operators.frames import estimated_bytes, is_broadcastable
 from tallyhouse.scratch import materialize
 
 # The session setting for the number of rows above which one key counts as hot.
@@ -22,17 +24,31 @@ HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 # A key outside the commonest thousand holds under a thousandth of the rows.
-_TRACKED_KEYS = 1000
+_NAMED_KEYS = 1000
 _MAX_PIECES = 100_000
 _MIN_ROW_BYTES = 8
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The keys too large for one task: for the hash of each, the number of pieces to cut it into."""
+    """The values of some columns that are too frequent in a table for one task. Null counts as a value.
+
+    They are looked for when first needed, with a frequent-items sketch of fixed size. That takes a pass
+    over the table unless it is too small to matter, so give a stored table rather than a join's result.
+    """
 
-    columns: tuple[str, ...]
-    pieces: Mapping[int, int]
+    def __init__(self, table: DataFrame, *columns: str) -> None:
+        self.table = table
+        self.columns = columns
+
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """For the hash of each hot key, the number of pieces to cut its rows into."""
+        limit = int(self.table.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        if estimated_bytes(self.table) < limit * _MIN_ROW_BYTES:
+            return {}
+        commonest = top_items(F.xxhash64(*self.columns), _NAMED_KEYS, tracked=3 * _NAMED_KEYS)
+        hot = self.table.agg(F.filter(commonest, lambda entry: entry["count"] > limit)).first()[0]
+        return {key: min(math.ceil(count / limit), _MAX_PIECES) for key, count in hot}
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -45,22 +61,6 @@ class HotKeys:
         return F.when(self.matches(), counts[F.xxhash64(*self.columns)]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Find hot keys with a frequent-items sketch of fixed size. Null is a key like any other.
-
-    Unless the table is too small to hold a hot key, this runs a job; so call it on a stored table rather
-    than on the result of a join.
-    """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if estimated_bytes(rows) < limit * _MIN_ROW_BYTES:
-        return HotKeys(columns, {})
-    sketch = F.call_function(
-        "approx_top_k", F.xxhash64(*columns), F.lit(_TRACKED_KEYS), F.lit(3 * _TRACKED_KEYS)
-    )
-    hot = rows.agg(F.filter(sketch, lambda entry: entry["count"] > limit)).first()[0]
-    return HotKeys(columns, {key: min(math.ceil(count / limit), _MAX_PIECES) for key, count in hot})
-
-
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -71,10 +71,13 @@ def salted_join(
     """Join on the columns of ``hot_left``, spreading the rows of each hot key over several tasks.
 
     A hot key's rows are dealt into pieces by a hash of the whole row, and their partners are copied to
-    every piece. Only an inner join can have its right side dealt out as well.
+    every piece. Only an inner join can have its right side dealt out as well. If the right side is small
+    enough for Spark to broadcast, the left is not shuffled at all and needs no salt.
     """
     if hot_right is not None and how != "inner":
         raise ValueError("only an inner join can spread its right side")
+    if is_broadcastable(right):
+        return left.join(right, list(hot_left.columns), how)
     salts = []
     if hot_left:
         left, right = _deal(left, right, hot_left, "_left_salt")

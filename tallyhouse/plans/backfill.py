@@ -10,7 +10,6 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import inline_if_small, keep_matching, stack_tables
 from tallyhouse.operators.keys import key_summary

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import total
 from tallyhouse.operators.frames import stack_tables, union_all
-from tallyhouse.operators.keys import bad_keys, collapse_copies
+from tallyhouse.operators.keys import collapse_copies, suspect_rows
 from tallyhouse.operators.merge import without_keys
-from tallyhouse.operators.skew import HotKeys, find_hot_keys, salted_join
+from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.plans.backfill import upsert_latest
 from tallyhouse.schemas import TEXT, TableSpec, struct_of
 from tallyhouse.scratch import materialize
@@ -81,13 +81,11 @@ class _Triage:
 
     @classmethod
     def of(cls, source: SnapshotSource, folders: DataFrame, spec: TableSpec) -> _Triage:
-        """A first pass over the keys alone finds the suspects. Only their rows are compared in full."""
         rows, batch_key = source.snapshot_rows(spec.as_delivered(), folders), [spec.key, "folder_name"]
-        hot = find_hot_keys(rows, *batch_key)
-        suspects = materialize(bad_keys(rows, spec.key, ["folder_name"]), "bad-keys")
-        suspect_rows = salted_join(rows, suspects, hot, "left_semi")
-        verdicts = collapse_copies(suspect_rows, spec.as_delivered(), ["folder_name"]).select(*batch_key, "agreed")
-        return cls(spec, rows, materialize(suspects.join(verdicts, batch_key, "left"), "faults"), hot)
+        suspects = suspect_rows(rows, spec.key, ["folder_name"])
+        verdicts = collapse_copies(suspects, spec.as_delivered(), ["folder_name"])
+        faults = materialize(verdicts.select(*batch_key, "occurrences", "agreed"), "faults")
+        return cls(spec, rows, faults, HotKeys(rows, *batch_key))
 
     def good_rows(self) -> DataFrame:
         return self._against_conflicts("left_anti")

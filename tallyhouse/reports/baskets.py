@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.itemsets import frequent_pairs, frequent_sets
+from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.reports.lines import invoice_products
 from tallyhouse.scratch import materialize
 
@@ -17,14 +18,11 @@ def product_pairs(lines: DataFrame, prices: DataFrame, min_invoices: int = 3) ->
     """Pairs of products that share enough invoices. Their lift is how many times chance would explain."""
     members, basket_count = _baskets(lines, prices)
     counts = members.groupBy("item").count()
-    lift = F.col("invoices_both") / F.col("invoices_a") * basket_count / F.col("invoices_b")
-    return (
-        frequent_pairs(members, min_invoices)
-        .toDF("product_a", "product_b", "invoices_both")
-        .join(counts.toDF("product_a", "invoices_a"), "product_a")
-        .join(counts.toDF("product_b", "invoices_b"), "product_b")
-        .select("product_a", "product_b", "invoices_both", "invoices_a", "invoices_b", lift.alias("lift"))
-    )
+    pairs = frequent_pairs(members, min_invoices).toDF("product_a", "product_b", "invoices_both")
+    for product, invoices in (("product_a", "invoices_a"), ("product_b", "invoices_b")):
+        pairs = salted_join(pairs, counts.toDF(product, invoices), HotKeys(members.toDF("basket", product), product))
+    lift = F.col("invoices_both") * float(basket_count) / (F.col("invoices_a").cast("double") * F.col("invoices_b"))
+    return pairs.select("product_a", "product_b", "invoices_both", "invoices_a", "invoices_b", lift.alias("lift"))
 
 
 def product_bundles(

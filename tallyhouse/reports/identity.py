@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.skew import find_hot_keys, with_group_totals
+from tallyhouse.operators.skew import HotKeys, with_group_totals
 from tallyhouse.scratch import materialize
 
 MIN_PHONE_DIGITS = 7
@@ -27,11 +27,11 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     makes one edge per customer.
     """
     held = contacts(customers)
-    held = with_group_totals(held, find_hot_keys(held, "contact"), first_holder=F.min("id"))
+    held = with_group_totals(held, HotKeys(held, "contact"), first_holder=F.min("id"))
     links = held.where("id != first_holder").select("id", "first_holder")
     linked = materialize(connected_components(links).toDF("id", "component"), "linked-customers")
     clustered = with_group_totals(
-        linked, find_hot_keys(linked, "component"), cluster_id=F.min("id"), size=F.count("*")
+        linked, HotKeys(linked, "component"), cluster_id=F.min("id"), size=F.count("*")
     )
     return (
         customers.select("id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.charges import failed, succeeded
 from tallyhouse.functions.times import day_of, whole_seconds
-from tallyhouse.operators.skew import Preceding, find_hot_keys, with_preceding
+from tallyhouse.operators.skew import HotKeys, Preceding, with_preceding
 from tallyhouse.reports.lines import line_counts, on_invoice
 
 _IN_ORDER = ("created", "id")
@@ -20,7 +20,7 @@ def payment_status(charges: DataFrame, lines: DataFrame, today: date) -> DataFra
     attempts = on_invoice(charges).where(F.col("created").isNotNull())
     attempts = with_preceding(
         attempts,
-        find_hot_keys(attempts, "invoice_id"),
+        HotKeys(attempts, "invoice_id"),
         _IN_ORDER,
         earlier_successes=Preceding.sum(succeeded().cast("int")),
     )
@@ -59,7 +59,7 @@ def double_charges(charges: DataFrame) -> DataFrame:
     paid = charges.where(succeeded() & (F.col("amount") > 0)).dropna(subset=[*same_payment, "created"])
     sequenced = with_preceding(
         paid.select(*same_payment, *_IN_ORDER),
-        find_hot_keys(paid, *same_payment),
+        HotKeys(paid, *same_payment),
         _IN_ORDER,
         repeat_no=Preceding.count(),
         original=Preceding.min(F.struct(*_IN_ORDER)),

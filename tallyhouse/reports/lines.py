@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import find_hot_keys, salted_join
+from tallyhouse.operators.skew import HotKeys, salted_join
 
 
 def on_invoice(rows: DataFrame) -> DataFrame:
@@ -23,13 +23,13 @@ def product_names(products: DataFrame) -> DataFrame:
 
 def named_prices(prices: DataFrame, products: DataFrame) -> DataFrame:
     """Each price with the ``product_name`` of its product, null if that is unknown."""
-    return salted_join(prices, product_names(products), find_hot_keys(prices, "product_id"), "left")
+    return salted_join(prices, product_names(products), HotKeys(prices, "product_id"), "left")
 
 
 def priced_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Each invoice line, as ``line_id``, with its price's columns; they are null if the price is unknown."""
     lines = on_invoice(lines).select(F.col("id").alias("line_id"), "invoice_id", "price_id")
-    return salted_join(lines, prices.withColumnRenamed("id", "price_id"), find_hot_keys(lines, "price_id"), "left")
+    return salted_join(lines, prices.withColumnRenamed("id", "price_id"), HotKeys(lines, "price_id"), "left")
 
 
 def invoice_products(lines: DataFrame, prices: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.charges import is_paid, succeeded
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.frames import inline_if_small, union_all
-from tallyhouse.operators.skew import HotKeys, Preceding, find_hot_keys, salted_join, with_preceding
+from tallyhouse.operators.skew import HotKeys, Preceding, salted_join, with_preceding
 from tallyhouse.reports.lines import (
     invoice_products,
     line_counts,
@@ -29,8 +29,8 @@ def charge_lines(charges: DataFrame, lines: DataFrame, prices: DataFrame, produc
 
     The amount repeats on each of a charge's rows, so it must not be summed; see :func:`revenue_by_product`.
     """
-    often_charged = find_hot_keys(charges, "invoice_id")
-    long_invoices = find_hot_keys(on_invoice(lines), "invoice_id")
+    often_charged = HotKeys(charges, "invoice_id")
+    long_invoices = HotKeys(on_invoice(lines), "invoice_id")
     counted = salted_join(charges, line_counts(lines), often_charged, "left")
     described = priced_lines(lines, named_prices(prices, products))
     with_lines = salted_join(counted, described, often_charged, hot_right=long_invoices)
@@ -55,7 +55,7 @@ def revenue_by_product(
     one each to the first lines by id. Revenue that no product can be found for is under a null product.
     """
     paid = charges.where(is_paid()).withColumn("revenue_month", month_of("created"))
-    counted = salted_join(paid, line_counts(lines), find_hot_keys(paid, "invoice_id"), "left")
+    counted = salted_join(paid, line_counts(lines), HotKeys(paid, "invoice_id"), "left")
     amount, parts = F.col("amount"), F.coalesce("line_count", F.lit(1))
     floored_share = F.call_function("div", amount, parts) - (amount % parts < 0).cast("long")
     splits = counted.groupBy(*_BILL, "line_count", F.pmod(amount, parts).alias("left_over")).agg(
@@ -64,7 +64,7 @@ def revenue_by_product(
     splits = materialize(splits, "charge-splits")
 
     has_lines = F.col("line_count").isNotNull()
-    long_invoices = find_hot_keys(on_invoice(lines), "invoice_id")
+    long_invoices = HotKeys(on_invoice(lines), "invoice_id")
     line_shares = _line_shares(splits.where(has_lines), priced_lines(lines, prices), long_invoices)
     return (
         union_all([line_shares, splits.where(~has_lines)])
@@ -112,7 +112,7 @@ def top_products(
         .groupBy("invoice_id")
         .agg(F.min(month_of("created")).alias("sales_month"))
     )
-    sold = salted_join(invoice_products(lines, prices), paid, find_hot_keys(on_invoice(lines), "invoice_id"))
+    sold = salted_join(invoice_products(lines, prices), paid, HotKeys(on_invoice(lines), "invoice_id"))
     sales = materialize(sold.groupBy("sales_month", "product_id").agg(F.count("*").alias("paid_invoices")), "sales")
 
     # Spark keeps only each task's best rows for a filtered row number, so no month is sorted whole.

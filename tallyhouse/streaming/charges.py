@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import keep_matching
-from tallyhouse.operators.merge import greatest_per_key, pair_versions
+from tallyhouse.functions.object_keys import is_snapshot_name
+from tallyhouse.operators.frames import inline_if_small, keep_matching
+from tallyhouse.operators.merge import greatest_per_key, pair_versions, without_keys
 from tallyhouse.plans.daily_revenue import DailyRevenue
-from tallyhouse.schemas import CHARGES
+from tallyhouse.schemas import CHARGES, TEXT
 from tallyhouse.sources.dataset import live_only
+from tallyhouse.sources.snapshots import SnapshotSource
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.monthly import MonthlyTable
+from tallyhouse.warehouse.table import ParquetTable
 
+_DELIVERED = CHARGES.extended(folder_name=TEXT)
 _SPEC = CHARGES.with_source_folder()
 _PRECEDENCE = ["source_folder", *CHARGES.value_columns]
 
@@ -21,37 +25,47 @@ class CurrentCharges(StreamJob):
     """Keeps each charge's row from its greatest snapshot, and among those the greatest row.
 
     A maximum does not care about order or repeats, so no row is ever too late and a replay is harmless.
-    The table is the only state, and a delivery rewrites only the months in which it changes something.
-    Rows of folders that are not among the ``complete`` ones when they arrive are dropped.
+    The tables are the only state, and a delivery rewrites only the months in which it changes something.
+    Rows that come before their snapshot's marker wait, and join the first delivery after it.
     """
 
-    def __init__(self, complete: DataFrame, location: str) -> None:
-        super().__init__(complete.sparkSession, location)
-        self.complete = complete
-        self.charges = MonthlyTable(self.spark, self.path("charges"), _SPEC)
+    def __init__(self, spark: SparkSession, location: str, source: SnapshotSource) -> None:
+        super().__init__(spark, location)
+        self.source = source
+        self.charges = MonthlyTable(spark, self.path("charges"), _SPEC)
+        self.waiting = ParquetTable(spark, self.path("waiting"), _DELIVERED.schema, partition_by="folder_name")
 
     def start_from(self, stored: DataFrame) -> None:
         """Begin with a warehouse's charges, over which any streamed row takes precedence."""
         self.charges.fill(stored.withColumn("source_folder", F.lit(None).cast("string")))
 
     def prepare(self, exported: DataFrame) -> DataFrame:
-        return live_only(exported).where(F.col("id").isNotNull()).select(*CHARGES.columns, "folder_name")
+        usable = F.col("id").isNotNull() & is_snapshot_name(F.col("folder_name"))
+        return live_only(exported).where(usable).select(*_DELIVERED.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = keep_matching(batch, self.complete, "folder_name").withColumnRenamed("folder_name", "source_folder")
-        offers = pair_versions(self.charges.read(), greatest_per_key(rows, "id", _PRECEDENCE), _SPEC)
-        self.charges.apply(offers.where(_precedence("after") > _precedence("before")))
+        complete = inline_if_small(self.source.complete_snapshots().select("folder_name"))
+        self._merge(keep_matching(batch.unionByName(self.waiting.read()), complete, "folder_name"))
+        released = complete.where(F.col("folder_name").isin(self.waiting.version().partitions)).collect()
+        if released:
+            self.waiting.replace_partitions({}, cleared=[folder for (folder,) in released])
+        self.waiting.append(self.waiting.write_folders(without_keys(batch, complete, "folder_name")))
 
     def result(self) -> DataFrame:
         return self.charges.read().select(*_SPEC.columns)
 
+    def _merge(self, rows: DataFrame) -> None:
+        best = greatest_per_key(rows.withColumnRenamed("folder_name", "source_folder"), "id", _PRECEDENCE)
+        offers = pair_versions(self.charges.read(), best, _SPEC)
+        self.charges.apply(offers.where(_precedence("after") > _precedence("before")))
+
 
 class LiveDailyRevenue(CurrentCharges):
     """Daily revenue of the current charges: a newer version takes back what the older one contributed."""
 
-    def __init__(self, complete: DataFrame, location: str) -> None:
-        super().__init__(complete, location)
-        self.summary = DailyRevenue(self.spark, self.path("daily_revenue"))
+    def __init__(self, spark: SparkSession, location: str, source: SnapshotSource) -> None:
+        super().__init__(spark, location, source)
+        self.summary = DailyRevenue(spark, self.path("daily_revenue"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)

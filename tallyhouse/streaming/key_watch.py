@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import total
-from tallyhouse.operators.frames import estimated_bytes, union_all
+from tallyhouse.operators.frames import estimated_bytes, is_broadcastable, union_all
 from tallyhouse.operators.keys import is_loadable
 from tallyhouse.schemas import FLAG, TEXT, WHOLE, struct_of
 from tallyhouse.sources.dataset import live_only
@@ -15,7 +15,6 @@ from tallyhouse.warehouse.table import ParquetTable
 
 _COUNTS = ("rows_seen", "null_id_rows", "distinct_ids", "repeated_ids")
 _VERDICT_SCHEMA = struct_of(folder_name=TEXT, **dict.fromkeys(_COUNTS, WHOLE), loadable=FLAG)
-_SMALL_DELIVERY_BYTES = 8 << 20
 _SEEN_SCHEMA = struct_of(folder_name=TEXT, id=TEXT, folder_hash=TEXT)
 
 
@@ -54,8 +53,8 @@ class KeyWatch(StreamJob):
 def _increments(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """What each id of a delivery adds to its folder's counts, given how often it had come before."""
     key = ["id", "folder_name"]
-    if estimated_bytes(arrived) < min(_SMALL_DELIVERY_BYTES, estimated_bytes(earlier) / 10):
-        # Spark broadcasts a delivery this small, which spares the history a shuffle.
+    if is_broadcastable(arrived) and estimated_bytes(earlier) > 10 * estimated_bytes(arrived):
+        # A small delivery picks its own ids out of a long history, which then needs no shuffle.
         earlier = earlier.join(arrived, key, "left_semi")
     counts = (
         union_all([earlier.withColumn("before", F.lit(1)), arrived.withColumn("now", F.lit(1))])

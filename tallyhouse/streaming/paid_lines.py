@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.charges import succeeded
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import find_hot_keys, salted_join
+from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.reports.lines import named_prices, on_invoice, priced_lines
 from tallyhouse.schemas import TEXT, TIME, struct_of
 from tallyhouse.streaming.job import StreamJob, has_applied
@@ -53,7 +53,7 @@ class PaidLines(StreamJob):
 
 def _new_pairs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     both = earlier.unionByName(arrived)
-    often_charged, long_invoices = (find_hot_keys(side(both), "invoice_id") for side in (_charges, _lines))
+    often_charged, long_invoices = (HotKeys(side(both), "invoice_id") for side in (_charges, _lines))
     return union_all(
         salted_join(_charges(charges), _lines(lines), often_charged, hot_right=long_invoices)
         for charges, lines in ((arrived, both), (earlier, arrived))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from tallyhouse.operators.merge import insert_if_absent, upsert
 from tallyhouse.schemas import LEDGER, SYNCED_TABLES, TableSpec
 from tallyhouse.sources.catalog import quoted, read_session_catalog
 from tallyhouse.warehouse.base import Merge, Warehouse, declared_tables
+from tallyhouse.warehouse.table import ParquetTable
 
 
 class CatalogWarehouse(Warehouse):
@@ -76,9 +76,12 @@ class CatalogWarehouse(Warehouse):
         return storage.make_folder(storage.join(self.root, spec.name, "empty"))
 
     def _replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        folder = storage.join(self.root, spec.name, uuid.uuid4().hex)
-        rows.select(*spec.columns).write.parquet(folder)
-        self._point(spec, folder)
+        """The version files tell a vacuum which folders are in use, so they name both during the switch."""
+        files = ParquetTable(self.spark, storage.join(self.root, spec.name), spec.schema)
+        written = files.write_folders(rows)
+        files.append(written)
+        self._point(spec, *written.values())
+        files.commit(written)
 
     def _point(self, spec: TableSpec, folder: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION ?", [folder])

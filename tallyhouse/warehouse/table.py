@@ -26,6 +26,9 @@ from tallyhouse import storage
 
 _VERSION_FILE = re.compile(r"[0-9]{9}\.json")
 
+# Separates a partition's value from the version that appended one more folder to it.
+_APPENDED_IN = "\0"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -37,6 +40,10 @@ class Version:
     schema: dict | None = None
     partition_by: str | None = None
 
+    @property
+    def partitions(self) -> set[str]:
+        return set(map(_partition_of, self.folders))
+
 
 class ParquetTable:
     """A table with one writer at a time. It may be partitioned by one text column that is never null."""
@@ -101,14 +108,14 @@ class ParquetTable:
     def append(self, written: Mapping[str, str], **note: Any) -> None:
         """Add written folders to those that the table has."""
         current = self.version()
-        added = {f"{name}/{current.number + 1}": folder for name, folder in written.items()}
+        added = {f"{name}{_APPENDED_IN}{current.number + 1}": folder for name, folder in written.items()}
         self.commit(current.folders | added, **note)
 
     def replace_partitions(self, written: Mapping[str, str], cleared: Iterable[str] = (), **note: Any) -> None:
         """Swap in written partitions, all at once. A ``cleared`` one that was not written ends empty."""
         replaced = {*cleared, *written}
         current = self.version().folders
-        kept = {name: folder for name, folder in current.items() if name.partition("/")[0] not in replaced}
+        kept = {name: folder for name, folder in current.items() if _partition_of(name) not in replaced}
         self.commit(kept | dict(written), **note)
 
 
@@ -119,6 +126,10 @@ def publish(rows: DataFrame, location: str, partition_by: str | None = None) ->
     return table.read()
 
 
+def _partition_of(folder_name: str) -> str:
+    return folder_name.partition(_APPENDED_IN)[0]
+
+
 def _latest_version(location: str) -> Version:
     folder = storage.join(location, "versions")
     names = [info.base_name for info in storage.children(folder) if _VERSION_FILE.fullmatch(info.base_name)]

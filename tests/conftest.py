@@ -61,8 +61,9 @@ def setting(spark) -> Iterator:
 
 @pytest.fixture
 def hot_keys(setting) -> None:
-    """Makes keys count as hot at a size that tests can afford."""
+    """Makes small tables take the paths of large ones: keys count as hot early, and joins shuffle."""
     setting(HOT_KEY_SETTING, 20)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.fixture(scope="session")

@@ -27,7 +27,9 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
 def test_failure_model_separates_and_is_calibrated(spark, request, data):
     data_dir = request.getfixturevalue(data)
     scored = queries.charge_failure_model(spark, data_dir).toPandas()
-    later = "SELECT id, status = 'failed' FROM charges WHERE status IN ('succeeded', 'failed') AND created >= '2023-11-01'"
+    later = """
+        SELECT id, status = 'failed' FROM charges WHERE status IN ('succeeded', 'failed') AND created >= '2023-11-01'
+    """
     assert_rows(zip(scored.id, scored.failed), connect(data_dir).sql(later).fetchall())
     assert area_under_curve(scored.failed, scored.failure_probability) >= 0.72
     assert scored.failure_probability.mean() == pytest.approx(scored.failed.mean(), abs=0.06)
@@ -115,7 +117,8 @@ def test_segments_explain_most_of_the_spread(spark, request, data):
 
 
 def test_identical_customers_form_one_segment(frame):
-    habits = frame([(f"c{n}", 3, 1, 50) for n in range(7)], "customer_id string, recency_days int, payments long, spend long")
+    schema = "customer_id string, recency_days int, payments long, spend long"
+    habits = frame([(f"c{n}", 3, 1, 50) for n in range(7)], schema)
     centres = segment_centres(segment_customers(habits)).collect()
     assert [(row.segment, row.customers, row.centre) for row in centres] == [(0, 7, [0, 0, 0])]
 

@@ -14,8 +14,8 @@ from tallyhouse.operators.frames import inline_if_small, keep_matching
 from tallyhouse.operators.ridge import fit_ridge
 from tallyhouse.operators.skew import (
     HOT_KEY_SETTING,
+    HotKeys,
     Preceding,
-    find_hot_keys,
     salted_join,
     with_group_totals,
     with_preceding,
@@ -38,22 +38,22 @@ def skewed_rows(seed: int, hot: str, size: int = 300) -> list[tuple]:
 
 def test_hot_keys_are_found_only_above_the_threshold(frame, setting):
     rows = frame(skewed_rows(1, "k0"), "key string, n int")
-    assert not find_hot_keys(rows, "key")
+    assert not HotKeys(rows, "key")
     setting(HOT_KEY_SETTING, 50)
-    assert_rows(rows.where(find_hot_keys(rows, "key").matches()).select("key").distinct(), [("k0",), (None,)])
+    assert_rows(rows.where(HotKeys(rows, "key").matches()).select("key").distinct(), [("k0",), (None,)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(frame, hot_keys, many_partitions, how):
     left = frame(skewed_rows(1, "k0") + skewed_rows(2, "unmatched"), "key string, l int")
     right = frame(skewed_rows(3, "k1", 90) + skewed_rows(4, "k0", 90), "key string, r int")
-    hot_right = find_hot_keys(right, "key") if how == "inner" else None
-    assert_rows(salted_join(left, right, find_hot_keys(left, "key"), how, hot_right), left.join(right, "key", how))
+    hot_right = HotKeys(right, "key") if how == "inner" else None
+    assert_rows(salted_join(left, right, HotKeys(left, "key"), how, hot_right), left.join(right, "key", how))
 
 
 def test_a_salted_join_spreads_a_hot_key_over_tasks(frame, hot_keys, many_partitions):
     left = frame([("hot", n) for n in range(800)], "key string, n int")
-    joined = salted_join(left, frame([("hot",)], "key string"), find_hot_keys(left, "key"))
+    joined = salted_join(left, frame([("hot",)], "key string"), HotKeys(left, "key"))
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 300
 
 
@@ -68,7 +68,7 @@ def test_scans_over_hot_groups_equal_a_loop(frame, hot_keys, many_partitions):
         seen[key].append(value)
 
     table, value = frame(draw.sample(rows, len(rows)), "key string, n int, value int"), F.col("value")
-    groups = find_hot_keys(table, "key")
+    groups = HotKeys(table, "key")
     scanned = with_preceding(
         with_group_totals(table, groups, size=F.count("*")),
         groups,

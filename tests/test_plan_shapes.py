@@ -47,7 +47,12 @@ def test_a_sample_keeps_only_each_tasks_best_rows_before_the_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     ("name", "most"),
-    [("double_charges", 1), ("approx_amount_quantiles", 1), ("invoice_payment_status", 2), ("customer_column_profile", 2)],
+    [
+        ("double_charges", 1),
+        ("approx_amount_quantiles", 1),
+        ("invoice_payment_status", 2),
+        ("customer_column_profile", 2),
+    ],
 )
 def test_number_of_shuffles(plan_of, name, most):
     assert 0 < shuffles(plan_of(name)) <= most

@@ -74,7 +74,7 @@ def test_scan_reads_every_parquet_file_of_the_directory_and_nothing_else(bucket)
     for name in ("sub/x.parquet", "k=v/x.parquet", "x.parquet.tmp"):
         bucket.put("2024010100", "products", [("stray", name)], name)
     assert_rows(bucket.scan("2024010100", "products"), [(None, name) for name in names] + [("p", "same")] * 5)
-    located = bucket.table_files("2024010100", PRODUCTS).read().where("id IS NULL")
+    located = bucket.table_files("2024010100", PRODUCTS).read(with_file_name=True).where("id IS NULL")
     assert_rows(located.select("name", "file_name"), [(name, name) for name in names])
 
 

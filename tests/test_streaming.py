@@ -50,25 +50,46 @@ def stumble(monkeypatch):
     return run
 
 
+@pytest.fixture
+def marked(bucket):
+    bucket.snapshot(OLD)
+    bucket.snapshot(NEW)
+    return bucket
+
+
 def exported(key, folder, amount, created=MAY, status="succeeded", mode="livemode") -> tuple:
     return key, status, None, created, "usd", amount, folder, mode
 
 
-def test_a_late_row_never_overwrites_a_newer_one(spark, frame, tmp_path, stumble):
+def test_a_late_row_never_overwrites_a_newer_one(spark, frame, marked, tmp_path, stumble):
     inbox = Inbox(spark, tmp_path / "in", EXPORTED_CHARGES)
-    job = CurrentCharges(frame([(OLD,), (NEW,)], "folder_name string"), str(tmp_path / "job"))
+    job = CurrentCharges(spark, str(tmp_path / "job"), marked)
     job.start_from(frame([exported(key, None, 99)[:6] for key in ("a", "stored")], CHARGES.schema))
     inbox.drop(exported("a", NEW, None), exported("b", NEW, None), exported(None, NEW, 1))
     job.catch_up(inbox.stream)
     inbox.drop(exported("a", OLD, 5), exported("b", NEW, -1), exported("a", UNFINISHED, 7))
     inbox.drop(exported("a", NEW, 8, mode="testmode"))
     stumble(job, inbox, commits=0)
-    assert_rows(job.result().select("id", "amount", "source_folder"), [("a", None, NEW), ("b", -1, NEW), ("stored", 99, None)])
+    current = job.result().select("id", "amount", "source_folder")
+    assert_rows(current, [("a", None, NEW), ("b", -1, NEW), ("stored", 99, None)])
+
+
+def test_rows_wait_for_their_marker(spark, marked, tmp_path, stumble):
+    inbox = Inbox(spark, tmp_path / "in", EXPORTED_CHARGES)
+    job = CurrentCharges(spark, str(tmp_path / "job"), marked)
+    inbox.drop(exported("a", UNFINISHED, 7))
+    job.catch_up(inbox.stream)
+    assert job.result().isEmpty()
+    marked.snapshot(UNFINISHED)
+    inbox.drop(exported("a", OLD, 1))
+    stumble(job, inbox, commits=1)
+    assert_rows(job.result().select("id", "amount"), [("a", 7)])
+    assert job.waiting.read().isEmpty()
 
 
-def test_a_newer_version_takes_back_what_the_older_contributed(spark, frame, tmp_path, stumble):
+def test_a_newer_version_takes_back_what_the_older_contributed(spark, marked, tmp_path, stumble):
     inbox = Inbox(spark, tmp_path / "in", EXPORTED_CHARGES)
-    job = LiveDailyRevenue(frame([(OLD,), (NEW,)], "folder_name string"), str(tmp_path / "job"))
+    job = LiveDailyRevenue(spark, str(tmp_path / "job"), marked)
     inbox.drop(exported("moves", OLD, 5), exported("moves", OLD, 5), exported("fails", OLD, 7))
     job.catch_up(inbox.stream)
     assert_rows(job.result(), [(date(2023, 5, 1), "usd", 2, 12)])

@@ -1,7 +1,9 @@
 """The promises that all three kinds of warehouse make, and the tables underneath the Parquet one."""
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,9 +11,11 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from tallyhouse import cli, storage
 from tallyhouse.errors import BatchRejected
 from tallyhouse.operators.merge import insert_if_absent, upsert
 from tallyhouse.plans.daily_revenue import DailyRevenue
+from tallyhouse.plans.sync import utc_now
 from tallyhouse.schemas import CHARGES, CUSTOMERS, PRODUCTS
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.warehouse.base import Merge
@@ -110,6 +114,44 @@ def test_a_failed_database_merge_rolls_back(spark, frame, monkeypatch):
     assert_rows(database.read(PRODUCTS), [("a", "old")])
 
 
+def test_staging_survives_a_task_that_commits_twice(spark, frame, monkeypatch):
+    database = embedded_database(spark)
+    database.create()
+
+    def append_twice(spec, rows):
+        monkeypatch.undo()
+        database.append(spec, rows)
+        database.append(spec, rows)
+
+    monkeypatch.setattr(database, "append", append_twice)
+    assert database.load(PRODUCTS, frame([("a", "x")], PRODUCTS.schema)) == Merge(1, 0, 1)
+
+
+@pytest.mark.parametrize("warehouse", ["parquet", "catalog"], indirect=True)
+def test_a_vacuum_spares_all_that_was_current_at_or_after_its_horizon(spark, warehouse, frame):
+    def vacuum(horizon: datetime) -> str:
+        options = ["--run-time", str(horizon), "--keep-hours", "0", "--deleter", "tests.buckets:delete_files"]
+        return cli.execute(spark, ["vacuum", "--root", warehouse.root, *options]).message
+
+    root, start = Path(storage.resolve(warehouse.root)[1]), utc_now() - timedelta(minutes=1)
+    (root / "notes.txt").write_text("not ours")
+    warehouse.load(PRODUCTS, frame([("a", "first"), ("b", "first")], PRODUCTS.schema))
+    warehouse.load(PRODUCTS, frame([("a", "second")], PRODUCTS.schema))
+    second_files, middle = warehouse.read(PRODUCTS).inputFiles(), utc_now()
+    warehouse.load(PRODUCTS, frame([("a", "third")], PRODUCTS.schema))
+    warehouse.stage(PRODUCTS, frame([("c", "staged")], PRODUCTS.schema))
+
+    def second_version_exists() -> set[bool]:
+        return {Path(storage.resolve(unquote(file))[1]).exists() for file in second_files}
+
+    assert vacuum(start) == "Deleted 0 unused files"
+    assert vacuum(middle) != "Deleted 0 unused files" and second_version_exists() == {True}
+    vacuum(utc_now())
+    assert second_version_exists() == {False} and (root / "notes.txt").exists()
+    warehouse.promote(PRODUCTS)
+    assert_rows(warehouse.read(PRODUCTS), [("a", "third"), ("b", "first"), ("c", "staged")])
+
+
 def test_the_postgres_statements_upsert_in_a_database_with_the_same_grammar(tmp_path):
     dialect = dialect_for("jdbc:postgresql://db.example.test/billing")
     assert isinstance(dialect, Postgres)
@@ -138,7 +180,8 @@ def test_loads_behave_like_dictionary_updates(spark, frame, batches):
     warehouse, expected = ParquetWarehouse(spark, scratch_folder(spark, "test")), {}
     for batch in batches:
         before, expected = len(expected), expected | batch
-        assert warehouse.load(PRODUCTS, frame(batch.items(), PRODUCTS.schema)) == Merge(len(batch), before, len(expected))
+        merge = warehouse.load(PRODUCTS, frame(batch.items(), PRODUCTS.schema))
+        assert merge == Merge(len(batch), before, len(expected))
     assert_rows(warehouse.read(PRODUCTS), expected.items())
 
 
