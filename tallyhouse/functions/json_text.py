@@ -18,23 +18,22 @@ _FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}
 
 
 def integer_entries(text: Column) -> Column:
-    """The ``(key, value)`` entries of a flat JSON object, in written order, repeated keys included.
+    """The ``(key, position, value)`` entries of a flat JSON object in sorted order, repeated keys included.
 
     A value that is not a plainly written 64-bit integer becomes null. Any text that is not a flat object
     gives null instead of a list.
     """
     quoted_keys = F.regexp_extract_all(text, F.lit(_MEMBER), 1)
     keys = F.from_json(F.concat(F.lit("["), F.array_join(quoted_keys, ","), F.lit("]")), "array<string>")
-    values = F.regexp_extract_all(text, F.lit(_MEMBER), 2)
-    entries = F.zip_with(
-        keys, values, lambda key, value: F.struct(key.alias("key"), value.try_cast("long").alias("value"))
-    )
-    return F.when(text.rlike(_FLAT_OBJECT), entries)
+    members = F.arrays_zip(keys.alias("key"), F.regexp_extract_all(text, F.lit(_MEMBER), 2).alias("text"))
+
+    def entry(member: Column, position: Column) -> Column:
+        value = member["text"].try_cast("long")
+        return F.struct(member["key"].alias("key"), position.alias("position"), value.alias("value"))
+
+    return F.when(text.rlike(_FLAT_OBJECT), F.sort_array(F.transform(members, entry)))
 
 
 def last_per_key(entries: Column) -> Column:
-    """Drop each entry whose key comes again later in the list."""
-    keys = entries.getField("key")
-    return F.filter(
-        entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key)
-    )
+    """Of sorted entries with the same key, keep the one that was written last."""
+    return F.filter(entries, lambda entry, at: ~F.get(entries, at + 1)["key"].eqNullSafe(entry["key"]))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import BatchRejected, Rejection
 from tallyhouse.functions.totals import total
+from tallyhouse.operators.frames import is_broadcastable
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.schemas import TableSpec
 from tallyhouse.scratch import materialize
@@ -23,8 +24,7 @@ def suspect_rows(rows: DataFrame, key: str, batch_by: Sequence[str] = ()) -> Dat
 
     Only a hash per row is shuffled to find them, so comparing the suspects in full afterwards is cheap.
     """
-    hashed = rows.where(F.col(key).isNotNull()).withColumn("_hash", F.xxhash64(key, *batch_by))
-    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"), "repeated-keys")
+    hashed, repeated = _repeated_hashes(rows, key, batch_by)
     suspects = salted_join(hashed, repeated, HotKeys(hashed, "_hash"), "left_semi").drop("_hash")
     return rows.where(F.col(key).isNull()).unionByName(suspects)
 
@@ -90,6 +90,25 @@ def collapse_copies(rows: DataFrame, spec: TableSpec, batch_by: Sequence[str] =
 
 
 def agreed_rows(rows: DataFrame, spec: TableSpec, batch_by: Sequence[str] = ()) -> DataFrame:
-    """The trustworthy part of faulty batches: copies count once; null and contradictory keys are left out."""
-    keyed = rows.where(F.col(spec.key).isNotNull())
-    return collapse_copies(keyed, spec, batch_by).where("agreed").select(*batch_by, *spec.columns)
+    """The trustworthy part of faulty batches: copies count once; null and contradictory keys are left out.
+
+    While repeated keys are few, all other rows pass through without a shuffle.
+    """
+    columns = [*batch_by, *spec.columns]
+
+    def settled(suspects: DataFrame) -> DataFrame:
+        return collapse_copies(suspects, spec, batch_by).where("agreed").select(columns)
+
+    hashed, repeated = _repeated_hashes(rows, spec.key, batch_by)
+    if repeated.isEmpty():
+        return hashed.select(columns)
+    if not is_broadcastable(repeated):
+        return settled(hashed)
+    single = hashed.join(repeated, "_hash", "left_anti").select(columns)
+    return single.unionByName(settled(hashed.join(repeated, "_hash", "left_semi")))
+
+
+def _repeated_hashes(rows: DataFrame, key: str, batch_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that have a key, with a ``_hash`` of key and batch; and a table of the hashes that recur."""
+    hashed = rows.where(F.col(key).isNotNull()).withColumn("_hash", F.xxhash64(key, *batch_by))
+    return hashed, materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"), "repeated-keys")

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse import storage
 from tallyhouse.errors import ArchiveMismatch
-from tallyhouse.operators.frames import keep_matching, stack_tables
+from tallyhouse.operators.frames import estimated_bytes, keep_matching, stack_tables
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.snapshots import every_batch
 from tallyhouse.warehouse.table import ParquetTable
 
+_BYTES_PER_TASK = 32 << 20
+_MAX_TASKS = 1_000_000
+
 
 def archive_snapshots(delivered: Mapping[str, DataFrame], folders: DataFrame, location: str) -> DataFrame:
     """Archive the given folders of each table, faults and all, and measure the archive as read back.
@@ -25,7 +28,9 @@ def archive_snapshots(delivered: Mapping[str, DataFrame], folders: DataFrame, lo
     def archive(name: str) -> DataFrame:
         rows = keep_matching(delivered[name], folders, "folder_name")
         table = ParquetTable(rows.sparkSession, storage.join(location, name), rows.schema, "folder_name")
-        written = table.write_folders(rows)
+        # Fewer, longer tasks combine the small files without a shuffle.
+        combined = rows.coalesce(min(1 + estimated_bytes(rows) // _BYTES_PER_TASK, _MAX_TASKS))
+        written = table.write_folders(combined, rebalance=False)
         verify_copy(rows, table.read_folders(written))
         table.replace_partitions(written)
         return keep_matching(table.read(), folders, "folder_name").select("folder_name", "id", "file_name")

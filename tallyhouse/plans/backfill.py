@@ -10,15 +10,15 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import inline_if_small, keep_matching, stack_tables
 from tallyhouse.operators.keys import key_summary
-from tallyhouse.operators.merge import greatest_per_key
 from tallyhouse.schemas import TableSpec
+from tallyhouse.scratch import materialize
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.snapshots import SnapshotSource, pending_snapshots
+from tallyhouse.sources.snapshots import SnapshotSource, newest, pending_snapshots
 from tallyhouse.warehouse.base import Warehouse
-from tallyhouse.warehouse.loading import load_or_skip
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +46,20 @@ def load_snapshots(
     for skipped in verdicts.where("NOT loadable").drop("loadable").collect():
         log.warning("Skipped %s: %s", spec.name, skipped.asDict())
     accepted = verdicts.where("loadable")
-    if not accepted.isEmpty():
-        upsert_latest(warehouse, spec, keep_matching(rows, accepted, "folder_name"))
+    upsert_latest(warehouse, spec, keep_matching(rows, accepted, "folder_name"), newest(accepted))
     return verdicts
 
 
-def upsert_latest(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Upsert each key's row from its greatest folder. Keys must not be null."""
-    precedence = ["source_folder", *spec.as_delivered().value_columns]
-    sightings = rows.withColumnRenamed("folder_name", "source_folder")
-    load_or_skip(warehouse, spec, lambda: greatest_per_key(sightings, spec.key, precedence))
+def upsert_latest(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, last_folder: str | None) -> None:
+    """Upsert each key's row from its greatest snapshot. Within a snapshot keys must be unique and not null.
+
+    The last snapshot supplies nearly all rows, and as they are. Only keys are shuffled, to find the rest.
+    """
+    if last_folder is None:
+        return
+    numbered = rows.withColumn("folder_no", F.col("folder_name").try_cast("long"))
+    last_seen = numbered.groupBy(spec.key).agg(F.max("folder_no").alias("folder_no"))
+    dropped_out = materialize(last_seen.where(F.col("folder_no") < int(last_folder)), "dropped-keys")
+    older = numbered.where(F.col("folder_name") < last_folder).join(dropped_out, [spec.key, "folder_no"], "left_semi")
+    latest = numbered.where(F.col("folder_name") == last_folder).unionByName(older)
+    warehouse.load(spec, latest.withColumnRenamed("folder_name", "source_folder"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -11,19 +10,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.totals import total
 from tallyhouse.operators.frames import stack_tables, union_all
 from tallyhouse.operators.keys import collapse_copies, suspect_rows
-from tallyhouse.operators.merge import without_keys
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.plans.backfill import upsert_latest
 from tallyhouse.schemas import TEXT, TableSpec, struct_of
 from tallyhouse.scratch import materialize
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.snapshots import SnapshotSource, pending_snapshots
+from tallyhouse.sources.snapshots import SnapshotSource, newest, pending_snapshots
 from tallyhouse.warehouse.base import Warehouse
 from tallyhouse.warehouse.table import ParquetTable
 
-QUARANTINE_SCHEMA = struct_of(
-    table_name=TEXT, folder_name=TEXT, file_name=TEXT, reason=TEXT, id=TEXT, row_json=TEXT
-)
+QUARANTINE_SCHEMA = struct_of(table_name=TEXT, folder_name=TEXT, file_name=TEXT, reason=TEXT, id=TEXT, row_json=TEXT)
 _LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _COUNTS = ("rows_before", "rows_read", "repeats_dropped", "null_id_rows", "conflict_rows", "new_ids")
 
@@ -39,17 +35,22 @@ def load_with_quarantine(
     spark = warehouse.spark
     warehouse.create()
     pending = pending_snapshots(source.complete_snapshots(), warehouse.ledger())
-    sorted_out = side_by_side(spark, lambda spec: _Triage.of(source, pending, spec), warehouse.tables)
+    triages = side_by_side(spark, lambda spec: _Triage(source, pending, spec), warehouse.tables)
     # The account is settled before the tables change under it.
-    entries = stack_tables({t.spec.name: t.account_entries(pending, warehouse) for t in sorted_out})
+    entries = stack_tables({triage.spec.name: triage.account_entries(warehouse) for triage in triages})
     account = materialize(_settle(entries), "quarantine-account")
-
-    if not pending.isEmpty():
-        quarantine = ParquetTable(spark, quarantine_location, QUARANTINE_SCHEMA, partition_by="folder_name")
-        bad_rows = stack_tables({t.spec.name: t.bad_rows() for t in sorted_out})
-        quarantine.replace_partitions(quarantine.write_folders(bad_rows))
-        side_by_side(spark, lambda t: upsert_latest(warehouse, t.spec, t.good_rows()), sorted_out)
-        warehouse.record(pending, run_time)
+    if pending.isEmpty():
+        return account
+
+    def load(triage: _Triage) -> None:
+        loading = account.where((F.col("table_name") == triage.spec.name) & (F.col("rows_loaded") > 0))
+        upsert_latest(warehouse, triage.spec, triage.good_rows(), newest(loading))
+
+    quarantine = ParquetTable(spark, quarantine_location, QUARANTINE_SCHEMA, partition_by="folder_name")
+    bad_rows = stack_tables({triage.spec.name: triage.bad_rows() for triage in triages})
+    quarantine.replace_partitions(quarantine.write_folders(bad_rows))
+    side_by_side(spark, load, triages)
+    warehouse.record(pending, run_time)
     return account
 
 
@@ -70,52 +71,60 @@ def _settle(entries: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class _Triage:
-    """One table's rows in several snapshots, and the few keys among them that are null or repeated."""
-
-    spec: TableSpec
-    rows: DataFrame
-    faults: DataFrame
-    hot: HotKeys
-
-    @classmethod
-    def of(cls, source: SnapshotSource, folders: DataFrame, spec: TableSpec) -> _Triage:
-        rows, batch_key = source.snapshot_rows(spec.as_delivered(), folders), [spec.key, "folder_name"]
-        suspects = suspect_rows(rows, spec.key, ["folder_name"])
-        verdicts = collapse_copies(suspects, spec.as_delivered(), ["folder_name"])
-        faults = materialize(verdicts.select(*batch_key, "occurrences", "agreed"), "faults")
-        return cls(spec, rows, faults, HotKeys(rows, *batch_key))
+    """One table's rows in several snapshots, and a verdict on the few keys among them that are in doubt."""
+
+    def __init__(self, source: SnapshotSource, folders: DataFrame, spec: TableSpec) -> None:
+        self.spec = spec
+        self.folders = folders
+        self.delivered = spec.as_delivered()
+        self.rows = source.snapshot_rows(self.delivered, folders)
+        suspects = suspect_rows(self.rows, spec.key, ["folder_name"])
+        self.verdicts = materialize(collapse_copies(suspects, self.delivered, ["folder_name"]), "key-verdicts")
+        self.has_key = F.col(spec.key).isNotNull()
+        self.batch_keys = HotKeys(self.rows, spec.key, "folder_name")
 
     def good_rows(self) -> DataFrame:
-        return self._against_conflicts("left_anti")
+        """One row for each key of each batch whose rows all agree."""
+        undoubted = self._rows_against(self.verdicts, "left_anti")
+        cleared = self.verdicts.where(self.has_key & F.col("agreed"))
+        return union_all(rows.select("folder_name", *self.delivered.columns) for rows in (undoubted, cleared))
 
     def bad_rows(self) -> DataFrame:
-        keyless = self.rows.where(F.col(self.spec.key).isNull()).withColumn("reason", F.lit("null_id"))
-        conflicting = self._against_conflicts("left_semi").withColumn("reason", F.lit("conflict"))
-        row_json = F.to_json(F.struct(*self.spec.as_delivered().columns), _LOSSLESS_JSON)
-        return keyless.unionByName(conflicting).select(
-            "folder_name", "file_name", "reason", F.col(self.spec.key).alias("id"), row_json.alias("row_json")
+        keyless = self.rows.where(~self.has_key).withColumn("reason", F.lit("null_id"))
+        conflicting = self._rows_against(self.verdicts.where("NOT agreed"), "left_semi")
+        return keyless.unionByName(conflicting.withColumn("reason", F.lit("conflict"))).select(
+            "folder_name",
+            "file_name",
+            "reason",
+            F.col(self.spec.key).alias("id"),
+            F.to_json(F.struct(*self.delivered.columns), _LOSSLESS_JSON).alias("row_json"),
         )
 
-    def account_entries(self, folders: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Contributions to each folder's counts. A new key counts in the first folder that loads it."""
-        stored, stored_rows = warehouse.read(self.spec), warehouse.row_count(self.spec)
-        key, copies, agreed = F.col(self.spec.key), F.col("occurrences"), F.col("agreed")
-        first_seen = self.good_rows().groupBy(key).agg(F.min("folder_name").alias("folder_name"))
+    def account_entries(self, warehouse: Warehouse) -> DataFrame:
+        """Contributions to each folder's counts."""
+        copies, agreed = F.col("occurrences"), F.col("agreed")
         entries = [
-            folders.select("folder_name", F.lit(stored_rows).alias("rows_before")),
+            self.folders.select("folder_name", F.lit(warehouse.row_count(self.spec)).alias("rows_before")),
             self.rows.select("folder_name", F.lit(1).alias("rows_read")),
-            without_keys(first_seen, stored, self.spec.key).select("folder_name", F.lit(1).alias("new_ids")),
-            self.faults.select(
+            self._new_ids(warehouse.read(self.spec)),
+            self.verdicts.select(
                 "folder_name",
-                F.when(key.isNotNull() & agreed, copies - 1).alias("repeats_dropped"),
-                F.when(key.isNull(), copies).alias("null_id_rows"),
-                F.when(key.isNotNull() & ~agreed, copies).alias("conflict_rows"),
+                F.when(self.has_key & agreed, copies - 1).alias("repeats_dropped"),
+                F.when(~self.has_key, copies).alias("null_id_rows"),
+                F.when(self.has_key & ~agreed, copies).alias("conflict_rows"),
             ),
         ]
         return union_all(entries)
 
-    def _against_conflicts(self, how: str) -> DataFrame:
-        conflicts = self.faults.where("NOT agreed").select("folder_name", self.spec.key)
-        return salted_join(self.rows.where(F.col(self.spec.key).isNotNull()), conflicts, self.hot, how)
+    def _new_ids(self, stored: DataFrame) -> DataFrame:
+        """How many keys each folder is the first to load. Stored keys count as seen before any folder."""
+        number = F.col("folder_name").try_cast("long").alias("number")
+        sightings = self.good_rows().select(self.spec.key, number).union(stored.select(self.spec.key, F.lit(-1)))
+        firsts = sightings.groupBy(self.spec.key).agg(F.min("number").alias("number")).where("number >= 0")
+        counts = firsts.groupBy("number").agg(F.count("*").alias("new_ids"))
+        return counts.select(F.format_string("%010d", "number").alias("folder_name"), "new_ids")
+
+    def _rows_against(self, verdicts: DataFrame, how: str) -> DataFrame:
+        keys = verdicts.select(*self.batch_keys.columns)
+        return salted_join(self.rows.where(self.has_key), keys, self.batch_keys, how)

@@ -43,6 +43,10 @@ class CatalogWarehouse(Warehouse):
                 [self._empty_folder(spec)],
             )
 
+    def adopt(self, spec: TableSpec, location: str) -> None:
+        """Make existing Parquet files the table's content. They stay where they are and are only read."""
+        self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION ?", [storage.qualify(self.spark, location)])
+
     def describe(self) -> DataFrame:
         """Every column of the namespace as the live catalog reports it. A table's first one is its key."""
         columns = flatten_columns(read_session_catalog(self.spark, self.namespace))
@@ -55,7 +59,7 @@ class CatalogWarehouse(Warehouse):
         return self.read(spec).count()
 
     def stage(self, spec: TableSpec, batch: DataFrame) -> None:
-        self._point(spec.staging, self._empty_folder(spec.staging))
+        self.adopt(spec.staging, self._empty_folder(spec.staging))
         require_unique_keys(batch, spec.key)
         self._replace(spec.staging, batch)
 
@@ -63,7 +67,7 @@ class CatalogWarehouse(Warehouse):
         stored, batch = self.read(spec), self.read(spec.staging)
         rows_read, rows_before = batch.count(), stored.count()
         self._replace(spec, upsert(stored, batch, spec.key))
-        self._point(spec.staging, self._empty_folder(spec.staging))
+        self.adopt(spec.staging, self._empty_folder(spec.staging))
         return Merge(rows_read, rows_before, self.row_count(spec))
 
     def add_to_ledger(self, entries: DataFrame) -> None:
@@ -80,8 +84,5 @@ class CatalogWarehouse(Warehouse):
         files = ParquetTable(self.spark, storage.join(self.root, spec.name), spec.schema)
         written = files.write_folders(rows)
         files.append(written)
-        self._point(spec, *written.values())
+        self.adopt(spec, *written.values())
         files.commit(written)
-
-    def _point(self, spec: TableSpec, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION ?", [folder])
