@@ -6,8 +6,8 @@ import argparse
 import logging
 import os
 import pkgutil
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from tallyhouse.registry import named_queries
 from tallyhouse.schemas import CATALOG_SCHEMA, ENTITY_TABLES, SYNCED_TABLES, entity
 from tallyhouse.session import build_session
 from tallyhouse.sources.bucket import Bucket
-from tallyhouse.sources.catalog import read_session_catalog
+from tallyhouse.sources.catalog import database_tables, read_session_catalog
 from tallyhouse.warehouse.base import Warehouse
 from tallyhouse.warehouse.jdbc import JdbcWarehouse
 from tallyhouse.warehouse.loading import load_log
@@ -70,17 +70,15 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     target.add_argument("--tables", nargs="+", choices=table_names, default=[t.name for t in SYNCED_TABLES])
 
     clock = argparse.ArgumentParser(add_help=False)
-    clock.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; the default is now")
+    clock.add_argument("--run-time", type=_utc_time, help="ISO format, in UTC unless it has an offset; default now")
 
     deleter = argparse.ArgumentParser(add_help=False)
-    deleter.add_argument(
-        "--deleter", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="without it nothing is deleted"
-    )
+    deleter.add_argument("--deleter", type=_function, metavar="MODULE:FUNCTION", help="without it nothing is deleted")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Keep a billing warehouse current.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -120,6 +118,18 @@ def configured_sync(spark: SparkSession, options: argparse.Namespace) -> Sync:
     return Sync(bucket, warehouse, options.guarded, options.deleter, options.one_at_a_time)
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
+def _function(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as missing:
+        raise argparse.ArgumentTypeError(str(missing)) from missing
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     tables = [entity(name) for name in options.tables]
     if options.warehouse.startswith("jdbc:"):
@@ -174,6 +184,8 @@ def _dictionary(spark: SparkSession, options: argparse.Namespace) -> Report:
         catalog = spark.read.schema(CATALOG_SCHEMA).parquet(storage.literal_pattern(options.catalog))
     else:
         catalog = read_session_catalog(spark, options.database)
+    if database_tables(catalog, options.database).isEmpty():
+        return Report(f"The database {options.database} has no tables; nothing was written", exit_code=1)
     exported = export_dictionary(catalog, options.database, options.output)
     return Report(f"Wrote {exported.count()} columns to {options.output}")
 

@@ -16,6 +16,7 @@ def change_feed(rows: DataFrame, spec: TableSpec) -> DataFrame:
     All batches are compared in one shuffle by key. A loadable batch holds a key at most once, so no
     window has more rows than there are snapshots.
     """
+    # This window sees one row per snapshot.
     in_order = Window.orderBy("folder_name")
     accepted = inline_if_small(
         key_summary(rows, spec.key, ["folder_name"])

@@ -13,7 +13,8 @@ from tallyhouse.operators.frames import inline_if_small, keep_matching
 def late_charges(rows: DataFrame) -> DataFrame:
     """Each charge that earlier snapshots lack although they were taken after it was created.
 
-    Only folders that are named for a real hour and have rows count as snapshots here.
+    Only folders that are named for a real hour and have rows count as snapshots here, so the calendar
+    bounds the list of their times.
     """
     folders = inline_if_small(
         rows.select("folder_name")

@@ -37,6 +37,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks a frame's size calls for, up to the session's number of shuffle partitions."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(1 + estimated_bytes(rows) // bytes_per_task, most)
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether the frame is within the size up to which the session broadcasts a side of a join."""
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

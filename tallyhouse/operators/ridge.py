@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import total
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import task_count, union_all
 from tallyhouse.operators.skew import HotKeys, salted_join, with_group_totals
 from tallyhouse.scratch import materialize
 
@@ -74,7 +74,9 @@ def _normal_matrix(design: DataFrame, penalty: float) -> Iterator[Callable[[Data
     """
     hot_features, hot_examples = HotKeys(design, "feature"), HotKeys(design, "example")
     entries = design.select("example", "feature", "value", "weight")
-    entries = (entries if hot_examples else entries.repartition("example")).persist()
+    if not hot_examples:
+        entries = entries.repartition(task_count(entries, bytes_per_task=2 << 20), "example")
+    entries = entries.persist()
     prediction = F.expr("sum(weight * value * direction)")
     vectors = ("scale", "coefficient", "residual", "direction")
     sums = [F.sum(name).alias(name) for name in (*vectors, "product")]

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import top_items
@@ -141,8 +141,8 @@ class Preceding:
 def with_preceding(rows: DataFrame, groups: HotKeys, order: Sequence[str], **columns: Preceding) -> DataFrame:
     """Add aggregates over the rows that come before each row in its group.
 
-    Groups are formed by the columns of ``groups``; ``order`` must leave no ties within one. Ordinary groups
-    take a plain window and hot ones are cut into ranges.
+    Groups are formed by the columns of ``groups``; rows that tie in ``order`` follow each other in any way.
+    Ordinary groups take a plain window and hot ones are cut into ranges.
     """
     ordinary = rows.where(~groups.matches()) if groups else rows
     earlier = _earlier_rows(groups.columns, order)
@@ -183,5 +183,5 @@ def with_preceding_in_ranges(
     )
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]):
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

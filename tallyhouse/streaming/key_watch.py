@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import total
@@ -36,9 +36,7 @@ class KeyWatch(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_applied(self.seen, batch_id):
             return
-        # A folder may be called anything; its hash is always fit to name a partition.
-        placed = batch.withColumn("folder_hash", F.hex(F.xxhash64("folder_name")))
-        written = self.seen.write_folders(placed, rebalance=False)
+        written = self.seen.write_folders(batch.withColumn("folder_hash", _folder_hash()), rebalance=False)
         if not has_applied(self.verdicts, batch_id):
             earlier = self.seen.read().where(F.col("folder_hash").isin(*written))
             entries = union_all([self.verdicts.read(), _increments(self.seen.read_folders(written), earlier)])
@@ -49,6 +47,17 @@ class KeyWatch(StreamJob):
     def result(self) -> DataFrame:
         return self.verdicts.read()
 
+    def close_folders(self, folders: DataFrame) -> None:
+        """While the job is stopped, let go of the ids of folders that will get no more rows. Verdicts stay."""
+        current = self.seen.version()
+        closed = folders.select(_folder_hash().alias("hash")).where(F.col("hash").isin(current.partitions))
+        self.seen.replace_partitions({}, [row.hash for row in closed.collect()], **current.note)
+
+
+def _folder_hash() -> Column:
+    """A folder may be called anything; its hash is always fit to name a partition."""
+    return F.hex(F.xxhash64("folder_name"))
+
 
 def _increments(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """What each id of a delivery adds to its folder's counts, given how often it had come before."""

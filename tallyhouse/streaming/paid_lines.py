@@ -46,6 +46,8 @@ class PaidLines(StreamJob):
             pairs = _new_pairs(self.seen.read(), self.seen.read_folders(written))
             self.matches.append(self.matches.write_folders(pairs), batch_id=batch_id)
         self.seen.append(written, batch_id=batch_id)
+        self.seen.compact()
+        self.matches.compact()
 
     def result(self) -> DataFrame:
         return self.matches.read()

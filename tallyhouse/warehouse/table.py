@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse import storage
+from tallyhouse.operators.frames import local_frame
 
 _VERSION_FILE = re.compile(r"[0-9]{9}\.json")
 
@@ -72,8 +73,10 @@ class ParquetTable:
         return self.read_folders(self.version().folders)
 
     def read_folders(self, folders: Mapping[str, str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema)
-        if self.partition_by and folders:
+        if self.partition_by:
             reader = reader.option("basePath", storage.join(self.location, "data"))
         return reader.parquet(*map(storage.literal_pattern, folders.values())).select(*self.schema.names)
 
@@ -111,6 +114,12 @@ class ParquetTable:
         added = {f"{name}{_APPENDED_IN}{current.number + 1}": folder for name, folder in written.items()}
         self.commit(current.folders | added, **note)
 
+    def compact(self, max_folders: int = 200) -> None:
+        """Rewrite a table that appends have scattered over too many folders. Its rows and note stay."""
+        current = self.version()
+        if len(current.folders) > max_folders:
+            self.replace(self.read_folders(current.folders), **current.note)
+
     def replace_partitions(self, written: Mapping[str, str], cleared: Iterable[str] = (), **note: Any) -> None:
         """Swap in written partitions, all at once. A ``cleared`` one that was not written ends empty."""
         replaced = {*cleared, *written}

@@ -53,6 +53,13 @@ def test_the_command_exports_a_metastore_database(spark, tmp_path):
     assert lines == [HEADER, ["fees", "id", "string", "the key"], ["fees", "net", "decimal(10,2)", ""]]
 
 
+def test_a_mistyped_database_leaves_the_earlier_export_alone(spark, small_data, tmp_path):
+    output, catalog = tmp_path / "out.csv", f"{small_data}/catalog_tables.parquet"
+    output.write_text("an earlier export")
+    report = cli.execute(spark, ["dictionary", "--database", "biling", "--catalog", catalog, "--output", str(output)])
+    assert (report.exit_code, output.read_text()) == (1, "an earlier export")
+
+
 @pytest.mark.parametrize(
     "type_name",
     [

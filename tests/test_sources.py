@@ -78,6 +78,14 @@ def test_scan_reads_every_parquet_file_of_the_directory_and_nothing_else(bucket)
     assert_rows(located.select("name", "file_name"), [(name, name) for name in names])
 
 
+def test_bookkeeping_files_beside_the_data_are_not_read(bucket):
+    for name in ("a.parquet", "_k=v.parquet", "_b.parquet", "_temporary/0/c.parquet"):
+        bucket.put("2024010100", "products", [("p", name)], name)
+    for name in ("_SUCCESS", ".hidden", "notes.txt"):
+        bucket.touch(f"2024010100/livemode/products/{name}", b"no Parquet")
+    assert_rows(bucket.scan("2024010100", "products"), [("p", "a.parquet"), ("p", "_k=v.parquet"), ("p", "_b.parquet")])
+
+
 def test_scan_reports_a_missing_table_and_refuses_an_unknown_one(bucket, caplog):
     assert bucket.scan("2024010100", "prices").collect() == []
     assert "holds no Parquet file" in caplog.text

@@ -109,6 +109,8 @@ def test_a_repeat_is_found_however_far_apart_its_rows_arrive(spark, tmp_path, st
     inbox.drop(("0", OLD, "livemode"), (None, NEW, "livemode"))
     stumble(job, inbox, commits=0)
     assert_rows(job.result(), [(OLD, 20_003, 0, 20_001, 1, False), ("", 1, 0, 1, 0, True), (NEW, 2, 2, 0, 0, False)])
+    job.close_folders(job.result().where("NOT loadable"))
+    assert (job.seen.read().count(), job.result().count()) == (1, 3)
 
 
 def test_each_pair_is_matched_once_whichever_side_comes_first(spark, frame, tmp_path, stumble):

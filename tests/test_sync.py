@@ -163,13 +163,19 @@ def test_the_ready_made_handler_reads_its_options_from_the_environment(bucket, w
 
 def test_the_sync_command(bucket, warehouse, capsys):
     deliver(bucket, "2024012900", "2024013012")
-    command = ["sync", "--bucket", bucket.root, "--warehouse", warehouse.root, "--run-time", "2024-01-30 19:00"]
+    command = ["sync", "--bucket", bucket.root, "--warehouse", warehouse.root, "--run-time", "2024-01-31 04:00+09"]
     assert cli.main([*command, "--guarded"]) == 1
     assert cli.main([*command, "--tables", "prices", "products", "--deleter", "tests.buckets:delete_files"]) == 0
     assert "purged: 2024012900" in capsys.readouterr().out
     assert_rows(warehouse.ledger(), [("2024013012", NOW)])
 
 
+def test_a_mistyped_deleter_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse(["vacuum", "--root", "anywhere", "--deleter", "tests.buckets:no_such_function"])
+    assert "no_such_function" in capsys.readouterr().err
+
+
 def test_the_other_commands(spark, bucket, warehouse, small_data, tmp_path):
     deliver(bucket, "2024012900", "2024013012")
     target = ["--warehouse", warehouse.root, "--tables", "products"]

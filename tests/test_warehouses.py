@@ -208,6 +208,15 @@ def test_partition_values_keep_their_text(frame, tmp_path):
     assert_rows(publish(frame(rows, PRODUCTS.schema), str(tmp_path), partition_by="name"), rows)
 
 
+def test_compaction_keeps_rows_and_note(spark, frame, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), PRODUCTS.schema, partition_by="name")
+    for number in range(3):
+        table.append(table.write_folders(frame([(str(number), "a/b")], PRODUCTS.schema)), batch_id=number)
+        table.compact(max_folders=2)
+    assert (list(table.version().folders), table.version().note) == (["a/b"], {"batch_id": 2})
+    assert_rows(table.read(), [(key, "a/b") for key in "012"])
+
+
 def charge(key: str, month: int | None, amount: int = 10, status: str = "succeeded") -> tuple:
     return key, status, None, month and datetime(2023, month, 1), "usd", amount
 
