@@ -31,4 +31,4 @@ class PurgeFailed(Exception):
 
 
 class ArchiveMismatch(Exception):
-    """An archive, as read back, differs from the rows it was made from."""
+    """An archive does not, or would not, read back as the rows it was made from."""

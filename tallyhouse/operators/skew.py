@@ -71,12 +71,12 @@ def salted_join(
     """Join on the columns of ``hot_left``, spreading the rows of each hot key over several tasks.
 
     A hot key's rows are dealt into pieces by a hash of the whole row, and their partners are copied to
-    every piece. Only an inner join can have its right side dealt out as well. If the right side is small
-    enough for Spark to broadcast, the left is not shuffled at all and needs no salt.
+    every piece. Only an inner join can have its right side dealt out as well. If Spark can broadcast one
+    side, the other is not shuffled at all and needs no salt.
     """
     if hot_right is not None and how != "inner":
         raise ValueError("only an inner join can spread its right side")
-    if is_broadcastable(right):
+    if is_broadcastable(right) or (how == "inner" and is_broadcastable(left)):
         return left.join(right, list(hot_left.columns), how)
     salts = []
     if hot_left:

@@ -26,8 +26,9 @@ def archive_snapshots(delivered: Mapping[str, DataFrame], folders: DataFrame, lo
     """
 
     def archive(name: str) -> DataFrame:
-        rows = keep_matching(delivered[name], folders, "folder_name")
-        table = ParquetTable(rows.sparkSession, storage.join(location, name), rows.schema, "folder_name")
+        table_location = storage.join(location, name)
+        rows = _fit_to_archive(keep_matching(delivered[name], folders, "folder_name"), table_location)
+        table = ParquetTable(rows.sparkSession, table_location, rows.schema, "folder_name")
         # Fewer, longer tasks combine the small files without a shuffle.
         combined = rows.coalesce(min(1 + estimated_bytes(rows) // _BYTES_PER_TASK, _MAX_TASKS))
         written = table.write_folders(combined, rebalance=False)
@@ -48,6 +49,21 @@ def archive_snapshots(delivered: Mapping[str, DataFrame], folders: DataFrame, lo
     return every_batch(folders, delivered).join(measured, ["folder_name", "table_name"], "left").fillna(0)
 
 
+def _fit_to_archive(rows: DataFrame, location: str) -> DataFrame:
+    """Keep older folders readable: columns may come and go, but one that changes type is refused."""
+    try:
+        archived = ParquetTable.open(rows.sparkSession, location).schema
+    except FileNotFoundError:
+        return rows
+    types = dict(rows.dtypes)
+    for field in archived:
+        if field.name not in types:
+            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+        elif types[field.name] != field.dataType.simpleString():
+            raise ArchiveMismatch(f"{field.name} is now {types[field.name]}, unlike in {location}")
+    return rows
+
+
 def verify_copy(source: DataFrame, copy: DataFrame) -> None:
     """Raise unless each folder has the same number of rows, and the same sum of row hashes, on both sides.
 

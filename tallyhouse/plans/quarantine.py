@@ -48,7 +48,7 @@ def load_with_quarantine(
 
     quarantine = ParquetTable(spark, quarantine_location, QUARANTINE_SCHEMA, partition_by="folder_name")
     bad_rows = stack_tables({triage.spec.name: triage.bad_rows() for triage in triages})
-    quarantine.replace_partitions(quarantine.write_folders(bad_rows))
+    quarantine.replace_partitions(quarantine.write_folders(bad_rows), quarantine.partitions_among(pending))
     side_by_side(spark, load, triages)
     warehouse.record(pending, run_time)
     return account

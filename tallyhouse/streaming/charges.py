@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.object_keys import is_snapshot_name
-from tallyhouse.operators.frames import inline_if_small, keep_matching
+from tallyhouse.operators.frames import inline_if_small, keep_matching, local_frame
 from tallyhouse.operators.merge import greatest_per_key, pair_versions, without_keys
 from tallyhouse.plans.daily_revenue import DailyRevenue
 from tallyhouse.schemas import CHARGES, TEXT
@@ -26,7 +26,7 @@ class CurrentCharges(StreamJob):
 
     A maximum does not care about order or repeats, so no row is ever too late and a replay is harmless.
     The tables are the only state, and a delivery rewrites only the months in which it changes something.
-    Rows that come before their snapshot's marker wait, and join the first delivery after it.
+    Rows that come before their snapshot's marker wait, until the first delivery or ``catch_up`` after it.
     """
 
     def __init__(self, spark: SparkSession, location: str, source: SnapshotSource) -> None:
@@ -46,11 +46,16 @@ class CurrentCharges(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         complete = inline_if_small(self.source.complete_snapshots().select("folder_name"))
         self._merge(keep_matching(batch.unionByName(self.waiting.read()), complete, "folder_name"))
-        released = complete.where(F.col("folder_name").isin(self.waiting.version().partitions)).collect()
-        if released:
-            self.waiting.replace_partitions({}, cleared=[folder for (folder,) in released])
+        if released := self.waiting.partitions_among(complete):
+            self.waiting.replace_partitions({}, released)
         self.waiting.append(self.waiting.write_folders(without_keys(batch, complete, "folder_name")))
 
+    def catch_up(self, *streams: DataFrame) -> None:
+        """A marker brings no rows and so starts no micro-batch; what it releases is merged here."""
+        super().catch_up(*streams)
+        if self.waiting.partitions_among(self.source.complete_snapshots()):
+            self.apply(local_frame(self.spark, [], _DELIVERED.schema), batch_id=-1)
+
     def result(self) -> DataFrame:
         return self.charges.read().select(*_SPEC.columns)
 
@@ -67,13 +72,13 @@ class LiveDailyRevenue(CurrentCharges):
         super().__init__(spark, location, source)
         self.summary = DailyRevenue(spark, self.path("daily_revenue"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        self.summary.follow(self.charges)
-
     def result(self) -> DataFrame:
         return self.summary.read()
 
+    def _merge(self, rows: DataFrame) -> None:
+        super()._merge(rows)
+        self.summary.follow(self.charges)
+
 
 def _precedence(side: str) -> Column:
     """A missing row has no folder either, and so loses to any streamed one."""

@@ -49,9 +49,8 @@ class KeyWatch(StreamJob):
 
     def close_folders(self, folders: DataFrame) -> None:
         """While the job is stopped, let go of the ids of folders that will get no more rows. Verdicts stay."""
-        current = self.seen.version()
-        closed = folders.select(_folder_hash().alias("hash")).where(F.col("hash").isin(current.partitions))
-        self.seen.replace_partitions({}, [row.hash for row in closed.collect()], **current.note)
+        closed = self.seen.partitions_among(folders.withColumn("folder_hash", _folder_hash()))
+        self.seen.replace_partitions({}, closed, **self.seen.version().note)
 
 
 def _folder_hash() -> Column:

@@ -21,7 +21,8 @@ class PaidLines(StreamJob):
 
     Either side may be any amount late, so a stream-stream join could never drop state, and it would keep a
     large invoice in one partition. Instead both sides are appended to a table, and a delivery adds exactly
-    the pairs of which it brings the later half.
+    the pairs of which it brings the later half. Each charge and line must arrive only once, as the rows of
+    a keyed table do; raw snapshots, which repeat them, are no fit input.
     """
 
     def __init__(self, prices: DataFrame, products: DataFrame, location: str) -> None:

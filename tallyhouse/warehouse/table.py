@@ -20,6 +20,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import storage
@@ -102,7 +103,7 @@ class ParquetTable:
         number = self.version().number + 1
         version = Version(number, dict(folders), note, self.schema.jsonValue(), self.partition_by)
         with storage.write_atomically(storage.join(self.location, "versions", f"{number:09d}.json")) as file:
-            file.write(json.dumps(vars(version)).encode())
+            file.write(json.dumps(vars(version), ensure_ascii=False).encode())
 
     def replace(self, rows: DataFrame, **note: Any) -> None:
         """Replace all rows. The new ones may be computed from the old."""
@@ -120,6 +121,11 @@ class ParquetTable:
         if len(current.folders) > max_folders:
             self.replace(self.read_folders(current.folders), **current.note)
 
+    def partitions_among(self, values: DataFrame) -> list[str]:
+        """Those of the table's partitions that occur in a frame's column of the same name."""
+        column = F.col(self.partition_by)
+        return [row[0] for row in values.select(column).where(column.isin(self.version().partitions)).collect()]
+
     def replace_partitions(self, written: Mapping[str, str], cleared: Iterable[str] = (), **note: Any) -> None:
         """Swap in written partitions, all at once. A ``cleared`` one that was not written ends empty."""
         replaced = {*cleared, *written}

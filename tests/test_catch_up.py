@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ArchiveMismatch
+from tallyhouse.errors import ArchiveMismatch, BatchRejected
 from tallyhouse.plans.archive import archive_snapshots, verify_copy
 from tallyhouse.plans.backfill import backfill
 from tallyhouse.plans.quarantine import load_with_quarantine
@@ -62,6 +62,39 @@ def test_quarantine_sets_bad_rows_aside_once(spark, bucket, frame, tmp_path, mon
     )
 
 
+def test_a_batch_mended_after_a_stop_leaves_nothing_in_quarantine(spark, bucket, tmp_path, monkeypatch):
+    warehouse, location = ParquetWarehouse(spark, str(tmp_path / "warehouse"), [PRODUCTS]), str(tmp_path / "bad")
+    warehouse.create()
+    bucket.snapshot("2024010100", products=[(None, "lost")])
+    with crash_before_commit(monkeypatch, 1), pytest.raises(Crash):
+        load_with_quarantine(bucket, warehouse, location, NOW)
+    bucket.put("2024010100", "products", [("found", "lost")])
+    load_with_quarantine(bucket, warehouse, location, NOW)
+    assert ParquetTable.open(spark, location).read().isEmpty()
+
+
+def test_an_unreadable_file_stops_a_catch_up_before_anything_is_recorded(spark, bucket, tmp_path):
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"), [PRODUCTS])
+    bucket.snapshot("2024010100", products=[("a", "x")])
+    # Made-up bytes in place of a damaged upload.
+    bucket.touch("2024010100/livemode/products/b.parquet", b"cut short")
+    with pytest.raises(BatchRejected, match="b.parquet"):
+        load_with_quarantine(bucket, warehouse, str(tmp_path / "bad"), NOW)
+    assert warehouse.ledger().isEmpty()
+
+
+def test_an_archive_takes_new_and_dropped_columns_but_no_retyped_ones(spark, frame, tmp_path):
+    def archive(folder: str, extra: str, value: object) -> None:
+        rows = frame([(folder, "a", "f", value)], f"folder_name string, id string, file_name string, {extra}")
+        archive_snapshots({"t": rows}, rows.select("folder_name"), str(tmp_path))
+
+    archive("2024010100", "old int", 1)
+    archive("2024010106", "new string", "x")
+    with pytest.raises(ArchiveMismatch, match="old is now string"):
+        archive("2024010112", "old string", "1")
+    assert_rows(ParquetTable.open(spark, f"{tmp_path}/t").read().select("old", "new"), [(1, None), (None, "x")])
+
+
 def test_archiving_again_replaces_a_folder_and_keeps_the_others(spark, bucket, tmp_path):
     bucket.snapshot("2024010100", products=[("a", "x"), ("a", "x"), (None, "y")])
     bucket.snapshot("2024010106", products=[("b", "x")])

@@ -87,6 +87,16 @@ def test_rows_wait_for_their_marker(spark, marked, tmp_path, stumble):
     assert job.waiting.read().isEmpty()
 
 
+def test_a_marker_alone_releases_the_waiting_rows(spark, marked, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", EXPORTED_CHARGES)
+    job = LiveDailyRevenue(spark, str(tmp_path / "job"), marked)
+    inbox.drop(exported("a", UNFINISHED, 7))
+    job.catch_up(inbox.stream)
+    marked.snapshot(UNFINISHED)
+    job.catch_up(inbox.stream)
+    assert_rows(job.result(), [(date(2023, 5, 1), "usd", 1, 7)])
+
+
 def test_a_newer_version_takes_back_what_the_older_contributed(spark, marked, tmp_path, stumble):
     inbox = Inbox(spark, tmp_path / "in", EXPORTED_CHARGES)
     job = LiveDailyRevenue(spark, str(tmp_path / "job"), marked)

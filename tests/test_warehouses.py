@@ -16,6 +16,7 @@ from tallyhouse.errors import BatchRejected
 from tallyhouse.operators.merge import insert_if_absent, upsert
 from tallyhouse.plans.daily_revenue import DailyRevenue
 from tallyhouse.plans.sync import utc_now
+from tallyhouse.plans.vacuum import unused_files
 from tallyhouse.schemas import CHARGES, CUSTOMERS, PRODUCTS
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.warehouse.base import Merge
@@ -203,9 +204,10 @@ def test_a_failed_write_leaves_the_table_and_earlier_readers_intact(spark, frame
     assert_rows(first, [("a", "1")])
 
 
-def test_partition_values_keep_their_text(frame, tmp_path):
-    rows = [("a", "0000000001"), ("b", "x/y=z %")]
+def test_partition_values_keep_their_text_and_count_as_in_use(spark, frame, tmp_path):
+    rows = [("a", "0000000001"), ("b", "x/y=z %"), ("c", 'é "quoted" \\')]
     assert_rows(publish(frame(rows, PRODUCTS.schema), str(tmp_path), partition_by="name"), rows)
+    assert unused_files(spark, str(tmp_path), utc_now()).where("object_key LIKE '%.parquet'").isEmpty()
 
 
 def test_compaction_keeps_rows_and_note(spark, frame, tmp_path):
