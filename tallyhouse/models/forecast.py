@@ -75,13 +75,12 @@ def _currency_levels(past: DataFrame, day: Column) -> DataFrame:
     revenue, recent = F.col("revenue"), day >= -_YIELD_DAYS
     limit = 3 * F.percentile(F.abs(revenue), 0.75).over(Window.partitionBy("currency", recent))
     all_recent_charges = past.where(recent).agg(total("charges")).first()[0]
+    recent_revenue = F.greatest(total("clipped", where=recent), F.lit(0))
     return (
         past.withColumn("clipped", F.greatest(F.least(revenue, limit), -limit))
         .groupBy("currency")
         .agg(
             (total(revenue, where=day >= -_BASELINE_DAYS) / _BASELINE_DAYS).alias("baseline"),
-            (F.greatest(total("clipped", where=recent), F.lit(0)) / max(all_recent_charges, 1)).alias(
-                "revenue_per_charge"
-            ),
+            (recent_revenue / max(all_recent_charges, 1)).alias("revenue_per_charge"),
         )
     )

@@ -37,10 +37,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """How many tasks a frame's size calls for, up to the session's number of shuffle partitions."""
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(1 + estimated_bytes(rows) // bytes_per_task, most)
+    return min(1 + estimated_bytes(rows) // bytes_per_task, shuffle_partitions(rows))
 
 
 def is_broadcastable(rows: DataFrame) -> bool:

@@ -31,8 +31,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
         .where(F.col("place") <= min_baskets)
         .withColumn("aside", F.when(F.col("place") < min_baskets, F.struct("size", "basket", "item")))
         .groupBy("item")
-        .agg(F.collect_list("aside.basket").alias("aside"), F.min("aside").alias("cutoff"), F.max("place"))
-        .where(F.col("max(place)") == min_baskets)
+        .agg(F.collect_list("aside.basket").alias("aside"), F.min("aside").alias("cutoff"), F.count("*").alias("held"))
+        .where(F.col("held") == min_baskets)
         .select("item", "aside", "cutoff"),
         "largest-baskets",
     )

@@ -16,16 +16,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import top_items
-from tallyhouse.operators.frames import estimated_bytes, is_broadcastable
+from tallyhouse.operators.frames import estimated_bytes, is_broadcastable, shuffle_partitions
 from tallyhouse.scratch import materialize
 
-# The session setting for the number of rows above which one key counts as hot.
+# A key is hot if it has over half a shuffle partition's fair share of the rows, and more than this setting.
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
+DEFAULT_HOT_KEY_ROWS = 250_000
 
 # A key outside the commonest thousand holds under a thousandth of the rows.
 _NAMED_KEYS = 1000
-_MAX_PIECES = 100_000
 _MIN_ROW_BYTES = 8
 
 
@@ -43,12 +42,14 @@ class HotKeys:
     @cached_property
     def pieces(self) -> dict[int, int]:
         """For the hash of each hot key, the number of pieces to cut its rows into."""
-        limit = int(self.table.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        if estimated_bytes(self.table) < limit * _MIN_ROW_BYTES:
+        least = int(self.table.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        if estimated_bytes(self.table) < least * _MIN_ROW_BYTES:
             return {}
         commonest = top_items(F.xxhash64(*self.columns), _NAMED_KEYS, tracked=3 * _NAMED_KEYS)
-        hot = self.table.agg(F.filter(commonest, lambda entry: entry["count"] > limit)).first()[0]
-        return {key: min(math.ceil(count / limit), _MAX_PIECES) for key, count in hot}
+        size, frequent = self.table.agg(F.count("*"), commonest).first()
+        limit = max(least, size / shuffle_partitions(self.table) / 2)
+        # Pieces land on partitions at random, so they are cut small enough for a few to share one.
+        return {key: math.ceil(4 * count / limit) for key, count in frequent if count > limit}
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -173,9 +174,11 @@ def with_preceding_in_ranges(
         .agg(*(c.aggregate(c.value).alias(name) for name, c in columns.items()))
         .withColumns({name: c.aggregate(F.col(name)).over(earlier_ranges) for name, c in columns.items()})
     )
-    earlier = _earlier_rows(["_piece"], order)
+    earlier = _earlier_rows(["_range", *keys], order)
+    # There are no more pieces than ranges and groups together, which bounds the broadcast.
     return (
-        ranged.join(carried, "_piece")
+        ranged.repartitionById(shuffle_partitions(rows), "_range")
+        .join(F.broadcast(carried), "_piece")
         .withColumns(
             {name: c.combine(c.aggregate(c.value).over(earlier), F.col(name)) for name, c in columns.items()}
         )

@@ -76,7 +76,8 @@ def verify_copy(source: DataFrame, copy: DataFrame) -> None:
         checksum = row_hash.cast("decimal(28,0)") * sign
         return rows.select("folder_name", F.lit(sign).alias("rows"), checksum.alias("checksum"))
 
-    balance = signed(source, 1).unionByName(signed(copy, -1)).groupBy("folder_name").sum("rows", "checksum")
-    differing = balance.where("`sum(rows)` != 0 OR `sum(checksum)` != 0").first()
+    balanced = (F.sum("rows") == 0) & (F.sum("checksum") == 0)
+    folders = signed(source, 1).unionByName(signed(copy, -1)).groupBy("folder_name").agg(balanced.alias("balanced"))
+    differing = folders.where("NOT balanced").first()
     if differing:
         raise ArchiveMismatch(f"the copy of {differing.folder_name} differs from its source")

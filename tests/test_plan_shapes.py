@@ -1,12 +1,13 @@
 """Properties of the physical plans that matter at scale and that no result would reveal."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from tallyhouse.registry import named_queries
 from tallyhouse.schemas import PRICES
-from tallyhouse.scratch import CHECKPOINT_SETTING, materialize
+from tallyhouse.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 
 QUERIES = named_queries()
 
@@ -70,3 +71,9 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "test")
