@@ -72,11 +72,15 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
     priorities[codes] = np.concatenate([edges["one_priority"], edges["other_priority"]])
     by_priority = np.argsort(priorities)
     one, other = np.argsort(by_priority)[codes].reshape(2, -1)
+    nodes = ends.dictionary.take(by_priority)
+    return pa.record_batch({"node": nodes, "root": nodes.take(least_connected(len(nodes), one, other))})
+
 
-    root = np.arange(len(by_priority))
+def least_connected(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes numbered from 0, the least one that the edges in memory connect it to."""
+    root = np.arange(nodes)
     while (root[one] != root[other]).any():
         np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root != root[root]).any():
             root = root[root]
-    nodes = ends.dictionary.take(by_priority)
-    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return root
