@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.arrays import Ragged, ranges, text_slices
 from tallyhouse.llm.columns import unwrap, utf8, whole_quotient
 from tallyhouse.llm.packing_plan import Pattern, plan_patterns
-from tallyhouse.llm.tokenization import TOKENIZER_SLICE_BYTES, Encoder, Vocabulary
+from tallyhouse.llm.tokenization import TOKENIZER_SLICE_BYTES, Encoder, Vocabulary, tokenizer_tasks
 from tallyhouse.operators.frames import local_frame, shuffle_partitions
 from tallyhouse.scratch import materialize
 
@@ -44,7 +44,8 @@ def cut_pieces(
     """
     texts = documents.select(id_column, utf8(text_column))
     schema = StructType([texts.schema[0], *StructType.fromDDL(_PIECE_FIELDS)])
-    return texts.toDF("id", "text").mapInArrow(partial(_cut, vocabulary, end_id, capacity, schema.names), schema)
+    texts = texts.toDF("id", "text").coalesce(tokenizer_tasks(documents))
+    return texts.mapInArrow(partial(_cut, vocabulary, end_id, capacity, schema.names), schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

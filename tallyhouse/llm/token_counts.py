@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, ranges, run_offsets, running_total, text_slices
 from tallyhouse.llm.columns import utf8
-from tallyhouse.llm.tokenization import TOKEN_ID, TOKENIZER_SLICE_BYTES, ChunkCache, Vocabulary
+from tallyhouse.llm.tokenization import TOKEN_ID, TOKENIZER_SLICE_BYTES, ChunkCache, Vocabulary, tokenizer_tasks
 
 
 def with_token_counts(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
@@ -37,7 +37,8 @@ def with_token_counts(documents: DataFrame, vocabulary: Vocabulary, text_column:
                 yield pa.array(cache.counts(texts))
 
     text = utf8(text_column)
-    return documents.withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": count_tokens(text)})
+    counts = {"n_bytes": F.octet_length(text).cast("long"), "n_tokens": count_tokens(text)}
+    return documents.coalesce(tokenizer_tasks(documents)).withColumns(counts)
 
 
 class ArrayMerger:

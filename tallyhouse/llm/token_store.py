@@ -22,11 +22,10 @@ from tallyhouse import storage
 from tallyhouse.llm.arrays import running_total, text_slices
 from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.token_shards import Shard, ShardReader, ShardWriter
-from tallyhouse.llm.tokenization import TOKENIZER_SLICE_BYTES, Encoder, Vocabulary
-from tallyhouse.operators.frames import task_count
+from tallyhouse.llm.tokenization import TOKENIZER_SLICE_BYTES, Encoder, Vocabulary, tokenizer_tasks
+from tallyhouse.operators.frames import shuffle_partitions
 
 _MANIFEST = "manifest.json"
-_LEAST_BYTES_PER_TASK = 2 << 20
 
 
 class TokenStore:
@@ -65,7 +64,7 @@ class TokenStore:
         texts = documents.select(F.col(key_column).cast("long").alias("key"), utf8(text_column).alias("text"))
         order = F.asc_nulls_last("key"), F.xxhash64("text")
         written = (
-            texts.repartitionByRange(task_count(texts, _LEAST_BYTES_PER_TASK), *order)
+            texts.repartitionByRange(min(tokenizer_tasks(documents), shuffle_partitions(texts)), *order)
             .sortWithinPartitions(*order)
             .mapInArrow(partial(_write_shards, folder, vocabulary, end_id, shard_tokens), "task int, shards string")
         )

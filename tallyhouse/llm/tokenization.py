@@ -15,25 +15,32 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import Ragged
+from tallyhouse.operators.frames import estimated_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
 # Looking chunks up costs as much as the cache holds, so texts are best given in slices of about its size.
-TOKENIZER_SLICE_BYTES = 6 << 20
+TOKENIZER_SLICE_BYTES = 8 << 20
 
-_CACHE_BYTES = 12 << 20
+_CACHE_BYTES = 14 << 20
+_BYTES_PER_TASK = 64 << 20
+_MAX_TASKS = 1 << 24
 _NEW_CHUNKS_AT_ONCE = 16_384
 _CHUNKS_PER_CALL = 64
 
-_BYTE_LEVEL_SPACE = "Ġ"
+# A space and a line feed, as byte-level vocabularies spell them.
+_WORD_OPENERS = "ĠĊ"
+
+# The bar is not cut at, because special tokens are written with it.
 _OTHER, _SPACE, _LETTER, _PUNCTUATION = range(4)
 _KIND_OF = {
     **dict.fromkeys(string.whitespace, _SPACE),
     **dict.fromkeys(string.ascii_letters, _LETTER),
-    **dict.fromkeys(".,;:!?", _PUNCTUATION),
+    **dict.fromkeys(string.punctuation.replace("|", ""), _PUNCTUATION),
 }
 _BYTE_KINDS = bytes(_KIND_OF.get(chr(byte), _OTHER) for byte in range(256))
 
@@ -63,6 +70,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def tokenizer_tasks(texts: DataFrame) -> int:
+    """How many tasks to tokenize in: enough for every core, but long ones, since each fills a cache of its own."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return min(cores * max(1, estimated_bytes(texts) // (cores * _BYTES_PER_TASK)), _MAX_TASKS)
+
+
 class Vocabulary:
     """A tokenizer file's content. It is read once and shipped with the tasks, so executors need no copy."""
 
@@ -71,13 +84,13 @@ class Vocabulary:
         definition = json.loads(self.definition)
         self.is_wordwise = _is_wordwise(definition)
 
-        # Each word has one token that closes it with the suffix or, without a suffix, opens it with a space.
+        # Each word has one token that closes it with the suffix or, without a suffix, opens it with white space.
         self.word_suffix = definition["model"].get("end_of_word_suffix")
         ids = self.tokenizer().get_vocab()
         self.largest_id = max(ids.values())
         self.marks_word = np.zeros(self.largest_id + 1, bool)
-        for token, number in ids.items():
-            self.marks_word[number] = (self.word_suffix or _BYTE_LEVEL_SPACE) in token
+        for mark in [self.word_suffix] if self.word_suffix else _WORD_OPENERS:
+            self.marks_word[[number for token, number in ids.items() if mark in token]] = True
 
     def tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -95,32 +108,36 @@ class ChunkCache:
 
     def __init__(self, tokenize: Callable[[list[str]], Ragged]) -> None:
         self._tokenize = tokenize
-        self._forget()
+        self._chunks = pa.array([], pa.binary())
+        self._ids = Ragged.of_lengths(np.empty(0, TOKEN_ID), [])
 
     def ids(self, texts: Ragged) -> Ragged:
         chunks = self._numbered_chunks(texts)
-        ids = self._ids.take(chunks.values)
+        ids = Ragged.from_binary(self._ids.to_binary().take(chunks.values), TOKEN_ID)
         return Ragged(ids.values, ids.offsets[chunks.offsets])
 
     def counts(self, texts: Ragged) -> np.ndarray:
         chunks = self._numbered_chunks(texts)
         return chunks.sums(self._ids.lengths[chunks.values])
 
-    def _forget(self) -> None:
-        self._chunks = pa.array([], pa.binary())
-        self._ids = Ragged.of_lengths(np.empty(0, TOKEN_ID), [])
+    def _make_room(self) -> None:
+        """Forget the chunks that appeared last, which are likely to be the rarest."""
+        while len(self._chunks) and self._chunks.nbytes > _CACHE_BYTES:
+            self._chunks = self._chunks[: len(self._chunks) * 7 // 8]
+        offsets = self._ids.offsets[: len(self._chunks) + 1]
+        self._ids = Ragged(self._ids.values[: offsets[-1]], offsets)
 
     def _numbered_chunks(self, texts: Ragged) -> Ragged:
         """Chunks are numbered as they first appear, so the known ones keep their numbers by going first."""
-        if self._chunks.nbytes > _CACHE_BYTES:
-            self._forget()
+        self._make_room()
         known, cuts = len(self._chunks), _word_ends(texts)
         coded = pa.concat_arrays([self._chunks, Ragged(texts.values, cuts).to_binary()]).dictionary_encode()
         self._chunks = coded.dictionary
+        ids = [self._ids]
         for first in range(known, len(self._chunks), _NEW_CHUNKS_AT_ONCE):
             new = self._chunks.slice(first, _NEW_CHUNKS_AT_ONCE).to_numpy(zero_copy_only=False)
-            ids = self._tokenize([chunk.decode(errors="replace") for chunk in new])
-            self._ids = Ragged.concatenate([self._ids, ids])
+            ids.append(self._tokenize([chunk.decode("utf-8", "replace") for chunk in new]))
+        self._ids = Ragged.concatenate(ids)
         return Ragged(coded.indices.to_numpy()[known:], np.searchsorted(cuts, texts.offsets))
 
 
@@ -159,7 +176,7 @@ def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> Ragged:
 
 def _encode_chunks(tokenizer: Tokenizer, vocabulary: Vocabulary, chunks: list[str]) -> Ragged:
     """Plain words are encoded as running text, which halves their cost, and parted at the tokens that mark words."""
-    is_plain = np.array([chunk[0] == " " and chunk[1:].isalpha() for chunk in chunks])
+    is_plain = np.array([chunk[0] in " \n" and chunk[1:].isalpha() for chunk in chunks])
     ids = _encode_each(tokenizer, map("".join, batched(compress(chunks, is_plain), _CHUNKS_PER_CALL))).values
     marks = np.flatnonzero(vocabulary.marks_word[ids])
     if len(marks) != is_plain.sum():
