@@ -23,6 +23,8 @@ from tallyhouse.scratch import materialize
 # A prior counts as at least one document, and as a million where sites do not differ at all.
 _PRIOR_STRENGTHS = (1.0, 1e6)
 _LEAST_RATE = 1e-4
+# A site of this many documents has half the say in a prior's strength that any site can have.
+_HALF_SAY_DOCUMENTS = 20
 
 
 def site_of_url(url: Column | str) -> tuple[Column, Column]:
@@ -92,7 +94,9 @@ def _prior_strength(groups: DataFrame, rate: Column) -> float:
     documents, good = F.col("documents"), F.col("good")
     squared_deviations = F.col("squares") - 2 * rate * good + documents * rate**2
     cross_products = (good - documents * rate) ** 2 - squared_deviations
-    shared = F.try_divide(F.sum(cross_products / documents), F.sum((documents - 1) * rate * (1 - rate)))
+    say_per_pair = 1 / (documents * (documents + float(_HALF_SAY_DOCUMENTS)))
+    pair_variances = say_per_pair * documents * (documents - 1) * rate * (1 - rate)
+    shared = F.try_divide(F.sum(say_per_pair * cross_products), F.sum(pair_variances))
     correlation = groups.agg(shared).first()[0] or 0
     weakest, strongest = _PRIOR_STRENGTHS
     return min(max(1 / correlation - 1, weakest), strongest) if correlation > 0 else strongest
