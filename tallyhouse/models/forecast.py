@@ -2,7 +2,7 @@
 
 Small currencies have too few charges to show a trend or a weekly rhythm of their own. Both are therefore
 learned from the number of paid charges in all currencies, and turned into each currency's money by its
-recent revenue per such charge.
+revenue per such charge. Every past day counts, by a weight that halves with its age.
 """
 
 from __future__ import annotations
@@ -18,17 +18,23 @@ from tallyhouse.functions.totals import total
 from tallyhouse.operators.frames import inline_if_small
 from tallyhouse.operators.series import fill_gaps
 
-_TREND_DAYS = 364
-_YIELD_DAYS = 182
-_MIN_TREND_DAYS = 56
 _BASELINE_DAYS = 28
 
 
-def forecast_revenue(charges: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast_revenue(
+    charges: DataFrame,
+    start: date,
+    days: int = 28,
+    *,
+    trend_half_life: float = 180,
+    yield_half_life: float = 90,
+    slope_evidence_days: float = 28,
+) -> DataFrame:
     """Per currency and day from ``start``: the forecast, a flat baseline, and the ``actual`` revenue.
 
     Forecast and baseline use only charges from before ``start``. The baseline is the mean of the four weeks
-    before it.
+    before it. Half-lives are in days. The slope shrinks towards 0 the shorter the history is, and is halved
+    for a history of ``slope_evidence_days``.
     """
     daily = inline_if_small(
         charges.where(is_paid() & F.col("currency").isNotNull())
@@ -37,10 +43,10 @@ def forecast_revenue(charges: DataFrame, start: date, days: int = 28) -> DataFra
     )
     day = F.datediff("date", F.lit(start))
     past = daily.where(day < 0)
-    expected_charges = _expected_charges(past.where(day >= -_TREND_DAYS), day)
+    expected_charges = _expected_charges(past, day, trend_half_life, slope_evidence_days)
     horizon = F.date_add(F.lit(start), F.col("ahead")).alias("date")
     return (
-        _currency_levels(past, day)
+        _currency_levels(past, day, yield_half_life)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .select("*", horizon)
         .join(daily, ["currency", "date"], "left")
@@ -54,33 +60,42 @@ def forecast_revenue(charges: DataFrame, start: date, days: int = 28) -> DataFra
     )
 
 
-def _expected_charges(past: DataFrame, day: Column) -> Column:
+def _expected_charges(past: DataFrame, day: Column, half_life: float, slope_evidence_days: float) -> Column:
     """A straight line through the daily counts, times the median ratio to it on each day of the week."""
     counts = fill_gaps(past.groupBy("date").agg(F.sum("charges").alias("charges")), [], "date")
     counts = inline_if_small(counts)
-    line = F.regr_intercept("charges", day), F.regr_slope("charges", day)
-    size, mean, level, slope = counts.agg(F.count("*"), F.avg("charges"), *line).first()
-    trend = F.greatest(level + slope * day, F.lit(0.0)) if size >= _MIN_TREND_DAYS else F.lit(mean or 0.0)
+    weight, charges = _recency(day, half_life), F.col("charges")
+    terms = weight, weight * day, weight * charges, weight * day * day, weight * day * charges
+    mass, *sums = counts.agg(*map(total, terms)).first()
+    mean_day, mean, mean_square, mean_product = (value / (mass or 1) for value in sums)
+    # The squared distances of n consecutive days from their middle add up to n^3 / 12.
+    spread = mass * (mean_square - mean_day**2) + slope_evidence_days**3 / 12
+    slope = mass * (mean_product - mean_day * mean) / spread
+    trend = F.greatest(mean + slope * (day - mean_day), F.lit(0.0))
 
     ratios = dict(counts.groupBy(F.weekday("date")).agg(F.median(F.try_divide("charges", trend))).collect())
     rhythm = [1.0 if ratios.get(weekday) is None else ratios[weekday] for weekday in range(7)]
     return trend * F.lit(rhythm)[F.weekday("date")]
 
 
-def _currency_levels(past: DataFrame, day: Column) -> DataFrame:
+def _currency_levels(past: DataFrame, day: Column, half_life: float) -> DataFrame:
     """Each currency's baseline, and its recent revenue per paid charge of any currency.
 
     Freak days are clipped, so that a single absurd amount cannot carry the forecast away.
     """
-    revenue, recent = F.col("revenue"), day >= -_YIELD_DAYS
-    limit = 3 * F.percentile(F.abs(revenue), 0.75).over(Window.partitionBy("currency", recent))
-    all_recent_charges = past.where(recent).agg(total("charges")).first()[0]
-    recent_revenue = F.greatest(total("clipped", where=recent), F.lit(0))
+    revenue, weight = F.col("revenue"), _recency(day, half_life)
+    limit = 3 * F.percentile(F.abs(revenue), 0.75).over(Window.partitionBy("currency"))
+    all_recent_charges = past.agg(total(weight * F.col("charges"))).first()[0]
+    recent_revenue = F.greatest(total(weight * F.col("clipped")), F.lit(0))
     return (
         past.withColumn("clipped", F.greatest(F.least(revenue, limit), -limit))
         .groupBy("currency")
         .agg(
             (total(revenue, where=day >= -_BASELINE_DAYS) / _BASELINE_DAYS).alias("baseline"),
-            (recent_revenue / max(all_recent_charges, 1)).alias("revenue_per_charge"),
+            (recent_revenue / (all_recent_charges or 1)).alias("revenue_per_charge"),
         )
     )
+
+
+def _recency(day: Column, half_life: float) -> Column:
+    return F.pow(2.0, day / half_life)

@@ -30,12 +30,13 @@ _INNER_PRODUCTS = [
 ]
 
 
-def fit_ridge(design: DataFrame, penalty: float, tolerance: float = 0.04, max_steps: int = 500) -> DataFrame:
+def fit_ridge(design: DataFrame, penalty: float, tolerance: float = 0.04) -> DataFrame:
     """The ``coefficient`` of each ``feature``, with a loss proven to be within ``tolerance`` of the least.
 
     ``design`` is a stored table with one ``value`` per ``example`` and ``feature``, each row repeating its
     example's ``weight`` and ``target``. Values must be positive. The loss is the weighted sum of squared
-    errors plus ``penalty`` times the sum of squared coefficients; there is no intercept.
+    errors plus ``penalty`` times the sum of squared coefficients; there is no intercept. If rounding keeps
+    that proof out of reach, the fit ends when a step no longer lowers the loss.
     """
     examples = design.groupBy("example").agg(F.expr("max(weight * target * target) AS loss"))
     loss = examples.agg(total("loss")).first()[0]
@@ -48,21 +49,20 @@ def fit_ridge(design: DataFrame, penalty: float, tolerance: float = 0.04, max_st
     with _normal_matrix(design, penalty) as multiply:
         # The matrix's row sums precondition it well; they are its product with a vector of ones.
         state = multiply(start).withColumns({"scale": product, "direction": residual / product})
-        for _ in range(max_steps):
+        while True:
             state = multiply(state)
             curvature, rr, rq, qq, scaled_rr, scaled_rq, scaled_qq = state.agg(*inner_products).first()
             step = scaled_rr / curvature if curvature else 0.0
-            loss -= step * scaled_rr
+            earlier_loss, loss = loss, loss - step * scaled_rr
             state = state.withColumns(
                 {"coefficient": coefficient + step * direction, "residual": residual - step * product}
             )
             # No eigenvalue is below the penalty, so the loss is at most this far above its minimum.
             gap = (rr - 2 * step * rq + step**2 * qq) / penalty
-            if gap <= tolerance * (loss - gap):
+            if gap <= tolerance * (loss - gap) or not loss < earlier_loss:
                 return state.select("feature", "coefficient")
             momentum = (scaled_rr - 2 * step * scaled_rq + step**2 * scaled_qq) / scaled_rr
             state = state.withColumn("direction", residual / scale + momentum * direction)
-    raise ArithmeticError(f"the fit did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
 @contextmanager

@@ -161,3 +161,14 @@ def test_planted_oddities_rank_first_each_for_its_own_reason(frame, hot_keys):
     assert [row.review_rank for row in ranked] == list(range(1, len(charges) + 2))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     assert all(row.id == row.main_reason for row in ranked[:3])
+
+
+def test_the_forecast_grows_smoothly_with_its_history_and_uses_all_of_it(frame):
+    def forecast(daily_counts: list[int]) -> float:
+        times = (datetime(2024, 1, 1) - timedelta(days=age) for age in range(len(daily_counts), 0, -1))
+        rows = [("c", "succeeded", None, time, "usd", 100) for time, count in zip(times, daily_counts) for _ in range(count)]
+        return forecast_revenue(frame(rows, CHARGES.schema), date(2024, 1, 1)).agg(F.sum("forecast")).first()[0]
+
+    rising = [*range(1, 57)]
+    assert forecast(rising[1:]) == pytest.approx(forecast(rising), rel=0.01)
+    assert forecast([50] + [5] * 399) < forecast([5] * 400) == pytest.approx(28 * 500)
