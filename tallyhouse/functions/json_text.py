@@ -1,4 +1,4 @@
-"""Strict reading of flat JSON objects, without leaving the JVM.
+"""Strict reading of JSON objects, without leaving the JVM.
 
 ``from_json`` alone is too forgiving for money: it ignores text after the closing brace and keeps both
 entries of a repeated key. The text is therefore first held to the JSON grammar (RFC 8259).
@@ -9,12 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options under which a row's JSON keeps its nulls and its microseconds.
+LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 # Possessive quantifiers keep matching linear and off the stack, however long the text.
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_MEMBER = rf"({_STRING}){_SPACE}:{_SPACE}({_NUMBER}|{_STRING}|true|false|null){_SPACE}"
-_FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}}{_SPACE}\z"
+_SCALAR = rf"({_NUMBER}|{_STRING}|true|false|null){_SPACE}"
+_MEMBER = rf"({_STRING}){_SPACE}:{_SPACE}{_SCALAR}"
+_FLAT_OBJECT = rf"\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}}"
+_FLAT_LIST = rf"\[{_SPACE}(?:{_SCALAR}(?:,{_SPACE}{_SCALAR})*+)?+\]"
+_FLAT = f"(?:{_FLAT_OBJECT}|{_FLAT_LIST})"
+# What leads up to the next flat list or object that is neither inside a string nor the outermost.
+_NEXT_INNER = rf'\G((?:\A{_SPACE}\{{|{_STRING}|[^"\[{{]++|(?!{_FLAT})[\[{{])*+){_FLAT}'
+
+
+def flattened(text: Column) -> Column:
+    """A JSON object with null in place of each well-formed list or object in it, worked from the inside out."""
+    brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
+
+    def peel(last_two: Column, _: Column) -> Column:
+        peeled = F.array(last_two[1], F.regexp_replace(last_two[1], _NEXT_INNER, "$1 null "))
+        return F.when(last_two[0] == last_two[1], last_two).otherwise(peeled)
+
+    start = F.array(F.lit(None), text)
+    return F.aggregate(F.array_repeat(F.lit(0), brackets - 1), start, peel, lambda last_two: last_two[1])
 
 
 def integer_entries(text: Column) -> Column:
@@ -31,7 +51,7 @@ def integer_entries(text: Column) -> Column:
         value = member["text"].try_cast("long")
         return F.struct(member["key"].alias("key"), position.alias("position"), value.alias("value"))
 
-    return F.when(text.rlike(_FLAT_OBJECT), F.sort_array(F.transform(members, entry)))
+    return F.when(text.rlike(rf"\A{_SPACE}{_FLAT_OBJECT}{_SPACE}\z"), F.sort_array(F.transform(members, entry)))
 
 
 def last_per_key(entries: Column) -> Column:

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import integer_entries, last_per_key
+from tallyhouse.functions.json_text import flattened, integer_entries, last_per_key
 from tallyhouse.functions.times import day_of
 from tallyhouse.functions.totals import total
 from tallyhouse.operators.series import fill_gaps
@@ -38,6 +38,7 @@ def credit_entries(customers: DataFrame) -> DataFrame:
     is_valid = entries.isNotNull() & F.forall(entries, lambda entry: entry.value.isNotNull())
     return (
         customers.where(text.isNotNull())
+        .withColumn("invoice_credit_balance", flattened(text))
         .select(F.col("id").alias("customer_id"), integer_entries(text).alias("entries"))
         .withColumn("entries", last_per_key(entries))
         .withColumn("entry", F.explode(F.when(is_valid, entries).otherwise(F.array(F.lit(None)))))

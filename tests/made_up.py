@@ -40,7 +40,9 @@ CREDIT_TEXTS = [
     '{"a":1e2}', '{"a":01}', '{"a":+1}', '{"a":"1"}', '{"a":true}', '{"a":null}', '{"a":{"b":1}}', '{"a":[1]}',
     '{"a":1,}', '{"a":1} x', '{"a":1}{"b":2}', "{'a':1}", "{a:1}", '{"a":NaN}', '{"a":9223372036854775807}',
     '{"a":9223372036854775808}', '{"a":-9223372036854775808}', '{"a\tb":1}', '\n{"a"\t:\r1 }\n', '{"usd": 12',
-    '{"\\ud83d\\ude00":1}', '{"a":"\\"b\\":7","a":1}',
+    '{"\\ud83d\\ude00":1}', '{"a":"\\"b\\":7","a":1}', '{"usd":[1],"usd":5}', '{"usd":{"a":1},"usd":5}',
+    '{"a":[[],{"b":[1,{"c":"]}"}]}],"[1]":2,"a":3}', '{"a":[1,],"a":5}', '{"a":{"b"},"a":5}', '{"a":[1}],"a":5}',
+    '{[]:1}', '{"a":[][],"a":5}', '[{"a":1}]',
 ]
 
 TYPE_NAMES = [
