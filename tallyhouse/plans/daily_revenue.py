@@ -40,13 +40,18 @@ class DailyRevenue:
             return
         changes = charges.changes_since(reflected)
         if changes is None:
-            entries = [_contributions(charges.read(), 1)]
+            self._store([_contributions(charges.read().withColumn("sign", F.lit(1)))], charges_version=current)
         else:
-            old, new = changes.select("before.*"), changes.select("after.*")
-            entries = [self.read(), _contributions(old, -1), _contributions(new, 1)]
+            old, new = changes.selectExpr("before.*", "-1 AS sign"), changes.selectExpr("after.*", "1 AS sign")
+            self.adjust(old.union(new), charges_version=current)
+
+    def adjust(self, charges: DataFrame, **note: int) -> None:
+        """Add the charges whose ``sign`` is 1 and take back those whose sign is -1."""
+        self._store([_contributions(charges), self.read()], **note)
+
+    def _store(self, entries: list[DataFrame], **note: int) -> None:
         sums = (total(name).alias(name) for name in ("charge_count", "revenue"))
-        summary = union_all(entries).groupBy(*_GROUP).agg(*sums)
-        self.table.replace(summary.where("charge_count > 0"), charges_version=current)
+        self.table.replace(union_all(entries).groupBy(*_GROUP).agg(*sums).where("charge_count > 0"), **note)
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -60,10 +65,10 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.where("charges_before != charges_after OR revenue_before != revenue_after")
 
 
-def _contributions(charges: DataFrame, sign: int) -> DataFrame:
+def _contributions(charges: DataFrame) -> DataFrame:
     return charges.where(is_paid()).select(
         day_of("created").alias("charge_date"),
         "currency",
-        F.lit(sign).alias("charge_count"),
-        (F.col("amount") * sign).alias("revenue"),
+        F.col("sign").alias("charge_count"),
+        (F.col("amount") * F.col("sign")).alias("revenue"),
     )

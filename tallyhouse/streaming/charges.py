@@ -2,42 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse import storage
 from tallyhouse.functions.object_keys import is_snapshot_name
 from tallyhouse.operators.frames import inline_if_small, keep_matching, local_frame
-from tallyhouse.operators.merge import greatest_per_key, pair_versions, without_keys
-from tallyhouse.plans.daily_revenue import DailyRevenue
+from tallyhouse.operators.merge import greatest_per_key, without_keys
 from tallyhouse.schemas import CHARGES, TEXT
 from tallyhouse.sources.dataset import live_only
 from tallyhouse.sources.snapshots import SnapshotSource
-from tallyhouse.streaming.job import StreamJob
-from tallyhouse.warehouse.monthly import MonthlyTable
+from tallyhouse.streaming.job import StreamJob, file_stream
+from tallyhouse.streaming.revenue import PRECEDENCE, RunningRevenue
 from tallyhouse.warehouse.table import ParquetTable
 
 _DELIVERED = CHARGES.extended(folder_name=TEXT)
 _SPEC = CHARGES.with_source_folder()
-_PRECEDENCE = ["source_folder", *CHARGES.value_columns]
 
 
 class CurrentCharges(StreamJob):
     """Keeps each charge's row from its greatest snapshot, and among those the greatest row.
 
     A maximum does not care about order or repeats, so no row is ever too late and a replay is harmless.
-    The tables are the only state, and a delivery rewrites only the months in which it changes something.
-    Rows that come before their snapshot's marker wait, until the first delivery or ``catch_up`` after it.
+    A delivery appends its own greatest row of each charge without reading the table, and readers take the
+    greatest of those versions. Rows that come before their snapshot's marker wait, until the first delivery
+    or ``catch_up`` after it.
     """
 
     def __init__(self, spark: SparkSession, location: str, source: SnapshotSource) -> None:
         super().__init__(spark, location)
         self.source = source
-        self.charges = MonthlyTable(spark, self.path("charges"), _SPEC)
+        self.versions = ParquetTable(spark, self.path("charges"), _SPEC.schema)
         self.waiting = ParquetTable(spark, self.path("waiting"), _DELIVERED.schema, partition_by="folder_name")
 
     def start_from(self, stored: DataFrame) -> None:
         """Begin with a warehouse's charges, over which any streamed row takes precedence."""
-        self.charges.fill(stored.withColumn("source_folder", F.lit(None).cast("string")))
+        self.versions.replace(stored.withColumn("source_folder", F.lit(None).cast("string")))
 
     def prepare(self, exported: DataFrame) -> DataFrame:
         usable = F.col("id").isNotNull() & is_snapshot_name(F.col("folder_name"))
@@ -45,10 +46,13 @@ class CurrentCharges(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         complete = inline_if_small(self.source.complete_snapshots().select("folder_name"))
-        self._merge(keep_matching(batch.unionByName(self.waiting.read()), complete, "folder_name"))
+        ready = keep_matching(batch.unionByName(self.waiting.read()), complete, "folder_name")
+        winners = greatest_per_key(ready.withColumnRenamed("folder_name", "source_folder"), "id", PRECEDENCE)
+        self.versions.append(self.versions.write_folders(winners))
         if released := self.waiting.partitions_among(complete):
             self.waiting.replace_partitions({}, released)
-        self.waiting.append(self.waiting.write_folders(without_keys(batch, complete, "folder_name")))
+        if early := self.waiting.write_folders(without_keys(batch, complete, "folder_name")):
+            self.waiting.append(early)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """A marker brings no rows and so starts no micro-batch; what it releases is merged here."""
@@ -57,29 +61,28 @@ class CurrentCharges(StreamJob):
             self.apply(local_frame(self.spark, [], _DELIVERED.schema), batch_id=-1)
 
     def result(self) -> DataFrame:
-        return self.charges.read().select(*_SPEC.columns)
+        return greatest_per_key(self.versions.read(), "id", PRECEDENCE).select(*_SPEC.columns)
 
-    def _merge(self, rows: DataFrame) -> None:
-        best = greatest_per_key(rows.withColumnRenamed("folder_name", "source_folder"), "id", _PRECEDENCE)
-        offers = pair_versions(self.charges.read(), best, _SPEC)
-        self.charges.apply(offers.where(_precedence("after") > _precedence("before")))
+    def compact(self) -> None:
+        """While the job is stopped, drop the versions that have been overtaken, so that reads stay short."""
+        self.versions.replace(self.result())
 
 
-class LiveDailyRevenue(CurrentCharges):
-    """Daily revenue of the current charges: a newer version takes back what the older one contributed."""
+class LiveDailyRevenue:
+    """Daily revenue of the current charges: one query keeps the charges, and a second follows what it appends."""
 
     def __init__(self, spark: SparkSession, location: str, source: SnapshotSource) -> None:
-        super().__init__(spark, location, source)
-        self.summary = DailyRevenue(spark, self.path("daily_revenue"))
+        self.charges = CurrentCharges(spark, location, source)
+        self.revenue = RunningRevenue(spark, self.charges.path("revenue"))
+        appended = storage.make_folder(storage.join(self.charges.versions.location, "data"))
+        self._versions = file_stream(spark, storage.literal_pattern(appended), _SPEC.schema)
 
-    def result(self) -> DataFrame:
-        return self.summary.read()
-
-    def _merge(self, rows: DataFrame) -> None:
-        super()._merge(rows)
-        self.summary.follow(self.charges)
+    def start(self, exported: DataFrame, every: str = "1 minute") -> tuple[StreamingQuery, StreamingQuery]:
+        return self.charges.start(exported, every=every), self.revenue.start(self._versions, every=every)
 
+    def catch_up(self, exported: DataFrame) -> None:
+        self.charges.catch_up(exported)
+        self.revenue.catch_up(self._versions)
 
-def _precedence(side: str) -> Column:
-    """A missing row has no folder either, and so loses to any streamed one."""
-    return F.struct(*(F.col(side)[name].alias(name) for name in _PRECEDENCE))
+    def result(self) -> DataFrame:
+        return self.revenue.result()

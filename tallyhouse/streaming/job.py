@@ -5,16 +5,29 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse import storage
+from tallyhouse.session import default_settings
 from tallyhouse.warehouse.table import ParquetTable
 
+# State lies on disk rather than on the heap, and a micro-batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def file_stream(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere under a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(location)
+
+def file_stream(spark: SparkSession, location: str, schema: StructType, max_bytes: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere under a folder.
+
+    With ``max_bytes``, a backlog is worked off in micro-batches of about that size instead of all at once.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(location)
 
 
 class StreamJob(ABC):
@@ -44,20 +57,27 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Keep running in the background."""
-        return self._writer(streams).trigger(processingTime=every).start()
+        return self._start(streams, processingTime=every)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Resume from the saved progress, process all that has arrived since, and stop."""
-        self._writer(streams).trigger(availableNow=True).start().awaitTermination()
+        self._start(streams, availableNow=True).awaitTermination()
 
     def path(self, name: str) -> str:
         return storage.join(self.location, name)
 
-    def _writer(self, streams: tuple[DataFrame, ...]) -> DataStreamWriter:
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        return writer.option("checkpointLocation", self.path("progress")).foreachBatch(self.apply)
+    def _start(self, streams: tuple[DataFrame, ...], **trigger: str | bool) -> StreamingQuery:
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        with default_settings(self.spark, _STATE_SETTINGS):
+            return writer.option("checkpointLocation", self.path("progress")).foreachBatch(self.apply).start()
 
 
-def has_applied(table: ParquetTable, batch_id: int) -> bool:
-    """Whether a table, committed with the ``batch_id`` of each micro-batch, already includes this one."""
-    return table.version().note.get("batch_id", -1) >= batch_id
+def skip_if_applied(table: ParquetTable, batch: DataFrame, batch_id: int) -> bool:
+    """Whether a table, committed with the ``batch_id`` of each micro-batch, already includes this one.
+
+    Such a batch is run all the same and its rows discarded, since only that makes Spark save its state.
+    """
+    is_applied = table.version().note.get("batch_id", -1) >= batch_id
+    if is_applied:
+        batch.write.format("noop").mode("append").save()
+    return is_applied

@@ -2,78 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import total
-from tallyhouse.operators.frames import estimated_bytes, is_broadcastable, union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.keys import is_loadable
 from tallyhouse.schemas import FLAG, TEXT, WHOLE, struct_of
 from tallyhouse.sources.dataset import live_only
-from tallyhouse.streaming.job import StreamJob, has_applied
+from tallyhouse.streaming.job import StreamJob, skip_if_applied
 from tallyhouse.warehouse.table import ParquetTable
 
-_COUNTS = ("rows_seen", "null_id_rows", "distinct_ids", "repeated_ids")
-_VERDICT_SCHEMA = struct_of(folder_name=TEXT, **dict.fromkeys(_COUNTS, WHOLE), loadable=FLAG)
-_SEEN_SCHEMA = struct_of(folder_name=TEXT, id=TEXT, folder_hash=TEXT)
+_ROW_COUNTS = ("rows_seen", "null_id_rows")
+_ID_COUNTS = ("distinct_ids", "repeated_ids")
+_VERDICT_SCHEMA = struct_of(folder_name=TEXT, **dict.fromkeys(_ROW_COUNTS + _ID_COUNTS, WHOLE), loadable=FLAG)
 
 
 class KeyWatch(StreamJob):
     """Keeps an exact verdict on the ids of each folder of one table.
 
-    The ids seen so far are appended to a table partitioned by folder rather than held in streaming state,
-    which could never expire them. A delivery reads only the folders that it has rows for.
+    Spark's state store counts the rows of each folder and id, so a delivery touches only its own ids. No row
+    is ever too late, so the state never expires: move to a new location once old folders have been purged.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.seen = ParquetTable(spark, self.path("seen_ids"), _SEEN_SCHEMA, partition_by="folder_hash")
         self.verdicts = ParquetTable(spark, self.path("verdicts"), _VERDICT_SCHEMA)
 
     def prepare(self, exported: DataFrame) -> DataFrame:
-        return live_only(exported).select("folder_name", "id")
+        """For what a delivery touches: the row counts so far, and 1 for each id that is new or newly repeated."""
+        # Each row is stamped with the time of its micro-batch, which Spark saves for a replay.
+        stamp = F.unix_millis(F.current_timestamp()).cast("decimal(18,0)").alias("stamp")
+        whole_folder = F.explode(F.lit([False, True])).alias("whole_folder")
+        counted = (
+            live_only(exported)
+            .select("folder_name", "id", stamp, whole_folder)
+            .groupBy("folder_name", "whole_folder", F.when(~F.col("whole_folder"), F.col("id")).alias("id"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.min("stamp").alias("first"),
+                F.max("stamp").alias("now"),
+                F.sum("stamp").alias("stamps"),
+            )
+        )
+        return counted.selectExpr(
+            "folder_name",
+            "IF(whole_folder, rows, 0) AS rows_seen",
+            "IF(id IS NULL AND NOT whole_folder, rows, 0) AS null_id_rows",
+            "BIGINT(id IS NOT NULL AND first = now) AS distinct_ids",
+            # An id is newly repeated if all its rows but the first came just now.
+            "BIGINT(id IS NOT NULL AND rows > 1 AND stamps - first = (rows - 1) * now) AS repeated_ids",
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_applied(self.seen, batch_id):
+        if skip_if_applied(self.verdicts, batch, batch_id):
             return
-        written = self.seen.write_folders(batch.withColumn("folder_hash", _folder_hash()), rebalance=False)
-        if not has_applied(self.verdicts, batch_id):
-            earlier = self.seen.read().where(F.col("folder_hash").isin(*written))
-            entries = union_all([self.verdicts.read(), _increments(self.seen.read_folders(written), earlier)])
-            verdicts = entries.groupBy("folder_name").agg(*(total(name).alias(name) for name in _COUNTS))
-            self.verdicts.replace(verdicts.withColumn("loadable", is_loadable()), batch_id=batch_id)
-        self.seen.append(written, batch_id=batch_id)
+        counts = [*(F.max(name).alias(name) for name in _ROW_COUNTS), *(total(name).alias(name) for name in _ID_COUNTS)]
+        verdicts = union_all([batch, self.verdicts.read()]).groupBy("folder_name").agg(*counts)
+        self.verdicts.replace(verdicts.withColumn("loadable", is_loadable()), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
-
-    def close_folders(self, folders: DataFrame) -> None:
-        """While the job is stopped, let go of the ids of folders that will get no more rows. Verdicts stay."""
-        closed = self.seen.partitions_among(folders.withColumn("folder_hash", _folder_hash()))
-        self.seen.replace_partitions({}, closed, **self.seen.version().note)
-
-
-def _folder_hash() -> Column:
-    """A folder may be called anything; its hash is always fit to name a partition."""
-    return F.hex(F.xxhash64("folder_name"))
-
-
-def _increments(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What each id of a delivery adds to its folder's counts, given how often it had come before."""
-    key = ["id", "folder_name"]
-    if is_broadcastable(arrived) and estimated_bytes(earlier) > 10 * estimated_bytes(arrived):
-        # A small delivery picks its own ids out of a long history, which then needs no shuffle.
-        earlier = earlier.join(arrived, key, "left_semi")
-    counts = (
-        union_all([earlier.withColumn("before", F.lit(1)), arrived.withColumn("now", F.lit(1))])
-        .groupBy(*key)
-        .agg(F.count("before").alias("before"), F.count("now").alias("now"))
-    )
-    has_id, now, before = F.col("id").isNotNull(), F.col("now"), F.col("before")
-    return counts.select(
-        "folder_name",
-        now.alias("rows_seen"),
-        F.when(~has_id, now).alias("null_id_rows"),
-        F.when(has_id & (before == 0), 1).alias("distinct_ids"),
-        F.when(has_id & (before <= 1) & (before + now > 1), 1).alias("repeated_ids"),
-    )

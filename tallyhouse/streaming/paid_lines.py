@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.charges import succeeded
-from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.skew import HotKeys, salted_join
-from tallyhouse.reports.lines import named_prices, on_invoice, priced_lines
+from tallyhouse.reports.lines import named_prices, on_invoice
 from tallyhouse.schemas import TEXT, TIME, struct_of
-from tallyhouse.streaming.job import StreamJob, has_applied
+from tallyhouse.scratch import materialize
+from tallyhouse.streaming.job import StreamJob, skip_if_applied
 from tallyhouse.warehouse.table import ParquetTable
 
 _MATCH = dict(charge_id=TEXT, line_id=TEXT, invoice_id=TEXT, paid_at=TIME, product_id=TEXT, product_name=TEXT)
@@ -19,53 +19,35 @@ _MATCH = dict(charge_id=TEXT, line_id=TEXT, invoice_id=TEXT, paid_at=TIME, produ
 class PaidLines(StreamJob):
     """Appends each pair of a successful charge and a line of its invoice once, whichever comes first.
 
-    Either side may be any amount late, so a stream-stream join could never drop state, and it would keep a
-    large invoice in one partition. Instead both sides are appended to a table, and a delivery adds exactly
-    the pairs of which it brings the later half. Each charge and line must arrive only once, as the rows of
-    a keyed table do; raw snapshots, which repeat them, are no fit input.
+    It is Spark's join of two streams, without a watermark because either side may be any amount late. A
+    delivery looks up only its own invoices in the state store. An invoice's lines are dealt over ``salts``
+    keys and its charges copied to each, so that a huge invoice is shared by as many tasks; the number must
+    not change at one location. Each charge and line must arrive only once, as the rows of a keyed table do;
+    raw snapshots, which repeat them, are no fit input.
     """
 
-    def __init__(self, prices: DataFrame, products: DataFrame, location: str) -> None:
+    def __init__(self, prices: DataFrame, products: DataFrame, location: str, salts: int = 4) -> None:
         super().__init__(prices.sparkSession, location)
-        self.prices = named_prices(prices, products)
-        self.seen = ParquetTable(self.spark, self.path("seen"), struct_of(**_MATCH, side=TEXT), "side")
+        self.prices = named_prices(prices, products).withColumnRenamed("id", "price_id")
+        self.salts = salts
         self.matches = ParquetTable(self.spark, self.path("paid_lines"), struct_of(**_MATCH))
 
     def prepare(self, charges: DataFrame, lines: DataFrame) -> DataFrame:
-        paid = charges.where(succeeded()).select("id", "invoice_id", "created", F.lit("charge").alias("side"))
-        return on_invoice(union_all([paid, lines.withColumn("side", F.lit("line"))]))
+        every_salt = F.explode(F.lit([*range(self.salts)])).alias("salt")
+        one_salt = F.pmod(F.hash("id"), F.lit(self.salts)).alias("salt")
+        paid = on_invoice(charges.where(succeeded())).withColumnsRenamed({"id": "charge_id", "created": "paid_at"})
+        dealt = on_invoice(lines).select("invoice_id", one_salt, F.col("id").alias("line_id"), "price_id")
+        return paid.select("invoice_id", every_salt, "charge_id", "paid_at").join(dealt, ["invoice_id", "salt"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_applied(self.seen, batch_id):
-            return
-        arrivals = [
-            batch.where("side = 'charge'").withColumnsRenamed({"id": "charge_id", "created": "paid_at"}),
-            priced_lines(batch.where("side = 'line'"), self.prices).withColumn("side", F.lit("line")),
-        ]
-        written = self.seen.write_folders(union_all(arrivals))
-        if not has_applied(self.matches, batch_id):
-            pairs = _new_pairs(self.seen.read(), self.seen.read_folders(written))
-            self.matches.append(self.matches.write_folders(pairs), batch_id=batch_id)
-        self.seen.append(written, batch_id=batch_id)
-        self.seen.compact()
-        self.matches.compact()
+        if not skip_if_applied(self.matches, batch, batch_id):
+            pairs = materialize(batch, "pairs")
+            named = salted_join(pairs, self.prices, HotKeys(pairs, "price_id"), "left")
+            self.matches.append(self.matches.write_folders(named), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-
-def _new_pairs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    both = earlier.unionByName(arrived)
-    often_charged, long_invoices = (HotKeys(side(both), "invoice_id") for side in (_charges, _lines))
-    return union_all(
-        salted_join(_charges(charges), _lines(lines), often_charged, hot_right=long_invoices)
-        for charges, lines in ((arrived, both), (earlier, arrived))
-    )
-
-
-def _charges(seen: DataFrame) -> DataFrame:
-    return seen.where("side = 'charge'").select("invoice_id", "charge_id", "paid_at")
-
-
-def _lines(seen: DataFrame) -> DataFrame:
-    return seen.where("side = 'line'").select("invoice_id", "line_id", "product_id", "product_name")
+    def compact(self) -> None:
+        """While the job is stopped, gather the small files of many deliveries."""
+        self.matches.compact()

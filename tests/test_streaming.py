@@ -18,6 +18,7 @@ from tallyhouse.streaming.paid_lines import PaidLines
 from tallyhouse.warehouse.parquet import ParquetWarehouse
 from tests.compare import assert_rows
 from tests.crashes import crash_before_commit
+from tests.work import measured
 
 OLD, NEW, UNFINISHED = "2024010100", "2024010106", "2024010112"
 MAY, JUNE = datetime(2023, 5, 1), datetime(2023, 6, 1)
@@ -27,9 +28,9 @@ EXPORTED_CHARGES = CHARGES.extended(folder_name=TEXT, mode_name=TEXT).schema
 class Inbox:
     """A watched folder into which a test drops made-up rows."""
 
-    def __init__(self, spark, path, schema) -> None:
+    def __init__(self, spark, path, schema, max_bytes=None) -> None:
         path.mkdir()
-        self.stream = file_stream(spark, str(path), schema)
+        self.stream = file_stream(spark, str(path), schema, max_bytes)
         self.files = (path / f"{number}.parquet" for number in count())
 
     def drop(self, *rows: tuple) -> None:
@@ -50,6 +51,30 @@ def stumble(monkeypatch):
     return run
 
 
+@pytest.fixture
+def die_after_commit(monkeypatch):
+    """Runs a job so that it dies with its tables written but its progress not saved, and then is resumed."""
+
+    def run(job, *inboxes: Inbox) -> None:
+        streams, apply = [inbox.stream for inbox in inboxes], job.apply
+
+        def doomed(batch, batch_id):
+            apply(batch, batch_id)
+            raise RuntimeError("made-up crash")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+            patch.setattr(job, "apply", doomed)
+            job.catch_up(*streams)
+        job.catch_up(*streams)
+
+    return run
+
+
+@pytest.fixture(autouse=True)
+def few_state_stores(setting):
+    setting("spark.sql.shuffle.partitions", 2)
+
+
 @pytest.fixture
 def marked(bucket):
     bucket.snapshot(OLD)
@@ -108,30 +133,28 @@ def test_a_newer_version_takes_back_what_the_older_contributed(spark, marked, tm
     assert_rows(job.result(), [(date(2023, 6, 1), "usd", 1, 6)])
 
 
-def test_a_repeat_is_found_however_far_apart_its_rows_arrive(spark, tmp_path, stumble):
+def test_a_repeat_is_found_however_far_apart_its_rows_arrive(spark, tmp_path, stumble, die_after_commit):
     inbox = Inbox(spark, tmp_path / "in", struct_of(id=TEXT, folder_name=TEXT, mode_name=TEXT))
     job = KeyWatch(spark, str(tmp_path / "job"))
     inbox.drop(*((str(n), OLD, "livemode") for n in range(20_000)), ("0", "", "livemode"), ("0", OLD, "testmode"))
     job.catch_up(inbox.stream)
     assert_rows(job.result(), [(OLD, 20_000, 0, 20_000, 0, True), ("", 1, 0, 1, 0, True)])
     inbox.drop(("0", OLD, "livemode"), ("new", OLD, "livemode"), (None, NEW, "livemode"))
-    stumble(job, inbox, commits=1)
+    die_after_commit(job, inbox)
     inbox.drop(("0", OLD, "livemode"), (None, NEW, "livemode"))
     stumble(job, inbox, commits=0)
     assert_rows(job.result(), [(OLD, 20_003, 0, 20_001, 1, False), ("", 1, 0, 1, 0, True), (NEW, 2, 2, 0, 0, False)])
-    job.close_folders(job.result().where("NOT loadable"))
-    assert (job.seen.read().count(), job.result().count()) == (1, 3)
 
 
-def test_each_pair_is_matched_once_whichever_side_comes_first(spark, frame, tmp_path, stumble):
+def test_each_pair_is_matched_once_whichever_side_comes_first(spark, frame, tmp_path, stumble, die_after_commit):
     charges, lines = Inbox(spark, tmp_path / "c", CHARGES.schema), Inbox(spark, tmp_path / "l", LINE_ITEMS.schema)
     job = PaidLines(frame([("p", "d")], PRICES.schema), frame([("d", "Tea")], PRODUCTS.schema), str(tmp_path / "job"))
     charges.drop(("c1", "succeeded", "i", MAY, "usd", 1), ("no", "failed", "i", MAY, "usd", 1))
     lines.drop(("l1", "i", "p"), ("loose", None, "p"))
-    job.catch_up(charges.stream, lines.stream)
+    stumble(job, charges, lines, commits=0)
     charges.drop(("c2", "succeeded", "i", None, "usd", 1), ("loose", "succeeded", None, MAY, "usd", 1))
     lines.drop(("l2", "i", "unknown"))
-    stumble(job, charges, lines, commits=1)
+    die_after_commit(job, charges, lines)
     assert_rows(
         job.result(),
         [
@@ -143,6 +166,64 @@ def test_each_pair_is_matched_once_whichever_side_comes_first(spark, frame, tmp_
     )
 
 
+@pytest.mark.parametrize("stored", [1000, 30_000])
+def test_a_delivery_of_charges_writes_only_its_own_rows(spark, frame, marked, tmp_path, stored):
+    inbox, job = Inbox(spark, tmp_path / "in", EXPORTED_CHARGES), CurrentCharges(spark, str(tmp_path / "job"), marked)
+    job.start_from(frame([exported(str(key), None, 1)[:6] for key in range(stored)], CHARGES.schema))
+    inbox.drop(*(exported(str(key), NEW, 1) for key in range(100)))
+    with measured(spark) as work:
+        job.catch_up(inbox.stream)
+    assert work["written"] == 100 and work["read"] <= 200
+
+
+@pytest.mark.parametrize("stored", [200, 2000])
+def test_revenue_is_touched_only_by_the_charges_that_change(spark, marked, tmp_path, stored):
+    inbox, job = Inbox(spark, tmp_path / "in", EXPORTED_CHARGES), LiveDailyRevenue(spark, str(tmp_path / "job"), marked)
+    inbox.drop(*(exported(str(key), OLD, 1) for key in range(stored)))
+    job.catch_up(inbox.stream)
+    inbox.drop(exported("0", NEW, 2**53 + 1), *(exported(str(key), NEW, 1) for key in range(1, 100)))
+    with measured(spark) as work:
+        job.catch_up(inbox.stream)
+    assert work["written"] == 101 and work["read"] <= 301
+    assert_rows(job.result(), [(date(2023, 5, 1), "usd", stored, 2**53 + stored)])
+
+
+def work_per_delivery(job, monkeypatch, *inboxes: Inbox) -> list[int]:
+    """The rows that each micro-batch reads and shuffles."""
+    amounts, apply = [], job.apply
+
+    def metered(batch, batch_id):
+        with measured(job.spark) as work:
+            apply(batch, batch_id)
+        amounts.append(work["read"] + work["shuffled"])
+
+    monkeypatch.setattr(job, "apply", metered)
+    job.catch_up(*(inbox.stream for inbox in inboxes))
+    return amounts
+
+
+def test_validating_costs_the_same_for_each_of_ten_equal_deliveries(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path / "in", struct_of(id=TEXT, folder_name=TEXT, mode_name=TEXT), max_bytes=1)
+    job = KeyWatch(spark, str(tmp_path / "job"))
+    for delivery in range(10):
+        inbox.drop(*((str(key), OLD, "livemode") for key in range(90 * delivery, 90 * delivery + 100)))
+    amounts = work_per_delivery(job, monkeypatch, inbox)
+    assert len(amounts) == 10 and 0 < max(amounts) <= 1.1 * min(amounts)
+    assert_rows(job.result(), [(OLD, 1000, 0, 910, 90, False)])
+
+
+def test_matching_costs_the_same_for_each_of_ten_equal_deliveries(spark, frame, tmp_path, monkeypatch):
+    charges, lines = (Inbox(spark, tmp_path / spec.name, spec.schema, max_bytes=1) for spec in (CHARGES, LINE_ITEMS))
+    job = PaidLines(frame([], PRICES.schema), frame([], PRODUCTS.schema), str(tmp_path / "job"))
+    for delivery in range(10):
+        invoices = [f"{delivery}-{number}" for number in range(50)]
+        charges.drop(*((invoice, "succeeded", invoice, MAY, "usd", 1) for invoice in invoices))
+        lines.drop(*((invoice, invoice, None) for invoice in invoices))
+    amounts = work_per_delivery(job, monkeypatch, charges, lines)
+    assert len(amounts) == 10 and 0 < max(amounts) <= 1.1 * min(amounts)
+    assert job.result().count() == 500
+
+
 def test_late_successes_withdraw_an_alert(spark, tmp_path, stumble):
     def at(hour: int, minute: int) -> datetime:
         return datetime(2023, 3, 12, hour, minute)
