@@ -8,10 +8,12 @@ special treatment. The keys found decide how work is spread, never what the resu
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -71,9 +73,9 @@ def salted_join(
 ) -> DataFrame:
     """Join on the columns of ``hot_left``, spreading the rows of each hot key over several tasks.
 
-    A hot key's rows are dealt into pieces by a hash of the whole row, and their partners are copied to
-    every piece. Only an inner join can have its right side dealt out as well. If Spark can broadcast one
-    side, the other is not shuffled at all and needs no salt.
+    A hot key's rows are dealt into pieces by a hash of their values and their place in their file, and their
+    partners are copied to every piece. Only an inner join can have its right side dealt out as well. If Spark
+    can broadcast one side, the other is not shuffled at all and needs no salt.
     """
     if hot_right is not None and how != "inner":
         raise ValueError("only an inner join can spread its right side")
@@ -90,10 +92,20 @@ def salted_join(
 
 
 def _deal(dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        dealt.withColumn(salt, F.pmod(F.hash(*dealt.columns), hot.piece_count())),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1))),
-    )
+    every_piece = F.explode(F.sequence(F.lit(0), hot.piece_count() - 1))
+    return with_salt(dealt, salt, hot.piece_count()), copied.withColumn(salt, every_piece)
+
+
+def with_salt(rows: DataFrame, name: str, pieces: Column) -> DataFrame:
+    """Add a number below ``pieces`` that a rerun of the task gives again.
+
+    Identical rows are told apart by their place in their file, unless they no longer come straight from files.
+    """
+    values = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if not re.search("map<|variant", kind)]
+    try:
+        return rows.withColumn(name, F.pmod(F.hash(*values, rows.metadataColumn("_metadata").row_index), pieces))
+    except AnalysisException:
+        return rows.withColumn(name, F.pmod(F.hash(*values), pieces))
 
 
 def with_group_totals(rows: DataFrame, groups: HotKeys, **aggregates: Column) -> DataFrame:

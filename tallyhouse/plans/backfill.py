@@ -50,16 +50,22 @@ def load_snapshots(
     return verdicts
 
 
-def upsert_latest(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, last_folder: str | None) -> None:
+def upsert_latest(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, last_folder: str | None, last_seen: DataFrame | None = None
+) -> None:
     """Upsert each key's row from its greatest snapshot. Within a snapshot keys must be unique and not null.
 
     The last snapshot supplies nearly all rows, and as they are. Only keys are shuffled, to find the rest.
+    A caller that has stored each key's greatest ``folder_no`` already can give that as ``last_seen``.
     """
     if last_folder is None:
         return
     numbered = rows.withColumn("folder_no", F.col("folder_name").try_cast("long"))
-    last_seen = numbered.groupBy(spec.key).agg(F.max("folder_no").alias("folder_no"))
-    dropped_out = materialize(last_seen.where(F.col("folder_no") < int(last_folder)), "dropped-keys")
+    is_dropped = F.col("folder_no") < int(last_folder)
+    if last_seen is None:
+        last_seen = numbered.groupBy(spec.key).agg(F.max("folder_no").alias("folder_no"))
+        last_seen = materialize(last_seen.where(is_dropped), "dropped-keys")
+    dropped_out = last_seen.where(is_dropped)
     older = numbered.where(F.col("folder_name") < last_folder).join(dropped_out, [spec.key, "folder_no"], "left_semi")
     latest = numbered.where(F.col("folder_name") == last_folder).unionByName(older)
     warehouse.load(spec, latest.withColumnRenamed("folder_name", "source_folder"))

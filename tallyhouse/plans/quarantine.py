@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_text import LOSSLESS_JSON
 from tallyhouse.functions.totals import total
 from tallyhouse.operators.frames import stack_tables, union_all
 from tallyhouse.operators.keys import collapse_copies, suspect_rows
@@ -15,12 +16,11 @@ from tallyhouse.plans.backfill import upsert_latest
 from tallyhouse.schemas import TEXT, TableSpec, struct_of
 from tallyhouse.scratch import materialize
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.snapshots import SnapshotSource, newest, pending_snapshots
+from tallyhouse.sources.snapshots import SnapshotSource, pending_snapshots
 from tallyhouse.warehouse.base import Warehouse
 from tallyhouse.warehouse.table import ParquetTable
 
 QUARANTINE_SCHEMA = struct_of(table_name=TEXT, folder_name=TEXT, file_name=TEXT, reason=TEXT, id=TEXT, row_json=TEXT)
-_LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _COUNTS = ("rows_before", "rows_read", "repeats_dropped", "null_id_rows", "conflict_rows", "new_ids")
 
 
@@ -35,16 +35,17 @@ def load_with_quarantine(
     spark = warehouse.spark
     warehouse.create()
     pending = pending_snapshots(source.complete_snapshots(), warehouse.ledger())
-    triages = side_by_side(spark, lambda spec: _Triage(source, pending, spec), warehouse.tables)
+    triages = side_by_side(spark, lambda spec: _Triage(source, pending, warehouse, spec), warehouse.tables)
     # The account is settled before the tables change under it.
-    entries = stack_tables({triage.spec.name: triage.account_entries(warehouse) for triage in triages})
+    entries = stack_tables({triage.spec.name: triage.account_entries() for triage in triages})
     account = materialize(_settle(entries), "quarantine-account")
     if pending.isEmpty():
         return account
 
+    last_folders = dict(account.where("rows_loaded > 0").groupBy("table_name").agg(F.max("folder_name")).collect())
+
     def load(triage: _Triage) -> None:
-        loading = account.where((F.col("table_name") == triage.spec.name) & (F.col("rows_loaded") > 0))
-        upsert_latest(warehouse, triage.spec, triage.good_rows(), newest(loading))
+        upsert_latest(warehouse, triage.spec, triage.good_rows(), last_folders.get(triage.spec.name), triage.spans)
 
     quarantine = ParquetTable(spark, quarantine_location, QUARANTINE_SCHEMA, partition_by="folder_name")
     bad_rows = stack_tables({triage.spec.name: triage.bad_rows() for triage in triages})
@@ -74,15 +75,17 @@ def _settle(entries: DataFrame) -> DataFrame:
 class _Triage:
     """One table's rows in several snapshots, and a verdict on the few keys among them that are in doubt."""
 
-    def __init__(self, source: SnapshotSource, folders: DataFrame, spec: TableSpec) -> None:
+    def __init__(self, source: SnapshotSource, folders: DataFrame, warehouse: Warehouse, spec: TableSpec) -> None:
         self.spec = spec
         self.folders = folders
+        self.rows_before = warehouse.row_count(spec)
         self.delivered = spec.as_delivered()
         self.rows = source.snapshot_rows(self.delivered, folders)
         suspects = suspect_rows(self.rows, spec.key, ["folder_name"])
         self.verdicts = materialize(collapse_copies(suspects, self.delivered, ["folder_name"]), "key-verdicts")
         self.has_key = F.col(spec.key).isNotNull()
         self.batch_keys = HotKeys(self.rows, spec.key, "folder_name")
+        self.spans = materialize(self._key_spans(warehouse.read(spec)), "key-spans")
 
     def good_rows(self) -> DataFrame:
         """One row for each key of each batch whose rows all agree."""
@@ -91,23 +94,24 @@ class _Triage:
         return union_all(rows.select("folder_name", *self.delivered.columns) for rows in (undoubted, cleared))
 
     def bad_rows(self) -> DataFrame:
-        keyless = self.rows.where(~self.has_key).withColumn("reason", F.lit("null_id"))
+        keyless = self.rows.where(~self.has_key)
         conflicting = self._rows_against(self.verdicts.where("NOT agreed"), "left_semi")
-        return keyless.unionByName(conflicting.withColumn("reason", F.lit("conflict"))).select(
+        return keyless.unionByName(conflicting).select(
             "folder_name",
             "file_name",
-            "reason",
+            F.when(self.has_key, "conflict").otherwise("null_id").alias("reason"),
             F.col(self.spec.key).alias("id"),
-            F.to_json(F.struct(*self.delivered.columns), _LOSSLESS_JSON).alias("row_json"),
+            F.to_json(F.struct(*self.delivered.columns), LOSSLESS_JSON).alias("row_json"),
         )
 
-    def account_entries(self, warehouse: Warehouse) -> DataFrame:
+    def account_entries(self) -> DataFrame:
         """Contributions to each folder's counts."""
         copies, agreed = F.col("occurrences"), F.col("agreed")
+        first_folder = F.format_string("%010d", "first_folder_no").alias("folder_name")
         entries = [
-            self.folders.select("folder_name", F.lit(warehouse.row_count(self.spec)).alias("rows_before")),
+            self.folders.select("folder_name", F.lit(self.rows_before).alias("rows_before")),
             self.rows.select("folder_name", F.lit(1).alias("rows_read")),
-            self._new_ids(warehouse.read(self.spec)),
+            self.spans.where("first_folder_no >= 0").select(first_folder, F.lit(1).alias("new_ids")),
             self.verdicts.select(
                 "folder_name",
                 F.when(self.has_key & agreed, copies - 1).alias("repeats_dropped"),
@@ -117,13 +121,12 @@ class _Triage:
         ]
         return union_all(entries)
 
-    def _new_ids(self, stored: DataFrame) -> DataFrame:
-        """How many keys each folder is the first to load. Stored keys count as seen before any folder."""
+    def _key_spans(self, stored: DataFrame) -> DataFrame:
+        """The first and the last folder that loads each key. Stored keys count as first seen before any folder."""
         number = F.col("folder_name").try_cast("long").alias("number")
         sightings = self.good_rows().select(self.spec.key, number).union(stored.select(self.spec.key, F.lit(-1)))
-        firsts = sightings.groupBy(self.spec.key).agg(F.min("number").alias("number")).where("number >= 0")
-        counts = firsts.groupBy("number").agg(F.count("*").alias("new_ids"))
-        return counts.select(F.format_string("%010d", "number").alias("folder_name"), "new_ids")
+        ends = F.min("number").alias("first_folder_no"), F.max("number").alias("folder_no")
+        return sightings.groupBy(self.spec.key).agg(*ends).where("folder_no >= 0")
 
     def _rows_against(self, verdicts: DataFrame, how: str) -> DataFrame:
         keys = verdicts.select(*self.batch_keys.columns)

@@ -20,7 +20,9 @@ from tallyhouse.operators.skew import (
     with_group_totals,
     with_preceding,
     with_preceding_in_ranges,
+    with_salt,
 )
+from tallyhouse.scratch import materialize
 from tests.compare import assert_rows
 
 
@@ -162,3 +164,15 @@ def test_ridge_comes_within_its_tolerance_of_the_exact_solution(frame, hot_keys,
 
     exact = np.linalg.solve(design.T * weights @ design + 0.1 * np.eye(features), design.T * weights @ targets)
     assert loss(fitted) <= 1.04 * loss(exact)
+
+
+def test_ridge_stops_when_it_makes_no_more_progress(frame):
+    design = frame([(1, 1, 1.0, 1.0, 10.0)], "example long, feature long, value double, weight double, target double")
+    assert fit_ridge(design, penalty=2.0, tolerance=-1).first().coefficient == pytest.approx(10 / 3)
+
+
+def test_identical_rows_of_one_file_get_different_salts(frame):
+    copies = materialize(frame([("same",)] * 400, "id string").coalesce(1), "copies").select("id")
+    salts = Counter(row.salt for row in with_salt(copies, "salt", F.lit(4)).collect())
+    assert len(salts) == 4 and max(salts.values()) < 150
+    assert with_salt(copies.union(copies), "salt", F.lit(4)).count() == 800
