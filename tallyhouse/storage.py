@@ -16,6 +16,19 @@ _URI = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?://(?P<host>[^/]*))?(?
 
 # Hadoop's scheme names where Arrow knows the same store under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = {"s3", "s3a", "s3n", "gs", "abfs", "abfss", "wasb", "wasbs"}
+
+# Arrow's names for Hadoop's ``fs.s3a.*`` settings.
+_S3_OPTION_NAMES = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
+# Spark's settings for each bucket that has been qualified. Tasks get a copy along with this module.
+_s3_options: dict[str, dict[str, str]] = {}
 
 
 def join(location: str, *names: str) -> str:
@@ -25,14 +38,21 @@ def join(location: str, *names: str) -> str:
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     """Spell out the file system that Spark assumes for a bare path, so that tasks assume the same."""
     location = os.fspath(location)
-    if _URI.fullmatch(location):
+    if uri := _URI.fullmatch(location):
+        if uri["scheme"] in ("s3", *_ARROW_SCHEMES):
+            _s3_options[uri["host"]] = _read_s3_options(spark, uri["host"])
         return location.rstrip("/")
     default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
     if default.startswith("file:"):
         return f"file:{os.path.abspath(location)}"
     if not location.startswith("/"):
         raise ValueError(f"{location!r} must be an absolute path or a URI")
-    return join(default, location.strip("/"))
+    return qualify(spark, join(default, location.strip("/")))
+
+
+def is_object_store(location: str) -> bool:
+    """Whether a qualified location has free-form keys rather than the paths of a file system."""
+    return location.partition(":")[0] in _OBJECT_STORES
 
 
 def literal_pattern(location: str) -> str:
@@ -46,7 +66,10 @@ def resolve(location: str) -> tuple[arrow_fs.FileSystem, str]:
     if uri is None or uri["scheme"] == "file":
         return arrow_fs.LocalFileSystem(), os.path.abspath(uri["path"] if uri else location)
     scheme = _ARROW_SCHEMES.get(uri["scheme"], uri["scheme"])
-    files, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{uri['host'] or ''}/")
+    if scheme == "s3" and _s3_options.get(uri["host"]):
+        files, root = arrow_fs.S3FileSystem(**_s3_options[uri["host"]]), uri["host"]
+    else:
+        files, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{uri['host'] or ''}/")
     return files, (root.rstrip("/") + (uri["path"] or "")).rstrip("/")
 
 
@@ -78,3 +101,16 @@ def write_atomically(location: str) -> Iterator[pa.NativeFile]:
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream
     files.move(draft, path)
+
+
+def _read_s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The endpoint, region and credentials with which Spark itself reaches a bucket."""
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def setting(name: str) -> str | None:
+        return hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}")
+
+    options = {option: value for name, option in _S3_OPTION_NAMES.items() if (value := setting(name))}
+    if options and not options.keys() & {"region", "endpoint_override"}:
+        options["region"] = _s3_options.get(bucket, {}).get("region") or arrow_fs.resolve_s3_region(bucket)
+    return options | ({"scheme": "http"} if setting("connection.ssl.enabled") == "false" else {})

@@ -180,3 +180,18 @@ def test_locations_resolve_however_they_are_spelled(spark, tmp_path):
     assert {storage.resolve(spelling)[1] for spelling in (path, f"file:{path}", f"file://{path}/")} == {path}
     assert storage.qualify(spark, path) == f"file:{path}"
     assert storage.qualify(spark, "s3a://made-up-bucket/exports/") == "s3a://made-up-bucket/exports"
+
+
+def test_sparks_settings_for_a_store_also_reach_listing_and_tasks(spark, setting):
+    # The buckets and the endpoint are made up, and nothing connects to them.
+    setting("fs.s3a.endpoint", "store.example.test")
+    setting("fs.s3a.endpoint.region", "eu-west-1")
+    setting("fs.s3a.bucket.far.endpoint.region", "ap-south-1")
+    near, far = (storage.qualify(spark, f"s3a://{name}/exports") for name in ("near", "far"))
+    files, path = storage.resolve(near)
+    assert (files.region, path) == ("eu-west-1", "near/exports")
+
+    def region_in_task(_):
+        yield pa.record_batch({"region": [storage.resolve(far)[0].region]})
+
+    assert_rows(spark.range(1, numPartitions=1).mapInArrow(region_in_task, "region string"), [("ap-south-1",)])
