@@ -63,7 +63,7 @@ class ParquetWarehouse(Warehouse):
 
     def stage(self, spec: TableSpec, batch: DataFrame) -> None:
         self._empty_staging(spec)
-        self._admit(spec, self.table(spec).write_folders(batch))
+        self._admit(spec, self.table(spec.staging).write_folders(batch))
 
     def promote(self, spec: TableSpec, batch_id: str | None = None) -> Merge:
         table, staged = self.table(spec), self.table(spec.staging).version()
@@ -117,7 +117,7 @@ class ParquetWarehouse(Warehouse):
 
     def _key_lists(self, spec: TableSpec) -> ParquetTable:
         schema = struct_of(**{spec.key: TEXT}, occurrences=WHOLE)
-        return ParquetTable(self.spark, storage.join(self.root, spec.staging.name), schema)
+        return ParquetTable(self.spark, storage.join(self.root, spec.staging.name, "keys"), schema)
 
     def _empty_staging(self, spec: TableSpec) -> None:
         staging = self.table(spec.staging)

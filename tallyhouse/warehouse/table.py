@@ -7,6 +7,8 @@ stays valid::
 
     <location>/data/write=<id>/[<column>=<value>/]part-*.parquet
     <location>/versions/000000007.json
+
+Folders of the table and of the tables beside it are named by relative paths, so a warehouse can be copied.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -46,6 +49,15 @@ class Version:
     def partitions(self) -> set[str]:
         return set(map(_partition_of, self.folders))
 
+    def with_paths(self, convert: Callable[[str], str]) -> Version:
+        """The same version with each folder spelled differently. A mapping in the note may hold folders too."""
+
+        def converted(mapping: dict[str, Any]) -> dict[str, Any]:
+            return {name: convert(value) if isinstance(value, str) else value for name, value in mapping.items()}
+
+        note = {name: converted(value) if isinstance(value, dict) else value for name, value in self.note.items()}
+        return replace(self, folders=converted(self.folders), note=note)
+
 
 class ParquetTable:
     """A table with one writer at a time. It may be partitioned by one text column that is never null."""
@@ -102,6 +114,7 @@ class ParquetTable:
         """Make exactly these folders the table. They may lie anywhere, so files can be taken over in place."""
         number = self.version().number + 1
         version = Version(number, dict(folders), note, self.schema.jsonValue(), self.partition_by)
+        version = version.with_paths(partial(_relative, self.location))
         with storage.write_atomically(storage.join(self.location, "versions", f"{number:09d}.json")) as file:
             file.write(json.dumps(vars(version), ensure_ascii=False).encode())
 
@@ -148,4 +161,19 @@ def _partition_of(folder_name: str) -> str:
 def _latest_version(location: str) -> Version:
     folder = storage.join(location, "versions")
     names = [info.base_name for info in storage.children(folder) if _VERSION_FILE.fullmatch(info.base_name)]
-    return Version(**json.loads(storage.read_bytes(storage.join(folder, max(names))))) if names else Version()
+    version = Version(**json.loads(storage.read_bytes(storage.join(folder, max(names))))) if names else Version()
+    return version.with_paths(partial(_absolute, location))
+
+
+def _path_prefixes(location: str) -> dict[str, str]:
+    return {"./": f"{location}/", "../": f"{location.rpartition('/')[0]}/"}
+
+
+def _relative(location: str, folder: str) -> str:
+    prefixes = _path_prefixes(location).items()
+    return next((short + folder.removeprefix(full) for short, full in prefixes if folder.startswith(full)), folder)
+
+
+def _absolute(location: str, folder: str) -> str:
+    prefixes = _path_prefixes(location).items()
+    return next((full + folder.removeprefix(short) for short, full in prefixes if folder.startswith(short)), folder)

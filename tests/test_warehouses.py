@@ -1,5 +1,6 @@
 """The promises that all three kinds of warehouse make, and the tables underneath the Parquet one."""
 
+import shutil
 import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -17,7 +18,7 @@ from tallyhouse.operators.merge import insert_if_absent, upsert
 from tallyhouse.plans.daily_revenue import DailyRevenue
 from tallyhouse.plans.sync import utc_now
 from tallyhouse.plans.vacuum import unused_files
-from tallyhouse.schemas import CHARGES, CUSTOMERS, PRODUCTS
+from tallyhouse.schemas import CHARGES, CUSTOMERS, LEDGER, PRODUCTS
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.warehouse.base import Merge
 from tallyhouse.warehouse.dialects import Postgres, dialect_for
@@ -29,6 +30,7 @@ from tallyhouse.warehouse.table import ParquetTable, publish
 from tests.buckets import NOW
 from tests.compare import assert_rows, connect
 from tests.made_up import AWKWARD_IDS
+from tests.work import measured
 
 TABLES = (PRODUCTS, CHARGES, CUSTOMERS)
 keyed_rows = st.dictionaries(st.sampled_from(AWKWARD_IDS), st.sampled_from([None, "", "x"]), min_size=1)
@@ -145,8 +147,8 @@ def test_a_vacuum_spares_all_that_was_current_at_or_after_its_horizon(spark, war
     def second_version_exists() -> set[bool]:
         return {Path(storage.resolve(unquote(file))[1]).exists() for file in second_files}
 
-    assert vacuum(start) == "Deleted 0 unused files"
-    assert vacuum(middle) != "Deleted 0 unused files" and second_version_exists() == {True}
+    assert vacuum(start) == "Files: none to delete"
+    assert vacuum(middle) != "Files: none to delete" and second_version_exists() == {True}
     vacuum(utc_now())
     assert second_version_exists() == {False} and (root / "notes.txt").exists()
     warehouse.promote(PRODUCTS)
@@ -250,3 +252,46 @@ def test_daily_revenue_follows_one_change_or_many_and_never_twice(spark, frame,
     charges.upsert(frame([charge("b", 3, amount=7)], CHARGES.schema))
     summary.follow(charges)
     assert_rows(summary.read(), [(datetime(2023, 3, 1).date(), "usd", 1, 7)])
+
+
+def test_the_database_ledger_needs_no_job_and_stamps_entries_made_by_hand(spark):
+    warehouse = embedded_database(spark)
+    warehouse.create()
+    with measured(spark) as work:
+        warehouse.record("it's", NOW)
+        warehouse.record("it's", NOW + timedelta(hours=1))
+        assert warehouse.is_recorded("it's") and not warehouse.is_recorded("it's ")
+    with warehouse._transaction() as statement:
+        statement.execute("""INSERT INTO "finance"."loaded_snapshots" ("folder_name") VALUES ('by hand')""")
+    ledger = dict(warehouse.ledger().collect())
+    assert work["jobs"] == 0 and ledger["it's"] == NOW and ledger["by hand"] > NOW
+
+
+def test_a_database_table_is_read_in_equal_ranges_of_keys(spark, frame):
+    warehouse = embedded_database(spark)
+    warehouse.create()
+    warehouse.append(PRODUCTS, frame([(str(key), None) for key in range(400)], PRODUCTS.schema))
+    sizes = [row["count"] for row in warehouse.read(PRODUCTS).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and len(sizes) == warehouse.connections and max(sizes) - min(sizes) <= 2 * len(sizes)
+
+
+def test_the_postgres_ledger_statement_keeps_the_first_time(tmp_path):
+    with connect(str(tmp_path)) as database:
+        database.execute(Postgres().create_table("ledger", LEDGER))
+        for time in (NOW, None):
+            database.execute(Postgres().record("ledger", "f", time))
+        assert database.sql("FROM ledger").fetchall() == [("f", NOW)]
+
+
+def test_rejected_rows_stay_out_of_the_table_and_a_copied_warehouse_stands_alone(spark, frame, tmp_path):
+    warehouse = ParquetWarehouse(spark, tmp_path / "original")
+    for key in "ab":
+        warehouse.load(PRODUCTS, frame([(key, "good")], PRODUCTS.schema))
+    files = set((tmp_path / "original" / "products").rglob("*"))
+    with pytest.raises(BatchRejected):
+        warehouse.load(PRODUCTS, frame([("twice", "bad")] * 2, PRODUCTS.schema))
+    assert set((tmp_path / "original" / "products").rglob("*")) == files
+
+    copied = ParquetWarehouse(spark, shutil.copytree(tmp_path / "original", tmp_path / "backup")).read(PRODUCTS)
+    assert_rows(copied, [("a", "good"), ("b", "good")])
+    assert all("/backup/" in file for file in copied.inputFiles())
