@@ -30,8 +30,11 @@ def export_dictionary(catalog: DataFrame, database: str, output: str) -> DataFra
     return dictionary
 
 
-def write_csv(dictionary: DataFrame, output: str) -> None:
-    """Sort and format the lines on the executors, then stream their parts, in order, into one file."""
+def write_csv(dictionary: DataFrame, output: str) -> str:
+    """Sort and format the lines on the executors, then stream their parts, in order, into one file.
+
+    Gives the scratch folder of the parts. They hold the same bytes, but unlike the file can be read in parallel.
+    """
     spark = dictionary.sparkSession
     parts = scratch_folder(spark, "dictionary")
     lines = dictionary.orderBy("table_name", "ordinal").select(F.concat_ws(",", *map(_field, HEADINGS)))
@@ -44,12 +47,13 @@ def write_csv(dictionary: DataFrame, output: str) -> None:
         for info in sorted(written, key=lambda info: int(info.base_name.split("-")[1])):
             with files.open_input_stream(info.path) as part:
                 shutil.copyfileobj(part, csv)
+    return parts
 
 
-def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of an exported dictionary."""
+def read_csv(spark: SparkSession, location: str, header: bool = True) -> DataFrame:
+    """The lines of an exported dictionary, or of its parts, which have no header."""
     reader = spark.read.schema(struct_of(**dict.fromkeys(HEADINGS, TEXT)))
-    options = {"header": True, "multiLine": True, "escape": '"', "lineSep": _LINE_END}
+    options = {"header": header, "multiLine": True, "escape": '"', "lineSep": _LINE_END}
     return reader.options(**options).csv(storage.literal_pattern(location)).fillna("")
 
 

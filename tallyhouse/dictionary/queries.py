@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import storage
 from tallyhouse.dictionary import columns, compare, export, glossary
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import output_folder
 from tallyhouse.sources.catalog import database_tables
 from tallyhouse.sources.dataset import Dataset
 
@@ -24,16 +24,19 @@ def flatten_catalog(spark: SparkSession, data_dir: str, database: str = LIVE_DAT
     return columns.flatten_columns(_tables(spark, data_dir, database))
 
 
-def export_data_dictionary(spark: SparkSession, data_dir: str, database: str = LIVE_DATABASE) -> DataFrame:
-    """Export a database's dictionary as CSV and give the rows that were exported."""
-    return export.export_dictionary(Dataset(spark, data_dir).catalog(), database, _scratch_file(spark))
+def export_data_dictionary(
+    spark: SparkSession, data_dir: str, database: str = LIVE_DATABASE, output: str | None = None
+) -> DataFrame:
+    """Export a database's dictionary as a CSV file in the folder ``output``, and give the exported rows."""
+    return export.export_dictionary(Dataset(spark, data_dir).catalog(), database, _csv_file(spark, output))
 
 
-def export_dictionary_csv(spark: SparkSession, data_dir: str, database: str = LIVE_DATABASE) -> DataFrame:
+def export_dictionary_csv(
+    spark: SparkSession, data_dir: str, database: str = LIVE_DATABASE, output: str | None = None
+) -> DataFrame:
     """Export a database's dictionary as CSV and give the file's lines as a CSV reader gets them back."""
-    output = _scratch_file(spark)
-    export.export_dictionary(Dataset(spark, data_dir).catalog(), database, output)
-    return export.read_csv(spark, output)
+    parts = export.write_csv(flatten_catalog(spark, data_dir, database), _csv_file(spark, output))
+    return export.read_csv(spark, parts, header=False)
 
 
 def catalog_schema_drift(spark: SparkSession, data_dir: str, database: str = LIVE_DATABASE) -> DataFrame:
@@ -62,5 +65,5 @@ def _tables(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
     return database_tables(Dataset(spark, data_dir).catalog(), database)
 
 
-def _scratch_file(spark: SparkSession) -> str:
-    return storage.join(scratch_folder(spark, "export"), "dictionary.csv")
+def _csv_file(spark: SparkSession, output: str | None) -> str:
+    return storage.join(output_folder(spark, output, "export"), "dictionary.csv")

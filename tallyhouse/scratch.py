@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -10,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import storage
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LOCAL_ROOT_SETTING = "spark.tallyhouse.localScratchDir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -18,6 +22,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.join(storage.qualify(spark, _shared_root(spark)), f"{label}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
+    """Where the caller wants a job's output, or else a scratch folder, which is logged so that it can be found."""
+    if output is None:
+        output = scratch_folder(spark, label)
+        log.warning("No output location was given, so %s is used; it expires with the scratch folder", output)
+    return storage.qualify(spark, output)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
@@ -36,5 +48,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.match(r"local\b", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    # Under a local master there is only this machine, so its temporary folder is as good as a shared one.
+    if not spark.conf.get(_LOCAL_ROOT_SETTING, None):
+        spark.conf.set(_LOCAL_ROOT_SETTING, tempfile.mkdtemp(prefix="tallyhouse-"))
+    return spark.conf.get(_LOCAL_ROOT_SETTING)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import storage
 from tallyhouse.operators.frames import local_frame
 from tallyhouse.schemas import CATALOG_SCHEMA
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import side_by_side
 
 
@@ -15,8 +20,13 @@ def quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
-def read_session_catalog(spark: SparkSession, database: str) -> DataFrame:
-    """The tables of one database in the metastore that the session is attached to, without temporary views."""
+def read_session_catalog(
+    spark: SparkSession, database: str, tables: Sequence[str] | None = None, page_size: int = 500
+) -> DataFrame:
+    """All or some tables of one database in the session's metastore, without temporary views.
+
+    Only the application can ask the metastore. It holds one page of tables at a time, and writes each to scratch.
+    """
 
     def describe(table: str) -> tuple:
         found = spark.catalog.listColumns(quoted(database, table))
@@ -24,8 +34,13 @@ def read_session_catalog(spark: SparkSession, database: str) -> DataFrame:
         partition_keys = [(c.name, c.dataType, c.description) for c in found if c.isPartition]
         return table, database, columns, partition_keys
 
-    listed = spark.sql(f"SHOW TABLES IN {quoted(database)}").where("NOT isTemporary").collect()
-    return local_frame(spark, side_by_side(spark, describe, [t.tableName for t in listed]), CATALOG_SCHEMA)
+    names = spark.sql(f"SHOW TABLES IN {quoted(database)}").where("NOT isTemporary").select("tableName")
+    names = names if tables is None else names.where(F.col("tableName").isin(*tables))
+    pages = storage.make_folder(scratch_folder(spark, "catalog"))
+    for page in batched((row.tableName for row in names.toLocalIterator()), page_size):
+        described = local_frame(spark, side_by_side(spark, describe, page), CATALOG_SCHEMA)
+        described.coalesce(1).write.parquet(pages, mode="append")
+    return spark.read.schema(CATALOG_SCHEMA).parquet(storage.literal_pattern(pages))
 
 
 def database_tables(catalog: DataFrame, database: str) -> DataFrame:

@@ -48,8 +48,9 @@ class CatalogWarehouse(Warehouse):
         self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION ?", [storage.qualify(self.spark, location)])
 
     def describe(self) -> DataFrame:
-        """Every column of the namespace as the live catalog reports it. A table's first one is its key."""
-        columns = flatten_columns(read_session_catalog(self.spark, self.namespace))
+        """Every column of the warehouse's tables as the live catalog reports it. The first is the key."""
+        names = [spec.name for spec in declared_tables(self.tables)]
+        columns = flatten_columns(read_session_catalog(self.spark, self.namespace, names))
         return columns.drop("comment").withColumn("is_key", F.col("ordinal") == 1)
 
     def read(self, spec: TableSpec) -> DataFrame:

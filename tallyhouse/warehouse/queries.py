@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -22,6 +23,7 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.catalog import quoted
 from tallyhouse.sources.dataset import DEFAULT_AS_OF, Dataset
 from tallyhouse.warehouse.loading import load_or_skip, stage_or_skip
 from tallyhouse.warehouse.namespace import CatalogWarehouse
@@ -29,7 +31,13 @@ from tallyhouse.warehouse.parquet import ParquetWarehouse
 
 
 def create_warehouse_schema(spark: SparkSession, data_dir: str, namespace: str = "finance") -> DataFrame:
-    """Create the warehouse's tables in the session's catalog and list their columns as it reports them."""
+    """Create the warehouse's tables in the session's catalog and list their columns as it reports them.
+
+    The tables lie in scratch storage. A namespace that exists already is therefore left alone, and a new one
+    beside it, with a random suffix, is used instead.
+    """
+    if spark.catalog.databaseExists(quoted(namespace)):
+        namespace = f"{namespace}_{uuid.uuid4().hex}"
     data = Dataset(spark, data_dir)
     origins = {spec.name: spec for spec in (*SYNCED_TABLES, LEDGER)} | {"export_customers": CUSTOMERS}
     for origin, spec in origins.items():

@@ -6,11 +6,13 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import cli
 from tallyhouse.dictionary import queries
 from tallyhouse.dictionary.export import export_dictionary
 from tallyhouse.functions.type_text import leaves_of
+from tallyhouse.sources.catalog import read_session_catalog
 from tallyhouse.sources.dataset import Dataset
 from tests.compare import assert_rows
 
@@ -103,3 +105,20 @@ def test_every_named_and_typed_column_gives_its_leaves(spark, request, data):
     ]
     assert len(Counter(depth for *_, depth in expected)) > 3
     assert_rows(queries.dictionary_nested_fields(spark, data_dir), expected)
+
+
+def test_the_lines_are_read_back_by_several_tasks_though_one_file_is_written(spark, setting, small_data, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = queries.export_dictionary_csv(spark, small_data, output=str(tmp_path))
+    (file,) = tmp_path.iterdir()
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+    assert_rows(lines, [*csv.reader(io.StringIO(file.read_bytes().decode(), newline=""))][1:])
+
+
+def test_the_metastore_is_read_in_pages(spark):
+    spark.sql("CREATE NAMESPACE paged")
+    for number in range(5):
+        spark.sql(f"CREATE TABLE paged.t{number} (c{number} int) USING parquet")
+    catalog = read_session_catalog(spark, "paged", page_size=2)
+    assert len(catalog.inputFiles()) == 3
+    assert_rows(catalog.selectExpr("table_name", "columns[0].name"), [(f"t{n}", f"c{n}") for n in range(5)])
