@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.audits import batches, bucket, integrity, ledger, reconcile, sketches
 from tallyhouse.operators.frames import stack_tables
 from tallyhouse.schemas import CHARGES, CUSTOMERS, ENTITY_TABLES, LINE_ITEMS, SYNCED_TABLES, TableSpec
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import output_folder
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.dataset import Dataset
 
@@ -77,9 +77,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.broken_links(*map(Dataset(spark, data_dir).stored, SYNCED_TABLES))
 
 
-def approx_snapshot_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_snapshot_id_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated distinct ids per table in each complete snapshot, and in all of them up to it."""
-    summaries = sketches.IdSummaries(spark, scratch_folder(spark, "id-summaries"))
+    summaries = sketches.IdSummaries(spark, output_folder(spark, output, "id-summaries"))
     summaries.add(_complete_rows(Dataset(spark, data_dir)))
     return summaries.id_counts()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 import pkgutil
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import storage
 from tallyhouse.dictionary.export import export_dictionary
+from tallyhouse.plans.archive import archive_snapshots
 from tallyhouse.plans.backfill import backfill
 from tallyhouse.plans.quarantine import load_with_quarantine
-from tallyhouse.plans.retention import purge
+from tallyhouse.plans.retention import Deleter, Fate, not_dated, purge
 from tallyhouse.plans.sync import Status, Sync, utc_now
 from tallyhouse.plans.vacuum import unused_files
 from tallyhouse.registry import named_queries
@@ -29,6 +31,7 @@ from tallyhouse.warehouse.jdbc import JdbcWarehouse
 from tallyhouse.warehouse.loading import load_log
 from tallyhouse.warehouse.namespace import CatalogWarehouse
 from tallyhouse.warehouse.parquet import ParquetWarehouse
+from tallyhouse.warehouse.table import ParquetTable
 
 # Database credentials come from the environment, so that they never show in a process list.
 _CREDENTIAL_VARIABLES = {"user": "TALLYHOUSE_DB_USER", "password": "TALLYHOUSE_DB_PASSWORD"}
@@ -92,6 +95,13 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
 
     add("create-schema", _create_schema, target)
 
+    archive = add("archive", _archive, bucket, clock)
+    archive.add_argument("--to", required=True, help="the archive's folder")
+
+    apply_plan = add("purge", _purge, bucket)
+    apply_plan.add_argument("--manifest", required=True, help="where purge_guarded_plan wrote its manifest")
+    apply_plan.add_argument("--deleter", required=True, type=_function, metavar="MODULE:FUNCTION")
+
     vacuum = add("vacuum", _vacuum, clock, deleter)
     vacuum.add_argument("--root", required=True, help="a warehouse folder, or any other that holds tables")
     vacuum.add_argument("--keep-hours", type=float, default=24, help="longer than any read or write takes")
@@ -109,6 +119,7 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("--data", required=True, help="the data folder")
     query.add_argument("--output", help="a new folder for the whole result as Parquet")
+    query.add_argument("--keep-at", help="where the query keeps the table, model or files that it writes")
     return parser.parse_args(argv)
 
 
@@ -145,7 +156,9 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> Report:
     run = configured_sync(spark, options).run(options.run_time or utc_now())
     facts = {"status": [run.status], "snapshot": [run.folder], "expired": run.expired, "purged": run.purged}
     message = "\n".join(f"{name}: {' '.join(filter(None, values)) or 'none'}" for name, values in facts.items())
-    return Report(message, load_log(spark, run.folder, run.loads), int(run.status is Status.INCOMPLETE))
+    message += f"\nkeys refused by the purge: {run.refused_keys}" if run.refused_keys else ""
+    failed = run.status is Status.INCOMPLETE or bool(run.broken) or run.refused_keys > 0
+    return Report(message, load_log(spark, run.folder, run.loads), int(failed))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> Report:
@@ -163,13 +176,32 @@ def _create_schema(spark: SparkSession, options: argparse.Namespace) -> Report:
     return Report(f"The warehouse has the tables {', '.join(options.tables)}.")
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> Report:
+    """Copy the complete snapshots of other days, with all their columns, into an archive, and verify them."""
+    bucket = Bucket(spark, options.bucket)
+    expiring = bucket.complete_snapshots().where(not_dated(options.run_time or utc_now()))
+    delivered = {spec.name: bucket.snapshot_rows(spec, expiring, all_columns=True) for spec in ENTITY_TABLES}
+    return Report("Archived batches:", archive_snapshots(delivered, expiring, options.to))
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> Report:
+    """Hand the objects of a written manifest to the deleter."""
+    return _deletion_report(options.bucket, ParquetTable.open(spark, options.manifest).read(), options.deleter)
+
+
+def _deletion_report(root: str, doomed: DataFrame, delete: Deleter) -> Report:
+    fates = purge(root, doomed, delete)
+    message = ", ".join(f"{folders.total()} {fate}" for fate, folders in fates.items() if folders)
+    return Report(f"Files: {message or 'none to delete'}", exit_code=int(bool(fates[Fate.REFUSED])))
+
+
 def _vacuum(spark: SparkSession, options: argparse.Namespace) -> Report:
     """List the files that only old versions of tables use, and hand them to the deleter if there is one."""
     horizon = (options.run_time or utc_now()) - timedelta(hours=options.keep_hours)
     unused = unused_files(spark, options.root, horizon)
     if options.deleter is None:
         return Report(f"{unused.count()} unused files", unused)
-    return Report(f"Deleted {sum(purge(options.root, unused, options.deleter).values())} unused files")
+    return _deletion_report(options.root, unused, options.deleter)
 
 
 def _scan(spark: SparkSession, options: argparse.Namespace) -> Report:
@@ -192,7 +224,10 @@ def _dictionary(spark: SparkSession, options: argparse.Namespace) -> Report:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Run a named audit, report or model on a data folder."""
-    rows = named_queries()[options.name](spark, options.data)
+    query = named_queries()[options.name]
+    if options.keep_at and "output" not in inspect.signature(query).parameters:
+        return Report(f"{options.name} writes nothing that --keep-at could place", exit_code=2)
+    rows = query(spark, options.data, **({"output": options.keep_at} if options.keep_at else {}))
     if options.output is None:
         return Report(options.name, rows)
     rows.write.parquet(options.output)

@@ -42,9 +42,19 @@ def snapshot_time(name: Column) -> Column:
     return F.when(is_snapshot_name(name) & (year >= 1), time)
 
 
+def could_escape(key: Column) -> Column:
+    """Whether a key, read as a path, could name something outside the folder that it starts with."""
+    framed = F.concat(F.lit("/"), key, F.lit("/"))
+    return key.startswith("/") | framed.contains("/../") | key.contains("\0")
+
+
+def is_plain_path(key: Column) -> Column:
+    """Whether a key reads the same as a path: none of its segments is empty, a dot or two dots."""
+    framed = F.concat(F.lit("/"), key, F.lit("/"))
+    return ~(could_escape(key) | framed.contains("//") | framed.contains("/./"))
+
+
 def is_file_path(key: Column) -> Column:
     """Whether a key can name a file below a folder. Object stores allow keys that file systems do not."""
-    framed = F.concat(F.lit("/"), key, F.lit("/"))
-    malformed = framed.contains("//") | framed.contains("/./") | framed.contains("/../") | key.contains("\0")
     short = (F.octet_length(key) <= 255) | F.forall(F.split(key, "/"), lambda part: F.octet_length(part) <= 255)
-    return ~malformed & short
+    return is_plain_path(key) & short

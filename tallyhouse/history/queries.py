@@ -8,21 +8,21 @@ from tallyhouse.history.change_feed import change_feed
 from tallyhouse.history.late_arrivals import late_charges
 from tallyhouse.history.versions import field_changes, row_history
 from tallyhouse.schemas import CHARGES, CUSTOMERS, LINE_ITEMS
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import output_folder
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.warehouse.table import publish
 
 
-def line_item_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_item_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Inserts, updates and deletes of line items from snapshot to snapshot, written by folder."""
     feed = change_feed(Dataset(spark, data_dir).complete_rows(LINE_ITEMS), LINE_ITEMS)
-    return publish(feed, scratch_folder(spark, "change-feed"), partition_by="folder_name")
+    return publish(feed, output_folder(spark, output, "change-feed"), partition_by="folder_name")
 
 
-def charge_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def charge_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A written table of every version of each charge, with the folders between which it was valid."""
     history = row_history(Dataset(spark, data_dir).complete_rows(CHARGES), CHARGES)
-    return publish(history, scratch_folder(spark, "charge-history"))
+    return publish(history, output_folder(spark, output, "charge-history"))
 
 
 def customer_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Named models on a data folder. What they fit is saved to a scratch folder."""
+"""Named models on a data folder. What they fit is saved at ``output``, in place of an earlier fit."""
 
 from __future__ import annotations
 
@@ -14,32 +14,34 @@ from tallyhouse.models.price_amounts import implied_amounts
 from tallyhouse.models.suspicion import suspicion_scores
 from tallyhouse.reports.queries import current_customers, current_payments
 from tallyhouse.schemas import CHARGES, LINE_ITEMS, PRICES
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import output_folder
 from tallyhouse.sources.dataset import DEFAULT_AS_OF, Dataset
 from tallyhouse.warehouse.table import publish
 
 
-def implied_price_amounts(spark: SparkSession, data_dir: str, currency: str = "usd") -> DataFrame:
+def implied_price_amounts(
+    spark: SparkSession, data_dir: str, currency: str = "usd", output: str | None = None
+) -> DataFrame:
     """A written table of what each price costs, as estimated from invoice payments in one currency."""
     data = Dataset(spark, data_dir)
     amounts = implied_amounts(data.stored(CHARGES), data.stored(LINE_ITEMS), currency)
-    return publish(amounts, scratch_folder(spark, "price-amounts"))
+    return publish(amounts, output_folder(spark, output, "price-amounts"))
 
 
 def charge_failure_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2023, 11, 1)
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2023, 11, 1), output: str | None = None
 ) -> DataFrame:
     """The probability of failure of each charge from the cutoff on, as learned from those before."""
     charges = Dataset(spark, data_dir).stored(CHARGES)
-    return failure_probabilities(charges, cutoff, scratch_folder(spark, "failure-model"))
+    return failure_probabilities(charges, cutoff, output_folder(spark, output, "failure-model"))
 
 
 def customer_delinquency_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2023, 9, 1)
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2023, 9, 1), output: str | None = None
 ) -> DataFrame:
     """The risk of delinquency of each customer from the cutoff on, as learned from those before."""
     customers = current_customers(Dataset(spark, data_dir))
-    return delinquency_risks(customers, cutoff, scratch_folder(spark, "delinquency-model"))
+    return delinquency_risks(customers, cutoff, output_folder(spark, output, "delinquency-model"))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 1, 1)) -> DataFrame:
@@ -48,12 +50,16 @@ def revenue_forecast(spark: SparkSession, data_dir: str, start: date = date(2024
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, currency: str = "cad", as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    currency: str = "cad",
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
 ) -> DataFrame:
     """The customers who pay in one currency, in five segments whose centres and sizes are written out."""
     habits = segments.payment_habits(current_payments(Dataset(spark, data_dir)), currency, as_of.date())
     segmented = segments.segment_customers(habits)
-    publish(segments.segment_centres(segmented), scratch_folder(spark, "segment-centres"))
+    publish(segments.segment_centres(segmented), output_folder(spark, output, "segment-centres"))
     return segmented.drop("point")
 
 

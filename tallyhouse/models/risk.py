@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -22,7 +23,7 @@ _HASHED_FEATURES = 4096
 def train_risk_model(
     examples: DataFrame, traits: Sequence[str], label: str, location: str, prior_strength: float = 2.0
 ) -> None:
-    """Fit a model of the boolean label and save it at a new location.
+    """Fit a model of the boolean label and save it at a location, in place of an earlier one.
 
     Text and boolean traits are categories and numbers are quantities. Equal examples are counted together
     first, so with coarse traits the optimiser iterates over a small table however many examples there are.
@@ -31,12 +32,13 @@ def train_risk_model(
     location = storage.qualify(examples.sparkSession, location)
     kinds = materialize(examples.groupBy(*traits, F.col(label).cast("int").alias("label")).count(), "examples")
     size, positives = kinds.agg(total("count"), total("count", where=F.col("label") == 1)).first()
-    share, fitted = positives / size if size else 0.5, 0 < positives < size
+    share = positives / size if size else 0.5
+    fitted = f"logistic-{uuid.uuid4().hex}" if 0 < positives < size else None
     if fitted:
         learner = LogisticRegression(
             weightCol="count", regParam=prior_strength / size, standardization=False, maxIter=25, tol=1e-4
         )
-        learner.fit(_hashed(kinds, traits)).save(storage.join(location, "logistic"))
+        learner.fit(_hashed(kinds, traits)).save(storage.join(location, fitted))
     with storage.write_atomically(storage.join(location, "model.json")) as file:
         file.write(json.dumps({"traits": list(traits), "share": share, "fitted": fitted}).encode())
 
@@ -47,7 +49,7 @@ def score_risk(rows: DataFrame, location: str, output: str) -> DataFrame:
     saved = json.loads(storage.read_bytes(storage.join(location, "model.json")))
     if not saved["fitted"]:
         return rows.withColumn(output, F.lit(saved["share"]))
-    model = LogisticRegressionModel.load(storage.join(location, "logistic"))
+    model = LogisticRegressionModel.load(storage.join(location, saved["fitted"]))
     scored = model.transform(_hashed(rows, saved["traits"]))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(output))
 

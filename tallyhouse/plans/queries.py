@@ -1,4 +1,4 @@
-"""Named queries that run a job on a data folder. Whatever they write goes to a scratch folder."""
+"""Named queries that run a job on a data folder. They load a scratch warehouse; what lasts goes to ``output``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans import archive, backfill, by_month, quarantine, retention
 from tallyhouse.plans.daily_revenue import DailyRevenue, restatements
 from tallyhouse.schemas import CHARGES, CUSTOMERS, ENTITY_TABLES, SYNCED_TABLES
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import output_folder, scratch_folder
 from tallyhouse.sources import snapshots
 from tallyhouse.sources.dataset import DEFAULT_AS_OF, Dataset, live_only
 from tallyhouse.warehouse.monthly import MonthlyTable
@@ -37,11 +37,13 @@ def backfill_pending_snapshots(
     return rows.select(*rows.drop("source_folder").columns, "source_folder")
 
 
-def load_with_quarantine(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def load_with_quarantine(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
     """How many rows of each pending batch are loaded, dropped as repeats, or quarantined."""
     data = Dataset(spark, data_dir)
     warehouse = ParquetWarehouse.working_copy(data)
-    return quarantine.load_with_quarantine(data, warehouse, scratch_folder(spark, "quarantine"), as_of)
+    return quarantine.load_with_quarantine(data, warehouse, output_folder(spark, output, "quarantine"), as_of)
 
 
 def upsert_charges_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,23 +69,28 @@ def expired_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     return snapshots.snapshot_folders(Dataset(spark, data_dir).objects()).where(retention.not_dated(as_of))
 
 
-def purge_guarded_plan(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """A dry run of the safe retention rule. It writes the manifest and gives each folder's fate."""
+def purge_guarded_plan(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """A dry run of the safe retention rule. It writes the manifest and gives each folder's fate.
+
+    The ``purge`` command applies a manifest that was written at ``output``.
+    """
     data = Dataset(spark, data_dir)
     recorded = snapshots.newest(data.ledger())
     doomed = retention.manifest(data.objects(), retention.superseded(as_of, recorded))
-    publish(doomed, scratch_folder(spark, "purge-manifest"))
+    publish(doomed, output_folder(spark, output, "purge-manifest"))
     return retention.guarded_plan(data.objects(), as_of, recorded)
 
 
 def archive_expired_snapshots(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Archive the complete snapshots of other days, with all their columns, and measure the archive."""
     data = Dataset(spark, data_dir)
     delivered = {spec.name: live_only(data.table(f"export_{spec.name}")) for spec in ENTITY_TABLES}
     expiring = data.complete_snapshots().where(retention.not_dated(as_of))
-    return archive.archive_snapshots(delivered, expiring, scratch_folder(spark, "archive"))
+    return archive.archive_snapshots(delivered, expiring, output_folder(spark, output, "archive"))
 
 
 def _monthly_charges(data: Dataset) -> MonthlyTable:

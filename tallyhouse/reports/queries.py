@@ -10,16 +10,16 @@ from tallyhouse.functions.times import month_label
 from tallyhouse.operators.keys import agreed_rows
 from tallyhouse.reports import baskets, cohorts, controls, customers, identity, invoices, products, revenue
 from tallyhouse.schemas import CHARGES, CUSTOMERS, LINE_ITEMS, PRICES, SYNCED_TABLES, TableSpec
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import output_folder
 from tallyhouse.sources.dataset import DEFAULT_AS_OF, Dataset
 from tallyhouse.warehouse.table import publish
 
 
-def charge_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat table of charges with their lines, prices and products, written by month."""
+def charge_product_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The flat table of charges with their lines, prices and products, written by month in place of the last."""
     report = products.charge_lines(*_stored(spark, data_dir, *SYNCED_TABLES))
     by_month = report.withColumn("created_month", month_label("created"))
-    return publish(by_month, scratch_folder(spark, "charge-report"), "created_month").drop("created_month")
+    return publish(by_month, output_folder(spark, output, "charge-report"), "created_month").drop("created_month")
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

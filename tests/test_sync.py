@@ -2,15 +2,18 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from tallyhouse import cli, handler
 from tallyhouse.errors import PurgeFailed
 from tallyhouse.plans import retention
+from tallyhouse.plans.retention import Fate
 from tallyhouse.plans.sync import Status, Sync
 from tallyhouse.schemas import PRICES, PRODUCTS
 from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.warehouse.parquet import ParquetWarehouse
+from tallyhouse.warehouse.table import ParquetTable, publish
 from tests.buckets import NOW, delete_files, delete_nothing
 from tests.compare import assert_rows
 from tests.crashes import Crash, crash_before_commit
@@ -142,11 +145,49 @@ def test_a_purge_is_checked_repeatable_and_stays_inside_its_folders(bucket, fram
     doomed = frame([(key,) for key in keys], "object_key string")
     with pytest.raises(PurgeFailed, match="2024012900/a"):
         retention.purge(bucket.root, doomed, delete_nothing)
-    assert retention.purge(bucket.root, doomed, delete_files) == {"2024012900": 2}
-    assert retention.purge(bucket.root, doomed, delete_files) == {"2024012900": 0}
+    for fate in (Fate.DELETED, Fate.ABSENT):
+        fates = {fate: count for fate, count in retention.purge(bucket.root, doomed, delete_files).items() if count}
+        assert fates == {fate: {"2024012900": 2}, Fate.REFUSED: {"2024012900": 2}}
     assert bucket.keys() == {"2024013012/keep"}
 
 
+def test_an_object_store_is_handed_every_key_that_stays_inside_its_folder(frame):
+    expected = [
+        ("f/a", None, None),
+        ("f/" + "x" * 300, None, "refused"),
+        ("f//a", "unverified", "refused"),
+        ("f/", "unverified", "refused"),
+        ("f/../g/a", "refused", "refused"),
+    ]
+    keys = frame([row[:1] for row in expected], "key string")
+    assert_rows(keys.select("key", *(retention.foregone_fate(keys.key, store) for store in (True, False))), expected)
+
+
+def test_a_sync_warns_of_what_it_leaves_and_fails_on_an_outage(bucket, warehouse, monkeypatch, caplog):
+    command = ["sync", "--bucket", bucket.root, "--warehouse", warehouse.root, "--tables", "prices"]
+    bucket.snapshot("2024012900", prices=[(None, "rejected")])
+    assert cli.main(command) == 0
+    assert "stay in the bucket: 2024012900" in caplog.text
+
+    def unreachable(*_):
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr(TableFiles, "read", unreachable)
+    deliver(bucket, "2024012906")
+    assert cli.main(command) == 1
+
+
+def test_a_live_bucket_is_archived_with_all_columns_and_then_purged_by_manifest(spark, bucket, tmp_path):
+    bucket.snapshot("2024012900", prices=pa.table({"ID": ["p"], "product_id": ["d"], "nickname": ["kept"]}))
+    cli.execute(spark, ["archive", "--bucket", bucket.root, "--to", f"{tmp_path}/archive"])
+    archived = ParquetTable.open(spark, f"{tmp_path}/archive/prices").read()
+    assert_rows(archived.select("id", "nickname", "file_name"), [("p", "kept", "a.parquet")])
+
+    publish(retention.manifest(bucket.objects(), retention.not_dated(NOW)), f"{tmp_path}/manifest")
+    deleting = ["--manifest", f"{tmp_path}/manifest", "--deleter", "tests.buckets:delete_files"]
+    assert cli.execute(spark, ["purge", "--bucket", bucket.root, *deleting]).message == "Files: 2 deleted"
+
+
 def test_the_handler_gives_its_three_statuses(bucket, warehouse):
     handle = handler.make_handler(Sync(bucket, warehouse), clock=lambda: NOW)
     assert handle({"ignored": True}, object()) == {"status": "No snapshot folders found"}
