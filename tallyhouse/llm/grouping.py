@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.components import connected_components, least_connected
+from tallyhouse.operators.frames import task_count, union_all
 from tallyhouse.operators.skew import HotKeys, salted_join
 from tallyhouse.scratch import materialize
 
 _LINKS_PER_TASK = 500_000
+_BYTES_PER_TASK = 1 << 20
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, seed: int = 0) -> DataFrame:
@@ -29,10 +31,25 @@ def look_up(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner")
     return salted_join(rows, details, HotKeys(rows, *keys), how)
 
 
-def components_of(links: DataFrame) -> DataFrame:
-    """A stored table of each linked ``node`` and its ``component``, from stored links in two columns."""
-    tasks = 1 + links.count() // _LINKS_PER_TASK
-    return materialize(connected_components(links.coalesce(tasks), _LINKS_PER_TASK), "components")
+def materialize_like(rows: DataFrame, source: DataFrame, label: str) -> DataFrame:
+    """Store rows that derive from a stored table, in no more files than that table's size calls for."""
+    return materialize(rows.coalesce(task_count(source, _BYTES_PER_TASK)), label)
+
+
+def components_of(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+    """A stored table of each linked ``node`` and the least node of its ``component``, from stored integer pairs."""
+    tasks = 1 + links.count() // links_per_task
+    if tasks == 1:
+        return materialize(links.coalesce(1).mapInArrow(_least_nodes, "node long, component long"), "components")
+    labels = materialize(connected_components(links.coalesce(tasks), links_per_task), "labels")
+    least = labels.groupBy("component").agg(F.min("node").alias("least"))
+    return materialize(look_up(labels, least, "component").selectExpr("node", "least AS component"), "components")
+
+
+def _least_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(links, return_inverse=True)
+    yield pa.record_batch({"node": nodes, "component": nodes[least_connected(len(nodes), *ends.reshape(links.shape))]})
 
 
 def visit_shards(
@@ -45,13 +62,12 @@ def visit_shards(
 ) -> DataFrame:
     """Call ``meet(residents, visitors)`` for each shard that has visitors, and stack the results.
 
-    ``residents`` are in shards of bounded size, named by their column ``shard``. ``visits`` has the key of
-    ``visitors`` and the ``shard`` to visit. A popular shard is copied, and each copy gets a part of the crowd.
+    ``residents`` are in shards of bounded size, named by their column ``shard``. The stored table ``visits`` has
+    the key of ``visitors`` and the ``shard`` to visit. A popular shard is copied, and its crowd shared out.
     """
     (key,) = set(visits.columns) - {"shard"}
-    visits = materialize(visits, "visits")
     crowds = visits.groupBy("shard").agg(F.ceil(F.count("*") / visitors_per_call).alias("copies"))
-    crowds = materialize(crowds, "crowds")
+    crowds = materialize_like(crowds, visits, "crowds")
     dealt = look_up(visits, crowds, "shard").select(key, "shard", F.pmod(F.xxhash64(key), "copies").alias("copy"))
     arriving = dealt.join(visitors, key).withColumn("resident", F.lit(False))
     waiting = residents.join(crowds, "shard").select(

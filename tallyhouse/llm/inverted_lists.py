@@ -25,7 +25,10 @@ from tallyhouse.llm.arrays import Ragged, run_offsets, run_starts, running_total
 from tallyhouse.llm.words import shingle_sets, word_hashes
 from tallyhouse.operators.frames import shuffle_partitions
 
-PROFILE_FIELDS = "document long, size long, anchor long, lists array<long>, weights array<long>, reaches array<long>"
+_PROFILE_FIELDS = (
+    "document long, size long, anchors array<long>, lists array<long>, weights array<long>, reaches array<long>"
+)
+_ANCHORS = 2
 
 _POSTINGS, _COMMON_POSTINGS, _SIZES = range(3)
 _TEXT_BYTES_PER_BUCKET = 12 << 20
@@ -42,7 +45,7 @@ def document_profiles(texts: DataFrame, text_bytes: int, width: int, threshold:
     ``size`` is its number of shingles. If it shares enough of them to be similar to anything, ``lists`` and
     ``weights`` name the lists that it is on, from short to long in an order that all documents agree on. Two
     similar documents first meet on one of the leading lists. For each of those, ``reaches`` has the size of the
-    largest partner that the remaining weight would suffice for. ``anchor`` is a min-hash of the lists.
+    largest partner that the remaining weight would suffice for. ``anchors`` are min-hashes of the lists.
     """
     partitions = shuffle_partitions(texts)
     buckets = partitions * (1 + text_bytes // (_TEXT_BYTES_PER_BUCKET * partitions))
@@ -55,7 +58,7 @@ def document_profiles(texts: DataFrame, text_bytes: int, width: int, threshold:
         "bucket int, documents binary, lengths binary, lists binary, weights binary",
     )
     by_document = memberships.repartitionById(partitions, "bucket").groupBy("bucket")
-    return by_document.applyInArrow(lambda blocks: _profiles(blocks, threshold), PROFILE_FIELDS)
+    return by_document.applyInArrow(lambda blocks: _profiles(blocks, threshold), _PROFILE_FIELDS)
 
 
 def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
@@ -143,14 +146,18 @@ def _profiles(blocks: pa.Table, threshold: Fraction) -> pa.Table:
     reaches = (part + whole) * remaining // part - sizes[owners]
     kept = entries.where(is_list & (leading.lengths > 0)[owners])
 
-    # Each list runs an exponential race at the speed of its weight, so similar documents mostly have one winner.
-    times = np.where(is_list, -np.log((scramble(lists) + 0.5) / 2.0**64) / np.maximum(weights, 1), np.inf)
-    winners = np.lexsort((times, owners))[entries.offsets[:-1]]
+    def min_hashes(seed: int) -> np.ndarray:
+        """Each list runs an exponential race at the speed of its weight. Similar documents mostly have one winner."""
+        hashes = scramble(lists, seed)
+        times = np.where(is_list, -np.log((hashes + 0.5) / 2.0**64) / np.maximum(weights, 1), np.inf)
+        return hashes[np.lexsort((times, owners))[entries.offsets[:-1]]].view(np.int64)
+
+    anchors = np.column_stack([min_hashes(seed) for seed in range(_ANCHORS)])
     return pa.table(
         {
             "document": documents[~is_list],
             "size": sizes,
-            "anchor": lists[winners],
+            "anchors": Ragged.of_lengths(anchors.ravel(), [_ANCHORS] * len(anchors)).to_lists(),
             "lists": Ragged(lists[kept.values], kept.offsets).to_lists(),
             "weights": Ragged(weights[kept.values], kept.offsets).to_lists(),
             "reaches": Ragged(reaches[leading.values], leading.offsets).to_lists(),

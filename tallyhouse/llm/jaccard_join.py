@@ -4,8 +4,8 @@
    (:mod:`tallyhouse.llm.inverted_lists`). Most share too little to go any further.
 2. The rest are cut into shards of bounded size, with likely partners side by side. A shard is searched as an
    inverted index of its own, by DivideSkip (:mod:`tallyhouse.llm.divide_skip`).
-3. In a first pass a document searches, for each of its leading lists, only the shard where that list is
-   strongest. This connects nearly all of a large group of copies, in linear time.
+3. In a first pass a document searches only its own shard, in two independent cuts of the documents. The two
+   overlap at random, which connects nearly all of a large group of copies in linear time.
 4. In a second pass it searches every shard that may hold a partner with which it is not yet connected.
 
 Pairs that are already connected are skipped, which changes no group, so the links found only span the groups.
@@ -13,25 +13,29 @@ Pairs that are already connected are skipped, which changes no group, so the lin
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.llm.arrays import Ragged
-from tallyhouse.llm.columns import utf8, whole_quotient
+from tallyhouse.llm.arrays import Ragged, run_offsets, running_total
+from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.divide_skip import InvertedIndex
-from tallyhouse.llm.grouping import components_of, look_up, visit_shards
+from tallyhouse.llm.grouping import components_of, look_up, materialize_like, visit_shards
 from tallyhouse.llm.inverted_lists import document_profiles
-from tallyhouse.operators.skew import Preceding, with_preceding_in_ranges
 from tallyhouse.scratch import materialize
 
 # Towards a shard's size, a document counts as its lists and this many more.
 _DOCUMENT_ENTRIES = 64
 _MAX_BROADCAST_KEYS = 2_000_000
+_LINK_FIELDS = "one long, other long"
 
 
 class JaccardJoin:
@@ -62,87 +66,127 @@ class JaccardJoin:
         ids, text = F.col(id_column), utf8(text_column)
         by_id = documents.groupBy(ids.alias("id")).agg(F.count("*").alias("n"), F.sum(F.length(text)).alias("bytes"))
         surplus_rows, text_bytes = by_id.agg(F.sum("n") - F.count("id"), F.zeroifnull(F.sum("bytes"))).first()
-        self._ids_are_keys = not surplus_rows and dict(by_id.dtypes)["id"] in ("int", "bigint")
-        self._key = (ids.cast("long") if self._ids_are_keys else F.xxhash64(ids, text)).alias("document")
+        self._ids_are_keys = not surplus_rows and dict(by_id.dtypes)["id"] == "bigint"
+        self._key = (ids if self._ids_are_keys else F.xxhash64(ids, text)).alias("document")
 
         texts = documents.select(self._key, text.alias("text"))
         self._profiles = materialize(document_profiles(texts, text_bytes, shingle_words, self._threshold), "profiles")
-        self._components = self._connect(self._sharded(self._profiles.where(F.size("lists") > 0)))
+        self._components = self._connect(self._profiles.where(F.size("lists") > 0))
 
     def groups(self) -> DataFrame:
         """For each row its id, ``n_shingles``, and ``component_id``: the smallest id that links lead to."""
-        return (
-            self._documents.select(F.col(self._id_column).alias("id"), self._key)
-            .join(self._profiles.select("document", "size"), "document")
-            .join(self._leaders(), "document", "left")
-            .select(
-                F.col("id").alias(self._id_column),
-                F.col("size").alias("n_shingles"),
-                F.coalesce("leader.id", "id").alias("component_id"),
-            )
+        sized = self._with_ids(self._profiles.select("document", "size"))
+        return sized.join(self._leaders(), "document", "left").select(
+            F.col("id").alias(self._id_column),
+            F.col("size").alias("n_shingles"),
+            F.coalesce("leader_id", "id").alias("component_id"),
         )
 
     def representatives(self) -> DataFrame:
         """One row of each group, the one with the smallest id, in all its columns."""
-        others = materialize(self._leaders().where("document != leader.document").select("document"), "copies")
+        others = self._leaders().where("document != leader").select("document")
         others = F.broadcast(others) if others.count() <= _MAX_BROADCAST_KEYS else others
         kept = self._documents.select(self._key, F.struct("*").alias("row")).join(others, "document", "left_anti")
         return (kept if self._ids_are_keys else kept.dropDuplicates(["document"])).select("row.*")
 
-    def _leaders(self) -> DataFrame:
-        """Each linked ``document`` with the ``leader`` of its group. A null id leads only among null ids."""
-        ids = self._documents.select(F.col(self._id_column).alias("id"), self._key).distinct()
-        members = materialize(ids.join(self._components, "document"), "members")
-        first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "document")).alias("leader")
-        return look_up(members, members.groupBy("component").agg(first), "component").select("document", "leader")
-
-    def _sharded(self, profiles: DataFrame) -> DataFrame:
-        entries = Preceding.sum(F.size("lists") + _DOCUMENT_ENTRIES)
-        ordered = with_preceding_in_ranges(profiles, [], ["anchor", "size", "document"], shard=entries)
-        return materialize(ordered.withColumn("shard", whole_quotient("shard", self._shard_entries)), "shards")
-
-    def _connect(self, members: DataFrame) -> DataFrame:
-        """Each linked ``document`` and its ``component``. In each pass, a shard's documents travel in parties."""
-        unconnected = members.withColumns({"component": F.col("document"), "party": F.col("anchor")})
-        first_links = self._search(unconnected, _cells(unconnected).withColumn("target", F.col("top.shard")))
+    def _with_ids(self, rows: DataFrame) -> DataFrame:
+        """Rows about a ``document``, once for each of its rows in the input, with that row's ``id``."""
+        if self._ids_are_keys:
+            return rows.withColumn("id", F.col("document"))
+        return self._documents.select(F.col(self._id_column).alias("id"), self._key).join(rows, "document")
 
+    def _leaders(self) -> DataFrame:
+        """Each linked ``document`` with its group's ``leader`` and ``leader_id``. A null id leads only among nulls."""
+        if self._ids_are_keys:
+            return self._components.selectExpr("document", "component AS leader", "component AS leader_id")
+        members = materialize(self._with_ids(self._components).distinct(), "members")
+        first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "document")).alias("first")
+        led = look_up(members, members.groupBy("component").agg(first), "component")
+        return led.selectExpr("document", "first.document AS leader", "first.id AS leader_id")
+
+    def _connect(self, candidates: DataFrame) -> DataFrame:
+        """Each linked ``document`` with the least one of its ``component``."""
+        first_links = self._search_own_shards(candidates)
         known = components_of(first_links).toDF("document", "component")
-        component = F.coalesce("component", "document")
-        connected = members.join(known, "document", "left").withColumns({"component": component, "party": component})
-        connected = materialize(connected, "shards")
-        later_links = self._search(connected, _trips_between_components(_cells(connected)))
-        return components_of(first_links.union(later_links)).toDF("document", "component")
-
-    def _search(self, members: DataFrame, trips: DataFrame) -> DataFrame:
-        """Stored links between components, found by sending each ``party`` of a ``shard`` to its ``target``."""
-        visits = members.join(trips.select("shard", "party", "target").distinct(), ["shard", "party"])
+        members = candidates.join(known, "document", "left").withColumn("component", F.coalesce("component", "document"))
+        later_links = self._search_other_components(materialize_like(members, self._profiles, "members"))
+        if later_links.count():
+            return components_of(known.union(later_links)).toDF("document", "component")
+        return known
+
+    def _search_own_shards(self, candidates: DataFrame) -> DataFrame:
+        threshold, shard_entries = self._threshold, self._shard_entries
+
+        def link_within_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _shards(shard_entries, batches):
+                yield from _link(threshold, shard, shard).to_batches()
+
+        anchor = F.explode("anchors").alias("anchor")
+        cuts = candidates.select(F.col("document").alias("component"), "size", "lists", "weights", anchor)
+        ordered = _sorted(cuts, "anchor", F.xxhash64("anchor", "component"))
+        return materialize(ordered.mapInArrow(link_within_shards, _LINK_FIELDS), "links")
+
+    def _search_other_components(self, members: DataFrame) -> DataFrame:
+        """Links between components. The documents that a component has in one shard travel together."""
+        shard_entries = self._shard_entries
+
+        def number_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, shard in enumerate(_shards(shard_entries, batches), TaskContext.get().partitionId() << 32):
+                yield from shard.append_column("shard", pa.repeat(number, len(shard))).to_batches()
+
+        ordered = _sorted(members, F.col("anchors")[0], "component", "document")
+        members = materialize(ordered.mapInArrow(number_shards, StructType([*members.schema]).add("shard", "long")), "shards")
+        trips = _trips_between_components(_cells(members)).select("shard", "component", "target").distinct()
+        visits = members.join(trips, ["shard", "component"]).selectExpr("document", "target AS shard")
         details = members.select("document", "shard", "component", "size", "lists", "weights")
         links = visit_shards(
             details,
             details.drop("shard"),
-            visits.select("document", F.col("target").alias("shard")),
+            materialize_like(visits, members, "visits"),
             partial(_link, self._threshold),
-            "one long, other long",
-            visitors_per_call=max(1, self._shard_entries // _DOCUMENT_ENTRIES // 2),
+            _LINK_FIELDS,
+            visitors_per_call=max(1, shard_entries // _DOCUMENT_ENTRIES // 2),
         )
         return materialize(links, "links")
 
 
+def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _shards(shard_entries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut a task's documents, in their order, into shards of about so many entries."""
+
+    def numbered_runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        totals = np.zeros(1, np.int64)
+        for batch in batches:
+            totals = totals[-1] + running_total(batch["lists"].value_lengths().to_numpy() + _DOCUMENT_ENTRIES)
+            numbers = totals[:-1] // shard_entries
+            for first, end in pairwise(run_offsets(numbers)):
+                yield numbers[first], batch[first:end]
+
+    for _, runs in groupby(numbered_runs(), key=lambda run: run[0]):
+        yield pa.Table.from_batches(rows for _, rows in runs)
+
+
 def _cells(members: DataFrame) -> DataFrame:
-    """For each leading ``list``, its members summed up by shard and party, and the ``top`` cell that has most."""
-    leading = members.select("shard", "party", "size", "lists", F.posexplode("reaches").alias("place", "reach"))
-    cells = leading.groupBy(F.col("lists")[F.col("place")].alias("list"), "shard", "party").agg(
+    """For each leading ``list`` that several components are on, its members summed up by shard and component.
+
+    ``top`` is the component of the list's largest cell.
+    """
+    leading = members.select("shard", "component", "size", "lists", F.posexplode("reaches").alias("place", "reach"))
+    cells = leading.groupBy(F.col("lists")[F.col("place")].alias("list"), "shard", "component").agg(
         F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
-    cells = materialize(cells, "cells")
-    top = F.max(F.struct("members", "party", "shard")).alias("top")
-    lists = cells.groupBy("list").agg(top, F.sum("members").alias("all_members"))
-    return look_up(cells, lists.where("all_members > 1"), "list")
+    cells = materialize_like(cells, members, "cells")
+    top = F.max_by("component", "members").alias("top")
+    lists = cells.groupBy("list").agg(top, (F.min("component") < F.max("component")).alias("is_divided"))
+    return look_up(cells, materialize_like(lists.where("is_divided"), cells, "lists"), "list")
 
 
 def _trips_between_components(cells: DataFrame) -> DataFrame:
     """Of two components on a list, one travels to the other's shards: never the top one, and else the lesser."""
-    ranked = cells.withColumn("rank", F.struct((F.col("party") == F.col("top.party")).alias("is_top"), "party"))
+    ranked = cells.withColumn("rank", F.struct((F.col("component") == F.col("top")).alias("is_top"), "component"))
     hosts = ranked.groupBy("list", F.col("shard").alias("target")).agg(
         F.max("rank").alias("host_rank"), F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
     )

@@ -93,7 +93,7 @@ class PivotIndex:
             return visit_shards(
                 self.entries,
                 visitors.select("query", "id", "vector", "floor"),
-                visits.select("query", "shard"),
+                visits,
                 partial(search_segment, self.pivots, k),
                 "query long, id long, neighbor long, score long",
                 queries_per_call,
@@ -109,7 +109,8 @@ class PivotIndex:
         by_pivot = primed.select("query", "norm", "floor", "home", F.posexplode("distances").alias("pivot", "radius"))
         bound = score_bound(F.col("norm"), F.col("largest_norm"), gap, F.col("outer"))
         is_promising = (F.greatest(bound, F.lit(LOWEST_SCORE)) >= F.col("floor")) & (F.col("shard") != F.col("home"))
-        elsewhere = visit(primed, look_up(by_pivot, self.segments, "pivot").where(is_promising))
+        promising = look_up(by_pivot, self.segments, "pivot").where(is_promising).select("query", "shard")
+        elsewhere = visit(primed, materialize(promising, "visits"))
 
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "neighbor"))
         ranked = at_home.unionByName(elsewhere).withColumn("rank", rank).where(F.col("rank") <= k)

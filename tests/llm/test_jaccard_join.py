@@ -82,7 +82,7 @@ def test_awkward_rows(frame):
     documents = frame(rows, DOCUMENT_FIELDS).withColumns({name: F.lit("x") for name in ("document", "size", "row")})
     join = JaccardJoin(documents)
     assert Counter(map(tuple, join.groups().collect())) == brute_force(rows)
-    kept = {row for row in rows if row[0] != 7000} - {(None, "twice"), (None, "no id")}
+    kept = {row for row in rows if row[0] != 2**63 - 1} - {(None, "twice"), (None, "no id")}
     assert Counter(map(tuple, join.representatives().collect())) == Counter((*row, "x", "x", "x") for row in kept)
 
 
