@@ -110,6 +110,8 @@ class TokenStore:
             .distinct()
             .withColumn("shard", F.explode_outer(shards_of("key")))
             .where(F.col("shard").isNotNull())
+            # Left to itself, Spark would size these tasks by the keys that go in, not by the ids that come out.
+            .repartitionById(max(len(self.shards), 1), "shard")
             .groupBy("shard")
             .applyInArrow(read_shard, "key long, start long, n_tokens long, ids binary")
             .withColumnRenamed("key", key_column)
