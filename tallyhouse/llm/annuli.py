@@ -14,6 +14,7 @@ import pyarrow as pa
 from tallyhouse.llm.arrays import Ragged, ranges, run_offsets
 
 LOWEST_SCORE, HIGHEST_SCORE = -(2**63), 2**63 - 1
+RESULT_COLUMNS = ["query", "id", "neighbor", "score"]
 
 _ANNULUS_ROWS = 256
 _EXACT_IN_DOUBLES = 2.0**52
@@ -64,9 +65,10 @@ def search_segment(pivots: np.ndarray, k: int, entries: pa.Table, queries: pa.Ta
         if len(active):
             scores = _inner_products(query_vectors[active], vectors[annulus], query_norms[active].max() * largest_norm)
             rows, columns = _contenders(scores, query_ids[active, None] != ids[annulus], floors[active], k)
-            best = _keep_best(np.hstack([best, [active[rows], ids[annulus][columns], scores[rows, columns]]]), floors, k)
+            found = [active[rows], ids[annulus][columns], scores[rows, columns]]
+            best = _keep_best(np.hstack([best, found]), floors, k)
     owners, neighbors, scores = best
-    return pa.table({"query": queries["query"].take(owners), "id": query_ids[owners], "neighbor": neighbors, "score": scores})
+    return pa.table([*queries.select(["query", "id"]).take(owners), neighbors, scores], RESULT_COLUMNS)
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray, largest: float) -> np.ndarray:

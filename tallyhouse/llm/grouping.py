@@ -66,17 +66,17 @@ def visit_shards(
     the key of ``visitors`` and the ``shard`` to visit. A popular shard is copied, and its crowd shared out.
     """
     (key,) = set(visits.columns) - {"shard"}
-    crowds = visits.groupBy("shard").agg(F.ceil(F.count("*") / visitors_per_call).alias("copies"))
+    crowds = visits.groupBy("shard").agg(F.ceil(F.count("*") / visitors_per_call).alias("calls"))
     crowds = materialize_like(crowds, visits, "crowds")
-    dealt = look_up(visits, crowds, "shard").select(key, "shard", F.pmod(F.xxhash64(key), "copies").alias("copy"))
+    dealt = look_up(visits, crowds, "shard").select(key, "shard", F.pmod(F.xxhash64(key), "calls").alias("call"))
     arriving = dealt.join(visitors, key).withColumn("resident", F.lit(False))
     waiting = residents.join(crowds, "shard").select(
         *residents.columns,
-        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
+        F.explode(F.sequence(F.lit(0), F.col("calls") - 1)).alias("call"),
         F.lit(True).alias("resident"),
     )
 
     def meet_both_sides(rows: pa.Table) -> pa.Table:
         return meet(rows.filter(rows["resident"]), rows.filter(pc.invert(rows["resident"])))
 
-    return union_all([waiting, arriving]).groupBy("shard", "copy").applyInArrow(meet_both_sides, schema)
+    return union_all([waiting, arriving]).groupBy("shard", "call").applyInArrow(meet_both_sides, schema)

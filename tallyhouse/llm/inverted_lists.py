@@ -37,6 +37,8 @@ _TEXT_BYTES_PER_BLOCK = 4 << 20
 _SAMPLE_ONE_IN = 64
 _COMMON_IN_SAMPLE = 8
 _MAX_COMMON_SHINGLES = 1 << 20
+# The bar for being common rises by one for each so many bytes of text, which bounds how many shingles clear it.
+_TEXT_BYTES_PER_SIGHTING = 16 << 30
 
 
 def document_profiles(texts: DataFrame, text_bytes: int, width: int, threshold: Fraction) -> DataFrame:
@@ -49,7 +51,7 @@ def document_profiles(texts: DataFrame, text_bytes: int, width: int, threshold:
     """
     partitions = shuffle_partitions(texts)
     buckets = partitions * (1 + text_bytes // (_TEXT_BYTES_PER_BUCKET * partitions))
-    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, width))
+    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, text_bytes, width))
     postings = texts.mapInArrow(
         partial(_post, width, buckets, common), "bucket int, documents binary, values binary, kind byte"
     )
@@ -61,7 +63,7 @@ def document_profiles(texts: DataFrame, text_bytes: int, width: int, threshold:
     return by_document.applyInArrow(lambda blocks: _profiles(blocks, threshold), _PROFILE_FIELDS)
 
 
-def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
+def _common_shingles(texts: DataFrame, text_bytes: int, width: int) -> pa.Table:
     """A bounded number of ``shingle`` values that seem to be on long lists, with each list's likely ``length``."""
 
     def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +76,7 @@ def _common_shingles(texts: DataFrame, width: int) -> pa.Table:
         .mapInArrow(shingles_of, "shingle long")
         .groupBy("shingle")
         .count()
-        .where(F.col("count") >= _COMMON_IN_SAMPLE)
+        .where(F.col("count") >= _COMMON_IN_SAMPLE + text_bytes // _TEXT_BYTES_PER_SIGHTING)
         .orderBy(F.desc("count"), "shingle")
         .limit(_MAX_COMMON_SHINGLES)
         .select("shingle", (F.col("count") * _SAMPLE_ONE_IN).alias("length"))
@@ -117,7 +119,7 @@ def _invert(blocks: pa.Table, buckets: int, common: pa.Table) -> pa.Table:
 
 
 def _shared_lists(documents: np.ndarray, shingles: np.ndarray) -> list[np.ndarray]:
-    """For each member of each distinct list of several documents: the member, and the list's length, name and weight."""
+    """Each member of each distinct list of several documents, with the list's length, name and weight."""
     order = np.argsort(shingles)
     is_first = run_starts(shingles[order])
     repeated = order[~(is_first & np.roll(is_first, -1))]

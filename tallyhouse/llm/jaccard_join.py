@@ -3,7 +3,7 @@
 1. Each document is reduced to the inverted lists that it shares with others
    (:mod:`tallyhouse.llm.inverted_lists`). Most share too little to go any further.
 2. The rest are cut into shards of bounded size, with likely partners side by side. A shard is searched as an
-   inverted index of its own, by DivideSkip (:mod:`tallyhouse.llm.divide_skip`).
+   inverted index of its own, by DivideSkip (:mod:`tallyhouse.llm.shard_search`).
 3. In a first pass a document searches only its own shard, in two independent cuts of the documents. The two
    overlap at random, which connects nearly all of a large group of copies in linear time.
 4. In a second pass it searches every shard that may hold a partner with which it is not yet connected.
@@ -13,29 +13,18 @@ Pairs that are already connected are skipped, which changes no group, so the lin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
-from itertools import groupby, pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.llm.arrays import Ragged, run_offsets, running_total
 from tallyhouse.llm.columns import utf8
-from tallyhouse.llm.divide_skip import InvertedIndex
-from tallyhouse.llm.grouping import components_of, look_up, materialize_like, visit_shards
+from tallyhouse.llm.grouping import components_of, look_up, materialize_like
 from tallyhouse.llm.inverted_lists import document_profiles
+from tallyhouse.llm.shard_search import ShardSearch
 from tallyhouse.scratch import materialize
 
-# Towards a shard's size, a document counts as its lists and this many more.
-_DOCUMENT_ENTRIES = 64
 _MAX_BROADCAST_KEYS = 2_000_000
-_LINK_FIELDS = "one long, other long"
 
 
 class JaccardJoin:
@@ -61,7 +50,7 @@ class JaccardJoin:
         self._documents = documents
         self._id_column = id_column
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        self._shard_entries = shard_entries
+        self._search = ShardSearch(self._threshold, shard_entries)
 
         ids, text = F.col(id_column), utf8(text_column)
         by_id = documents.groupBy(ids.alias("id")).agg(F.count("*").alias("n"), F.sum(F.length(text)).alias("bytes"))
@@ -71,7 +60,8 @@ class JaccardJoin:
 
         texts = documents.select(self._key, text.alias("text"))
         self._profiles = materialize(document_profiles(texts, text_bytes, shingle_words, self._threshold), "profiles")
-        self._components = self._connect(self._profiles.where(F.size("lists") > 0))
+        self._candidates = self._profiles.where(F.size("lists") > 0)
+        self._components = self._connect()
 
     def groups(self) -> DataFrame:
         """For each row its id, ``n_shingles``, and ``component_id``: the smallest id that links lead to."""
@@ -89,6 +79,25 @@ class JaccardJoin:
         kept = self._documents.select(self._key, F.struct("*").alias("row")).join(others, "document", "left_anti")
         return (kept if self._ids_are_keys else kept.dropDuplicates(["document"])).select("row.*")
 
+    def link_counts(self) -> DataFrame:
+        """For each row its id and ``n_links``, the number of other documents that it is similar to.
+
+        This is a search of its own, which cannot skip connected pairs. Documents that share the very same
+        shingles are searched for once, but a group of differing near copies costs the square of its size.
+        """
+        twins = self._candidates.groupBy("size", "lists", "weights", "reaches").agg(
+            F.min("document").alias("document"), F.min("anchors").alias("anchors"), F.count("*").alias("copies")
+        )
+        twins = materialize(twins, "twins")
+        part, whole = self._threshold.as_integer_ratio()
+        shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
+        among_twins = F.when(shared * (part + whole) >= F.col("size") * 2 * part, F.col("copies") - 1)
+        n_links = (F.zeroifnull("links") + F.zeroifnull(among_twins)).alias("n_links")
+        counted = twins.join(self._search.link_counts(twins), "document", "left").select("size", "lists", n_links)
+        linked = look_up(self._candidates, counted, "size", "lists").select("document", "n_links")
+        alone = self._profiles.where(F.size("lists") == 0).select("document", F.lit(0))
+        return self._with_ids(linked.union(alone)).select(F.col("id").alias(self._id_column), "n_links")
+
     def _with_ids(self, rows: DataFrame) -> DataFrame:
         """Rows about a ``document``, once for each of its rows in the input, with that row's ``id``."""
         if self._ids_are_keys:
@@ -104,121 +113,12 @@ class JaccardJoin:
         led = look_up(members, members.groupBy("component").agg(first), "component")
         return led.selectExpr("document", "first.document AS leader", "first.id AS leader_id")
 
-    def _connect(self, candidates: DataFrame) -> DataFrame:
+    def _connect(self) -> DataFrame:
         """Each linked ``document`` with the least one of its ``component``."""
-        first_links = self._search_own_shards(candidates)
-        known = components_of(first_links).toDF("document", "component")
-        members = candidates.join(known, "document", "left").withColumn("component", F.coalesce("component", "document"))
-        later_links = self._search_other_components(materialize_like(members, self._profiles, "members"))
+        known = components_of(self._search.links_within_shards(self._candidates)).toDF("document", "component")
+        component = F.coalesce("component", "document")
+        members = self._candidates.join(known, "document", "left").withColumn("component", component)
+        later_links = self._search.links_between_components(materialize_like(members, self._profiles, "members"))
         if later_links.count():
             return components_of(known.union(later_links)).toDF("document", "component")
         return known
-
-    def _search_own_shards(self, candidates: DataFrame) -> DataFrame:
-        threshold, shard_entries = self._threshold, self._shard_entries
-
-        def link_within_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _shards(shard_entries, batches):
-                yield from _link(threshold, shard, shard).to_batches()
-
-        anchor = F.explode("anchors").alias("anchor")
-        cuts = candidates.select(F.col("document").alias("component"), "size", "lists", "weights", anchor)
-        ordered = _sorted(cuts, "anchor", F.xxhash64("anchor", "component"))
-        return materialize(ordered.mapInArrow(link_within_shards, _LINK_FIELDS), "links")
-
-    def _search_other_components(self, members: DataFrame) -> DataFrame:
-        """Links between components. The documents that a component has in one shard travel together."""
-        shard_entries = self._shard_entries
-
-        def number_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, shard in enumerate(_shards(shard_entries, batches), TaskContext.get().partitionId() << 32):
-                yield from shard.append_column("shard", pa.repeat(number, len(shard))).to_batches()
-
-        ordered = _sorted(members, F.col("anchors")[0], "component", "document")
-        members = materialize(ordered.mapInArrow(number_shards, StructType([*members.schema]).add("shard", "long")), "shards")
-        trips = _trips_between_components(_cells(members)).select("shard", "component", "target").distinct()
-        visits = members.join(trips, ["shard", "component"]).selectExpr("document", "target AS shard")
-        details = members.select("document", "shard", "component", "size", "lists", "weights")
-        links = visit_shards(
-            details,
-            details.drop("shard"),
-            materialize_like(visits, members, "visits"),
-            partial(_link, self._threshold),
-            _LINK_FIELDS,
-            visitors_per_call=max(1, shard_entries // _DOCUMENT_ENTRIES // 2),
-        )
-        return materialize(links, "links")
-
-
-def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def _shards(shard_entries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut a task's documents, in their order, into shards of about so many entries."""
-
-    def numbered_runs() -> Iterator[tuple[int, pa.RecordBatch]]:
-        totals = np.zeros(1, np.int64)
-        for batch in batches:
-            totals = totals[-1] + running_total(batch["lists"].value_lengths().to_numpy() + _DOCUMENT_ENTRIES)
-            numbers = totals[:-1] // shard_entries
-            for first, end in pairwise(run_offsets(numbers)):
-                yield numbers[first], batch[first:end]
-
-    for _, runs in groupby(numbered_runs(), key=lambda run: run[0]):
-        yield pa.Table.from_batches(rows for _, rows in runs)
-
-
-def _cells(members: DataFrame) -> DataFrame:
-    """For each leading ``list`` that several components are on, its members summed up by shard and component.
-
-    ``top`` is the component of the list's largest cell.
-    """
-    leading = members.select("shard", "component", "size", "lists", F.posexplode("reaches").alias("place", "reach"))
-    cells = leading.groupBy(F.col("lists")[F.col("place")].alias("list"), "shard", "component").agg(
-        F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
-    cells = materialize_like(cells, members, "cells")
-    top = F.max_by("component", "members").alias("top")
-    lists = cells.groupBy("list").agg(top, (F.min("component") < F.max("component")).alias("is_divided"))
-    return look_up(cells, materialize_like(lists.where("is_divided"), cells, "lists"), "list")
-
-
-def _trips_between_components(cells: DataFrame) -> DataFrame:
-    """Of two components on a list, one travels to the other's shards: never the top one, and else the lesser."""
-    ranked = cells.withColumn("rank", F.struct((F.col("component") == F.col("top")).alias("is_top"), "component"))
-    hosts = ranked.groupBy("list", F.col("shard").alias("target")).agg(
-        F.max("rank").alias("host_rank"), F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
-    )
-    travellers = ranked.where(~F.col("rank.is_top"))
-    return travellers.join(hosts, "list").where("rank < host_rank AND host_size <= reach AND size <= host_reach")
-
-
-def _link(threshold: Fraction, residents: pa.Table, visitors: pa.Table) -> pa.Table:
-    """Search a shard for each visitor, and give each link that joins two components for the first time."""
-    part, whole = threshold.as_integer_ratio()
-    index = InvertedIndex(Ragged.from_lists(residents["lists"]))
-    sizes, resident_weights = residents["size"].to_numpy(), Ragged.from_lists(residents["weights"])
-    shared = resident_weights.sums(resident_weights.values)
-    components = np.concatenate([residents["component"], visitors["component"]])
-    resident_components = components[: len(residents)]
-
-    def next_wanted(first: int) -> int | None:
-        place = wanted.searchsorted(first)
-        return int(wanted[place]) if place < len(wanted) else None
-
-    links = []
-    queries = zip(visitors["size"].to_pylist(), *map(Ragged.from_lists, visitors.select(["lists", "weights"])))
-    for visitor, (size, lists, weights) in enumerate(queries, start=len(residents)):
-        needed = -(-part * (sizes + size) // (part + whole))
-        is_possible = needed <= np.minimum(shared, weights.sum())
-        wanted = np.flatnonzero(is_possible & (resident_components != components[visitor]))
-        if not len(wanted):
-            continue
-        for resident, overlap in index.search(lists, weights, int(needed[wanted].min()), next_wanted):
-            if overlap >= needed[resident]:
-                one, other = components[visitor], components[resident]
-                links.append((one, other))
-                components[components == one] = other
-                wanted = wanted[resident_components[wanted] != other]
-    return pa.table([*np.array(links, np.int64).reshape(-1, 2).T], ["one", "other"])

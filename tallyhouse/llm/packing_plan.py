@@ -79,7 +79,7 @@ class _Stock:
         return repeats
 
     def exact_pattern(self, first: int) -> Pattern | None:
-        """A full sequence that starts with a length. While three pieces cannot close it, the longest that fits joins."""
+        """A full sequence that starts with a length. Until three pieces can close it, the longest fitting joins."""
         spare, pattern, gap, length = self.counts.copy(), [], self.capacity, first
         while True:
             pattern.append(length)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.annuli import LOWEST_SCORE, padded, score_bound, search_segment
+from tallyhouse.llm.annuli import LOWEST_SCORE, RESULT_COLUMNS, padded, score_bound, search_segment
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.columns import is_finite_vector, whole_quotient
 from tallyhouse.llm.grouping import bounded_sample, look_up, visit_shards
@@ -95,7 +95,7 @@ class PivotIndex:
                 visitors.select("query", "id", "vector", "floor"),
                 visits,
                 partial(search_segment, self.pivots, k),
-                "query long, id long, neighbor long, score long",
+                ", ".join(f"{name} long" for name in RESULT_COLUMNS),
                 queries_per_call,
             )
 
@@ -130,7 +130,8 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
         matrix = padded(vectors, pivots.shape[1]).astype(float)
         distances = np.column_stack([np.linalg.norm(matrix - pivot, axis=1) for pivot in pivots])
         lists = Ragged.of_lengths(distances.ravel(), [len(pivots)] * len(matrix)).to_lists()
-        fields = [np.linalg.norm(matrix, axis=1), lists, distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)]
+        nearest = distances.argmin(axis=1).astype(np.int32)
+        fields = [np.linalg.norm(matrix, axis=1), lists, nearest, distances.min(axis=1)]
         return pa.StructArray.from_arrays(fields, ["norm", "distances", "pivot", "radius"])
 
     return rows.withColumn("measures", measure("vector")).select("id", "vector", "measures.*")

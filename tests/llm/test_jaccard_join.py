@@ -15,6 +15,7 @@ from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.divide_skip import InvertedIndex
 from tallyhouse.llm.jaccard_join import JaccardJoin
 from tallyhouse.llm.words import shingle_sets, word_hashes
+from tests.compare import bag
 from tests.llm.corpus import DOCUMENT_FIELDS, awkward_documents, edited, prose, words
 
 
@@ -23,16 +24,24 @@ def shingles(text: str | None, width: int = 5) -> set[tuple[bytes, ...]]:
     return {tuple(parts[first : first + width]) for first in range(max(len(parts) - width + 1, bool(parts)))}
 
 
-def brute_force(rows, threshold=Fraction(4, 5), width=5) -> Counter:
-    sets = [shingles(text, width) for _, text in rows]
-    groups = [{number} for number in range(len(rows))]
+def brute_force(rows, threshold=Fraction(4, 5), width=5) -> tuple[Counter, Counter]:
+    """The rows of ``groups`` and of ``link_counts``, from all pairs. Equal rows are one document."""
+    keys, sets = [key for key, _ in rows], [shingles(text, width) for _, text in rows]
+    groups, similar = [{number} for number in range(len(rows))], [{row} for row in rows]
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
-        if other not in groups[one] and (shared := len(first & second)):
-            if shared >= threshold * (len(first) + len(second) - shared):
-                for member in (merged := groups[one] | groups[other]):
-                    groups[member] = merged
-    smallest = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
-    return Counter(zip((key for key, _ in rows), map(len, sets), smallest, strict=True))
+        shared = len(first & second)
+        if shared and shared * threshold.denominator >= threshold.numerator * (len(first) + len(second) - shared):
+            similar[one].add(rows[other])
+            similar[other].add(rows[one])
+            for member in (merged := set() if other in groups[one] else groups[one] | groups[other]):
+                groups[member] = merged
+    smallest = [min({keys[member] for member in group} - {None}, default=None) for group in groups]
+    links = [len(documents) - 1 for documents in similar]
+    return Counter(zip(keys, map(len, sets), smallest, strict=True)), Counter(zip(keys, links, strict=True))
+
+
+def found_by(join: JaccardJoin) -> tuple[Counter, Counter]:
+    return bag(join.groups()), bag(join.link_counts())
 
 
 @settings(deadline=None)
@@ -68,24 +77,24 @@ def crowded_corpus() -> list[tuple[int, str]]:
     return [(int(key), text) for key, text in zip(np.random.default_rng(0).permutation(len(texts)), texts, strict=True)]
 
 
-@pytest.mark.parametrize(("threshold", "width", "shard_entries"), [(Fraction(4, 5), 5, 8000), (Fraction(19, 20), 2, 1 << 16)])
+@pytest.mark.parametrize(("threshold", "width", "shard_entries"), [("0.8", 5, 8000), ("0.95", 2, 1 << 16)])
 def test_groups_equal_brute_force(frame, hot_keys, threshold, width, shard_entries):
     rows = crowded_corpus()
     join = JaccardJoin(frame(rows, DOCUMENT_FIELDS), float(threshold), width, shard_entries=shard_entries)
-    expected = brute_force(rows, threshold, width)
-    assert Counter(map(tuple, join.groups().collect())) == expected
-    assert sorted(row.doc_id for row in join.representatives().collect()) == sorted({group for *_, group in expected})
+    groups, links = brute_force(rows, Fraction(threshold), width)
+    assert found_by(join) == (groups, links)
+    assert sorted(row.doc_id for row in join.representatives().collect()) == sorted({group for *_, group in groups})
 
 
 def test_awkward_rows(frame):
     rows = awkward_documents() + [(None, "twice"), (7000, edited(prose(30_000, 99), 100, 1)), (7001, "No ID")]
     documents = frame(rows, DOCUMENT_FIELDS).withColumns({name: F.lit("x") for name in ("document", "size", "row")})
     join = JaccardJoin(documents)
-    assert Counter(map(tuple, join.groups().collect())) == brute_force(rows)
+    assert found_by(join) == brute_force(rows)
     kept = {row for row in rows if row[0] != 2**63 - 1} - {(None, "twice"), (None, "no id")}
-    assert Counter(map(tuple, join.representatives().collect())) == Counter((*row, "x", "x", "x") for row in kept)
+    assert bag(join.representatives()) == Counter((*row, "x", "x", "x") for row in kept)
 
 
 def test_an_empty_table_has_no_groups(frame):
     join = JaccardJoin(frame([], DOCUMENT_FIELDS))
-    assert join.groups().collect() == join.representatives().collect() == []
+    assert join.groups().collect() == join.link_counts().collect() == join.representatives().collect() == []

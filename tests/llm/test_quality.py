@@ -34,7 +34,7 @@ def test_sites_sway_doubtful_documents_by_how_much_is_known_of_them(frame, hot_k
     ]
     rows += [("https://large.example/news/1", SURE)] * 200 + [("https://large.example/ads/1", -SURE)] * 60
     rows += [("https://sparse.example/news/1", SURE), ("https://large.example/ads/fine", SURE)]
-    doubtful = ["large.example/news/", "large.example/ads/", "LARGE.example/new/", "sparse.example/news/", "new.example/"]
+    doubtful = "large.example/news/ large.example/ads/ LARGE.example/new/ sparse.example/news/ new.example/".split()
     rows += [(f"https://{site}?", 0.0) for site in doubtful] + [(None, 0.0), ("https://new.example/empty", None)]
     pages, site = frame(rows, "url string, evidence double"), site_of_url("url")
 
@@ -60,7 +60,7 @@ def test_awkward_rows(frame, tmp_path):
     labels = [(n, int(n % 4 > 0)) for n in range(40)] + [(1, 1), (2, None), (None, 0), (100, 1), (999, 0)]
     rows += [(100, None, "s0", "en"), (101, " \n", None, None), *[(102, prose(100_000, 1), None, "en")] * 2]
     rows += [(None, prose(80, 7), "s1", None)]
-    expected = [(None, True), *((n, n % 4 > 0) for n in range(60)), (100, False), (101, False), (102, True), (102, True)]
+    expected = [(None, True), *((n, n % 4 > 0) for n in range(60)), (100, False), (101, False)] + [(102, True)] * 2
     assert verdicts(frame, tmp_path, rows, labels) == expected
 
 

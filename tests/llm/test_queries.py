@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ import corpus_pipeline
 from tallyhouse.llm import queries
 from tallyhouse.registry import defining_sql, queries_in
 from tallyhouse.scratch import materialize
+from tests.compare import assert_matches_sql
 from tests.llm.corpus import edited, prose
 
 FIELDS = "doc_id long, text string, lang string, source string"
@@ -20,18 +20,15 @@ WITH_SQL = {name: query for name, query in queries_in(queries).items() if defini
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_a_query_gives_what_its_sql_states(spark, small_data, name):
-    database = duckdb.connect()
-    for table in ("documents", "embeddings", "pages"):
-        database.read_parquet(f"{small_data}/{table}.parquet").create_view(table)
-    expected, found = database.sql(defining_sql(WITH_SQL[name])), WITH_SQL[name](spark, small_data)
-    assert found.columns == expected.columns
-    assert Counter(map(tuple, found.collect())) == Counter(expected.fetchall())
+    assert_matches_sql(WITH_SQL[name](spark, small_data), defining_sql(WITH_SQL[name]), small_data)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, frame, tmp_path):
     # The junk is made up for the test.
-    clean = [(n, prose(150, n), "en", "large" if n < 40 else None) for n in range(50)] + [(50, prose(3000, 50), None, "x")]
-    copies = [(100 + n, edited(clean[n][1], n % 2, n), "en", "x") for n in range(10)] + [clean[20], (None, *clean[21][1:])]
+    clean = [(n, prose(150, n), "en", "large" if n < 40 else None) for n in range(50)]
+    clean += [(50, prose(3000, 50), None, "x")]
+    copies = [(100 + n, edited(clean[n][1], n % 2, n), "en", "x") for n in range(10)]
+    copies += [clean[20], (None, *clean[21][1:])]
     junk = [(200 + n, "BUY!! NOW!! " * (70 + n), "en", "large") for n in range(12)] + [(300, None, None, None)]
     labels = [(row[0], 1) for row in clean[::2]] + [(row[0], 0) for row in junk[:8]]
     frame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))

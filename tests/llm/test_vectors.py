@@ -14,6 +14,7 @@ from tallyhouse.llm import annuli
 from tallyhouse.llm.pivot_index import PivotIndex, quantize
 from tallyhouse.llm.subspace_grid import Subspaces, squared_norms
 from tallyhouse.llm.subspace_join import embedding_duplicates
+from tests.compare import assert_rows
 
 FIELDS = "vec_id long, embedding array<double>, label int"
 UNUSABLE = [None, [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
@@ -49,7 +50,7 @@ def test_links_and_groups_equal_brute_force(frame, hot_keys):
     expected = [(key, links - 1, groups[key], groups[key] == key) for key, links in enumerate(linked.sum(axis=1))]
 
     embeddings = frame(zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True), FIELDS)
-    assert sorted(map(tuple, embedding_duplicates(embeddings, 0.93, within="label", cell_rows=25).collect())) == expected
+    assert_rows(embedding_duplicates(embeddings, 0.93, within="label", cell_rows=25), expected)
 
 
 def test_awkward_embeddings(frame):
@@ -59,13 +60,13 @@ def test_awkward_embeddings(frame):
     embeddings = frame(rows, FIELDS).withColumns({name: F.lit("x") for name in ("id", "vector", "kept")})
     expected = [(1, 4, 1, True), (1, 4, 1, True), (2, 4, 1, False), (None, 4, 1, False), (3, 4, 1, False)]
     expected += [(key, 0, key, True) for key, _, _ in rows[5:]]
-    assert Counter(map(tuple, embedding_duplicates(embeddings, 0.93, within="label").collect())) == Counter(expected)
+    assert_rows(embedding_duplicates(embeddings, 0.93, within="label"), expected)
     assert embedding_duplicates(frame([], FIELDS), 0.93).collect() == []
 
 
 def top_k(rows, is_query, k) -> Counter:
     usable = [
-        (key, [math.floor(256 * x) for x in vector])
+        (key, [min(math.floor(256 * x), 2**63 - 1) for x in vector])
         for key, vector, _ in rows
         if key is not None and not any(vector is odd for odd in UNUSABLE)
     ]
@@ -86,7 +87,8 @@ def search(frame, rows, is_query, k, **settings) -> Counter:
 def test_top_k_equals_brute_force(frame, hot_keys):
     draw = np.random.default_rng(2)
     clustered = draw.standard_normal((8, 6))[draw.integers(0, 8, 900)] + 0.2 * draw.standard_normal((900, 6))
-    vectors = draw.permutation(np.vstack([clustered * draw.uniform(0.2, 2, (900, 1)), np.tile(3 * clustered[0], (450, 1))]))
+    ties = np.tile(3 * clustered[0], (450, 1))
+    vectors = draw.permutation(np.vstack([clustered * draw.uniform(0.2, 2, (900, 1)), ties]))
     rows = [(key, vector, 0) for key, vector in enumerate(vectors.tolist())]
 
     def is_query(key):
@@ -97,7 +99,8 @@ def test_top_k_equals_brute_force(frame, hot_keys):
 
 @pytest.mark.parametrize("count", [0, 1, 99])
 def test_top_k_of_awkward_rows(frame, count):
-    vectors = [[1.0, 2.0], [-1.0, -0.001], [], [0.0, 0.0], [3.0], [1.0, 2.0, 5.0], [1e12, 0.004], [2e12, 1.0], *UNUSABLE]
+    vectors = [[1.0, 2.0], [-1.0, -0.001], [], [0.0, 0.0], [3.0], [1.0, 2.0, 5.0], *UNUSABLE]
+    vectors += [[1e12, 0.004], [2e12, 1.0], [0.0, 0.0, 1e38]]
     rows = [*((key, vector, None) for key, vector in enumerate(vectors)), (0, [1.0, 2.0], 1), (None, [9.0], 1)][:count]
     assert search(frame, rows, lambda key: key >= 0, 20) == top_k(rows, lambda key: key >= 0, 20)
 
