@@ -16,12 +16,13 @@ from tallyhouse.plans.backfill import upsert_latest
 from tallyhouse.schemas import TEXT, TableSpec, struct_of
 from tallyhouse.scratch import materialize
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.snapshots import SnapshotSource, pending_snapshots
+from tallyhouse.sources.snapshots import SnapshotSource, every_batch, pending_snapshots
 from tallyhouse.warehouse.base import Warehouse
 from tallyhouse.warehouse.table import ParquetTable
 
 QUARANTINE_SCHEMA = struct_of(table_name=TEXT, folder_name=TEXT, file_name=TEXT, reason=TEXT, id=TEXT, row_json=TEXT)
-_COUNTS = ("rows_before", "rows_read", "repeats_dropped", "null_id_rows", "conflict_rows", "new_ids")
+_BATCH = ["table_name", "folder_name"]
+_COUNTS = ("rows_read", "repeats_dropped", "null_id_rows", "conflict_rows", "new_ids")
 
 
 def load_with_quarantine(
@@ -35,29 +36,28 @@ def load_with_quarantine(
     spark = warehouse.spark
     warehouse.create()
     pending = pending_snapshots(source.complete_snapshots(), warehouse.ledger())
-    triages = side_by_side(spark, lambda spec: _Triage(source, pending, warehouse, spec), warehouse.tables)
+    triage = _Triage(source, pending, warehouse)
     # The account is settled before the tables change under it.
-    entries = stack_tables({triage.spec.name: triage.account_entries() for triage in triages})
-    account = materialize(_settle(entries), "quarantine-account")
+    account = materialize(_settle(triage.account_entries()), "quarantine-account")
     if pending.isEmpty():
         return account
 
     last_folders = dict(account.where("rows_loaded > 0").groupBy("table_name").agg(F.max("folder_name")).collect())
 
-    def load(triage: _Triage) -> None:
-        upsert_latest(warehouse, triage.spec, triage.good_rows(), last_folders.get(triage.spec.name), triage.spans)
+    def load(spec: TableSpec) -> None:
+        rows, spans = (found.where(F.col("table_name") == spec.name) for found in (triage.good_rows(), triage.spans))
+        upsert_latest(warehouse, spec, rows, last_folders.get(spec.name), spans)
 
     quarantine = ParquetTable(spark, quarantine_location, QUARANTINE_SCHEMA, partition_by="folder_name")
-    bad_rows = stack_tables({triage.spec.name: triage.bad_rows() for triage in triages})
-    quarantine.replace_partitions(quarantine.write_folders(bad_rows), quarantine.partitions_among(pending))
-    side_by_side(spark, load, triages)
+    quarantine.replace_partitions(quarantine.write_folders(triage.bad_rows()), quarantine.partitions_among(pending))
+    side_by_side(spark, load, warehouse.tables)
     warehouse.record(pending, run_time)
     return account
 
 
 def _settle(entries: DataFrame) -> DataFrame:
     """Per batch, where its rows went and how large its table is once it has been applied."""
-    counts = entries.groupBy("table_name", "folder_name").agg(*(total(name).alias(name) for name in _COUNTS))
+    counts = entries.groupBy(*_BATCH).agg(*(total(name).alias(name) for name in _COUNTS))
     set_aside = F.col("repeats_dropped") + F.col("null_id_rows") + F.col("conflict_rows")
     so_far = Window.partitionBy("table_name").orderBy("folder_name")
     return counts.select(
@@ -68,52 +68,53 @@ def _settle(entries: DataFrame) -> DataFrame:
         "repeats_dropped",
         "null_id_rows",
         "conflict_rows",
-        (F.col("rows_before") + F.sum("new_ids").over(so_far)).alias("rows_after"),
-    )
+        F.sum("new_ids").over(so_far).alias("rows_after"),
+    ).where(F.col("folder_name").isNotNull())
 
 
 class _Triage:
-    """One table's rows in several snapshots, and a verdict on the few keys among them that are in doubt."""
-
-    def __init__(self, source: SnapshotSource, folders: DataFrame, warehouse: Warehouse, spec: TableSpec) -> None:
-        self.spec = spec
-        self.folders = folders
-        self.rows_before = warehouse.row_count(spec)
-        self.delivered = spec.as_delivered()
-        self.rows = source.snapshot_rows(self.delivered, folders)
-        suspects = suspect_rows(self.rows, spec.key, ["folder_name"])
-        self.verdicts = materialize(collapse_copies(suspects, self.delivered, ["folder_name"]), "key-verdicts")
-        self.has_key = F.col(spec.key).isNotNull()
-        self.batch_keys = HotKeys(self.rows, spec.key, "folder_name")
-        self.spans = materialize(self._key_spans(warehouse.read(spec)), "key-spans")
+    """The rows of several snapshots, and a verdict on the few keys among them that are in doubt.
+
+    All tables are stacked and judged together, so that each step is one job and not one per table.
+    """
+
+    def __init__(self, source: SnapshotSource, folders: DataFrame, warehouse: Warehouse) -> None:
+        self.tables = {spec.name: spec.as_delivered() for spec in warehouse.tables}
+        self.batches = every_batch(folders, self.tables)
+        self.rows = stack_tables({name: source.snapshot_rows(spec, folders) for name, spec in self.tables.items()})
+        self.stacked = TableSpec("batches", self.rows.drop(*_BATCH, "mode_name", "file_name").schema)
+        self.has_key = F.col("id").isNotNull()
+        self.batch_keys = HotKeys(self.rows, "id", *_BATCH)
+        suspects = suspect_rows(self.rows, "id", _BATCH)
+        self.verdicts = materialize(collapse_copies(suspects, self.stacked, _BATCH), "key-verdicts")
+        self.spans = materialize(self._key_spans(warehouse.all_rows()), "key-spans")
 
     def good_rows(self) -> DataFrame:
         """One row for each key of each batch whose rows all agree."""
         undoubted = self._rows_against(self.verdicts, "left_anti")
         cleared = self.verdicts.where(self.has_key & F.col("agreed"))
-        return union_all(rows.select("folder_name", *self.delivered.columns) for rows in (undoubted, cleared))
+        return union_all(rows.select(*_BATCH, *self.stacked.columns) for rows in (undoubted, cleared))
 
     def bad_rows(self) -> DataFrame:
         keyless = self.rows.where(~self.has_key)
         conflicting = self._rows_against(self.verdicts.where("NOT agreed"), "left_semi")
-        return keyless.unionByName(conflicting).select(
-            "folder_name",
-            "file_name",
-            F.when(self.has_key, "conflict").otherwise("null_id").alias("reason"),
-            F.col(self.spec.key).alias("id"),
-            F.to_json(F.struct(*self.delivered.columns), LOSSLESS_JSON).alias("row_json"),
+        as_json = (
+            F.when(F.col("table_name") == name, F.to_json(F.struct(*spec.columns), LOSSLESS_JSON))
+            for name, spec in self.tables.items()
         )
+        reason = F.when(self.has_key, "conflict").otherwise("null_id")
+        return keyless.unionByName(conflicting).withColumns({"reason": reason, "row_json": F.coalesce(*as_json)})
 
     def account_entries(self) -> DataFrame:
-        """Contributions to each folder's counts."""
-        copies, agreed = F.col("occurrences"), F.col("agreed")
-        first_folder = F.format_string("%010d", "first_folder_no").alias("folder_name")
+        """Contributions to each batch's counts. The stored keys count as new in a batch without a folder."""
+        copies, agreed, first = F.col("occurrences"), F.col("agreed"), F.col("first_folder_no")
+        first_folder = F.when(first >= 0, F.format_string("%010d", first)).alias("folder_name")
         entries = [
-            self.folders.select("folder_name", F.lit(self.rows_before).alias("rows_before")),
-            self.rows.select("folder_name", F.lit(1).alias("rows_read")),
-            self.spans.where("first_folder_no >= 0").select(first_folder, F.lit(1).alias("new_ids")),
+            self.batches,
+            self.rows.select(*_BATCH, F.lit(1).alias("rows_read")),
+            self.spans.select("table_name", first_folder, F.lit(1).alias("new_ids")),
             self.verdicts.select(
-                "folder_name",
+                *_BATCH,
                 F.when(self.has_key & agreed, copies - 1).alias("repeats_dropped"),
                 F.when(~self.has_key, copies).alias("null_id_rows"),
                 F.when(self.has_key & ~agreed, copies).alias("conflict_rows"),
@@ -123,10 +124,9 @@ class _Triage:
 
     def _key_spans(self, stored: DataFrame) -> DataFrame:
         """The first and the last folder that loads each key. Stored keys count as first seen before any folder."""
-        number = F.col("folder_name").try_cast("long").alias("number")
-        sightings = self.good_rows().select(self.spec.key, number).union(stored.select(self.spec.key, F.lit(-1)))
-        ends = F.min("number").alias("first_folder_no"), F.max("number").alias("folder_no")
-        return sightings.groupBy(self.spec.key).agg(*ends).where("folder_no >= 0")
+        loaded = self.good_rows().select("id", "table_name", F.col("folder_name").try_cast("long").alias("number"))
+        sightings = loaded.union(stored.select("id", "table_name", F.lit(-1))).groupBy("id", "table_name")
+        return sightings.agg(F.min("number").alias("first_folder_no"), F.max("number").alias("folder_no"))
 
     def _rows_against(self, verdicts: DataFrame, how: str) -> DataFrame:
         keys = verdicts.select(*self.batch_keys.columns)
