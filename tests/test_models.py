@@ -166,7 +166,8 @@ def test_planted_oddities_rank_first_each_for_its_own_reason(frame, hot_keys):
 def test_the_forecast_grows_smoothly_with_its_history_and_uses_all_of_it(frame):
     def forecast(daily_counts: list[int]) -> float:
         times = (datetime(2024, 1, 1) - timedelta(days=age) for age in range(len(daily_counts), 0, -1))
-        rows = [("c", "succeeded", None, time, "usd", 100) for time, count in zip(times, daily_counts) for _ in range(count)]
+        created = (time for time, count in zip(times, daily_counts) for _ in range(count))
+        rows = [("c", "succeeded", None, time, "usd", 100) for time in created]
         return forecast_revenue(frame(rows, CHARGES.schema), date(2024, 1, 1)).agg(F.sum("forecast")).first()[0]
 
     rising = [*range(1, 57)]

@@ -38,10 +38,8 @@ def test_key_violations(result):
         *(delivered(folder, key) for folder, key in ((FIRST, "b"), (FIRST, "B"), (SECOND, "b"))),
         delivered(FIRST, "b", mode_name="testmode"),
     ]
-    assert_rows(
-        result("key_violations", export_products=products),
-        [("products", FIRST, "copied", 2, 2, 1), ("products", UNFINISHED, "", 3, 1, 2), ("products", FIRST, None, 1, 1, 1)],
-    )
+    expected = [(FIRST, "copied", 2, 2, 1), (UNFINISHED, "", 3, 1, 2), (FIRST, None, 1, 1, 1)]
+    assert_rows(result("key_violations", export_products=products), [("products", *row) for row in expected])
 
 
 def test_revenue_by_product(result):
@@ -58,7 +56,8 @@ def test_revenue_by_product(result):
         prices=[("p", "tea")],
         products=[("tea", "Tea")],
     )
-    expected = [("usd", "tea", "Tea", 65, 2), ("usd", None, None, 38, 3), ("eur", "tea", "Tea", 1, 1), ("eur", None, None, 0, 1)]
+    expected = [("usd", "tea", "Tea", 65, 2), ("usd", None, None, 38, 3)]
+    expected += [("eur", "tea", "Tea", 1, 1), ("eur", None, None, 0, 1)]
     assert_rows(revenue, [(date(2024, 1, 1), *row) for row in expected])
 
 
@@ -107,7 +106,8 @@ def test_line_item_change_feed(result):
 
 def test_charge_history(result):
     charges = [delivered(folder, "returns", amount=amount) for folder, amount in zip(COMPLETE, (1, 1, None, 1))]
-    charges += [delivered(folder, "doubtful", amount=n) for folder, n in ((FIRST, 5), (SECOND, 6), (SECOND, 7), (FOURTH, 5))]
+    contradictory = [(FIRST, 5), (SECOND, 6), (SECOND, 7), (FOURTH, 5)]
+    charges += [delivered(folder, "doubtful", amount=amount) for folder, amount in contradictory]
     assert_rows(
         result("charge_history", export_charges=charges).select("id", "version_no", "amount", "valid_from", "valid_to"),
         [
