@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Ragged, ranges, run_offsets, running_total, text_slices
+from tallyhouse.llm.arrays import Ragged, ranges, run_offsets, run_starts, running_total, text_slices
 from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.tokenization import TOKEN_ID, TOKENIZER_SLICE_BYTES, ChunkCache, Vocabulary, tokenizer_tasks
 
@@ -57,6 +57,9 @@ class ArrayMerger:
         letters = {ord(token): number for token, number in ids.items() if len(token) == 1}
         self._letter_ids = np.zeros(max(letters) + 1, np.int64)
         self._letter_ids[list(letters)] = list(letters.values())
+        self._joinable = np.zeros((len(self._letter_ids),) * 2, bool)
+        for before, after in rules:
+            self._joinable[ord(before[-1]), ord(after[0])] = True
         self._splitter = vocabulary.tokenizer().pre_tokenizer
         self._special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
@@ -76,12 +79,18 @@ class ArrayMerger:
         letters = np.frombuffer("".join(pretokens).encode("utf-32-le"), "<u4")
         symbols = Ragged.of_lengths(self._letter_ids[letters], [*map(len, pretokens)])
         symbols.values[symbols.offsets[list(special_at)]] = list(special_at.values())
-        survivors = self._merge(symbols)
+
+        # Between two letters that no rule joins, a pre-token falls apart, so a very long one needs few steps.
+        starts = run_starts(symbols.owners())
+        starts[1:] |= ~self._joinable[letters[:-1], letters[1:]]
+        survivors = symbols.where(self._merge(symbols.values, np.cumsum(starts)))
         return Ragged(survivors.values.astype(TOKEN_ID), survivors.offsets[offsets])
 
-    def _merge(self, pretokens: Ragged) -> Ragged:
-        """Merge in place. ``ranks`` holds, for each active symbol, the rank of the pair that it starts."""
-        symbols, owners = pretokens.values, pretokens.owners()
+    def _merge(self, symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Merge the symbols of each owner in place, and tell which survive.
+
+        ``ranks`` holds, for each active symbol, the rank of the pair that it starts.
+        """
         survives = np.ones(len(symbols), bool)
         active = np.arange(len(symbols))
         ranks = self._ranks(symbols, owners, active, active)
@@ -97,7 +106,7 @@ class ArrayMerger:
             active, ranks = active[stays], ranks[stays]
             changed = np.concatenate([merged[merged > 0] - 1, merged])
             ranks[changed] = self._ranks(symbols, owners, active, changed)
-        return pretokens.where(survives)
+        return survives
 
     def _ranks(self, symbols: np.ndarray, owners: np.ndarray, active: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The ranks of the pairs that start at some places among the active symbols."""

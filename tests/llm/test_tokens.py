@@ -64,7 +64,7 @@ def test_array_merging_leaves_the_librarys_tokens(byte_vocabulary):
     def check(texts):
         assert [ids.tolist() for ids in cache.ids(as_bytes(texts))] == library_ids(tokenizer, texts)
 
-    check([*AWKWARD_TEXTS[1:], prose(2000, 1), prose(3000, 2).replace(" ", "").replace(".", "")])
+    check([*AWKWARD_TEXTS[1:], prose(2000, 1), prose(100_000, 2).replace(" ", "").replace(".", "")])
     settings(max_examples=150, deadline=None)(given(TEXTS)(check))()
 
 
