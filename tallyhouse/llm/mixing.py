@@ -163,8 +163,10 @@ class Mix:
         """
         taken = self._taken().where(F.col("taken") > 0)
         copies = taken.groupBy("document").agg(F.round(F.sum("taken") / F.max("size")).cast("long").alias("copies"))
+        # With the very type of the stored key, the window and the join share one shuffle of the texts.
+        identity = self._mixer._identity().cast(copies.schema["document"].dataType)
         return (
-            documents.select(self._mixer._identity().alias("document"), F.struct("*").alias("row"))
+            documents.select(identity.alias("document"), F.struct("*").alias("row"))
             .withColumn("nth", F.row_number().over(Window.partitionBy("document").orderBy("document")))
             .where(F.col("nth") == 1)
             .join(copies.where(F.col("copies") > 0), "document")

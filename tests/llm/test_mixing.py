@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -79,6 +80,12 @@ def test_applying_a_mix_repeats_and_drops_whole_rows(mix, documents):
         assert words[source] == pytest.approx(TARGETS[source], abs=longest / 2 + 1)
 
 
+def test_applying_a_mix_shuffles_the_texts_once(mix, documents, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    mix.apply(documents).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1
+
+
 def test_the_seed_and_not_the_partitioning_selects_the_blocks(frame):
     documents = frame([(number, f"s{number % 3}", "word " * 300) for number in range(90)], FIELDS)
     weights = frame([("s0", 1.0), ("s1", 4.0), ("absent", 9.0)], "source string, weight double")
