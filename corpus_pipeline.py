@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jaccard_join import JaccardJoin
-from tallyhouse.llm.queries import fit_classifier, judge_quality, pack_documents, plan_mix
+from tallyhouse.llm.queries import fit_classifier, judge_quality, pack_documents, plan_mix, use_small_batches
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import Dataset
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their text and site together mark as poor, and those without words."""
+    use_small_batches(spark)
     classifier = fit_classifier(docs, sf_dir)
     wrapped = docs.select(F.struct("*").alias("document"), "source", "lang")
     return judge_quality(wrapped, classifier.evidence("document.text"), classifier).where("keep").select("document.*")
@@ -24,6 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id."""
+    use_small_batches(spark)
     return JaccardJoin(docs).representatives()
 
 
@@ -34,6 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document, repeats included, its place in a training sequence."""
+    use_small_batches(spark)
     return pack_documents(docs)
 
 

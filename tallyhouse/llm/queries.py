@@ -36,6 +36,9 @@ SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
 SOURCE_WEIGHT_CYCLE = [1.0, 2.0, 3.0]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
+
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses: by the key phrases alone (the ``base`` columns), and by all templates.
@@ -43,7 +46,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     ``score`` is the greatest share of any match that is its template's own wording, and 0 without a match.
     """
     phrases = [Template(label, phrase, name="key phrase") for label, phrase in KEY_PHRASES.items()]
-    scanned = with_license_scan(Dataset(spark, data_dir).table("documents"), phrases + standard_templates())
+    scanned = with_license_scan(_documents(spark, data_dir), phrases + standard_templates())
     matches = F.col("license_scan.matches")
     base = F.filter(matches, lambda match: match.template == "key phrase")
     exact_shares = F.transform(matches, lambda match: match.n_exact / match.n_words)
@@ -66,7 +69,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by its text, by its site and by both, and whether to keep it."""
-    documents = Dataset(spark, data_dir).table("documents")
+    documents = _documents(spark, data_dir)
     classifier = fit_classifier(documents, data_dir)
     weighed = documents.select("doc_id", "source", "lang", classifier.evidence("text").alias("evidence"))
     return judge_quality(materialize(weighed, "evidence"), F.col("evidence"), classifier).drop("evidence")
@@ -83,7 +86,7 @@ def stored_token_ids(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents to a token store, look each up by its id, and give its place, length and checksum."""
-    documents = Dataset(spark, data_dir).table("documents")
+    documents = _documents(spark, data_dir)
     output = output or scratch_folder(spark, "token-store")
     TokenStore.write(documents, output, Vocabulary(tokenizer_file(WORD_VOCABULARY, tokenizer_dir)), end_id=2)
     return _with_checksum(TokenStore.open(output, spark).lookup(documents))
@@ -91,14 +94,13 @@ def stored_token_ids(
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each piece of each document with its checksum and its place in a training sequence."""
-    return pack_documents(Dataset(spark, data_dir).table("documents"), tokenizer_dir)
+    return pack_documents(_documents(spark, data_dir), tokenizer_dir)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes."""
-    return plan_mix(Dataset(spark, data_dir).table("documents")).documents().select(
-        "doc_id", "size", "source_size", "target", "taken", "source"
-    )
+    taken = plan_mix(_documents(spark, data_dir)).documents()
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -112,16 +114,24 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.8 on five-word shingles."""
-    return JaccardJoin(Dataset(spark, data_dir).table("documents")).groups()
+    return JaccardJoin(_documents(spark, data_dir)).groups()
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is over the token limit."""
     vocabulary = Vocabulary(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    counted = with_token_counts(Dataset(spark, data_dir).table("documents"), vocabulary)
+    counted = with_token_counts(_documents(spark, data_dir), vocabulary)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's default is 64 MB, of which each task then keeps several copies outside the heap.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+
+
 def fit_classifier(documents: DataFrame, data_dir: str) -> TextClassifier:
     return TextClassifier.fit(documents, Dataset(documents.sparkSession, data_dir).table("labels"))
 
@@ -142,6 +152,11 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return pack(_with_checksum(cut_pieces(documents, vocabulary, end_id=0, capacity=SEQUENCE_TOKENS)), SEQUENCE_TOKENS)
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return Dataset(spark, data_dir).table("documents")
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

@@ -26,7 +26,7 @@ TOKEN_ID = np.dtype("<u4")
 # Looking chunks up costs as much as the cache holds, so texts are best given in slices of about its size.
 TOKENIZER_SLICE_BYTES = 4 << 20
 
-_CACHE_BYTES = 7 << 20
+_CACHE_BYTES = 6 << 20
 _BYTES_PER_TASK = 32 << 20
 _MAX_TASKS = 1 << 24
 _NEW_CHUNKS_AT_ONCE = 16_384
