@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -131,5 +133,15 @@ def scramble(numbers: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def release_free_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark reuses Python workers, and Arrow's allocator and the C library's would each keep their own peak.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

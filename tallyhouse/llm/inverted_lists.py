@@ -21,7 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Ragged, run_offsets, run_starts, running_total, scramble, text_slices
+from tallyhouse.llm.arrays import (
+    Ragged,
+    release_free_memory,
+    run_offsets,
+    run_starts,
+    running_total,
+    scramble,
+    text_slices,
+)
 from tallyhouse.llm.words import shingle_sets, word_hashes
 from tallyhouse.operators.frames import shuffle_partitions
 
@@ -86,6 +94,7 @@ def _common_shingles(texts: DataFrame, text_bytes: int, width: int) -> pa.Table:
 
 def _post(width: int, buckets: int, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each posting to its shingle's bucket, but common ones, and the sizes, to their document's."""
+    release_free_memory()
     for batch in batches:
         unread = batch["document"].to_numpy()
         for texts in text_slices(batch["text"], _TEXT_BYTES_PER_BLOCK):

@@ -1,4 +1,4 @@
-"""Token ids of whole texts from a ``tokenizers`` JSON file, encoding each distinct word only once per task.
+"""Token ids of whole texts from a ``tokenizers`` JSON file, encoding each common word only once per task.
 
 Ids travel through Spark as one binary value per text: little-endian unsigned 32-bit integers.
 """
@@ -18,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import Ragged
+from tallyhouse.llm.arrays import Ragged, release_free_memory
 from tallyhouse.operators.frames import estimated_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
-# Looking chunks up costs as much as the cache holds, so texts are best given in slices of about its size.
+# Looking chunks up costs as much as the cache holds, so texts are best given in slices larger than it.
 TOKENIZER_SLICE_BYTES = 4 << 20
 
-_CACHE_BYTES = 6 << 20
+_CACHE_BYTES = 2 << 20
 _BYTES_PER_TASK = 32 << 20
 _MAX_TASKS = 1 << 24
 _NEW_CHUNKS_AT_ONCE = 16_384
@@ -126,6 +126,7 @@ class ChunkCache:
             self._chunks = self._chunks[: len(self._chunks) * 7 // 8]
         offsets = self._ids.offsets[: len(self._chunks) + 1]
         self._ids = Ragged(self._ids.values[: offsets[-1]], offsets)
+        release_free_memory()
 
     def _numbered_chunks(self, texts: Ragged) -> Ragged:
         """Chunks are numbered as they first appear, so the known ones keep their numbers by going first."""
