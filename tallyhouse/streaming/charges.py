@@ -14,7 +14,7 @@ from tallyhouse.schemas import CHARGES, TEXT
 from tallyhouse.sources.dataset import live_only
 from tallyhouse.sources.snapshots import SnapshotSource
 from tallyhouse.streaming.job import StreamJob, file_stream
-from tallyhouse.streaming.revenue import PRECEDENCE, RunningRevenue
+from tallyhouse.streaming.revenue import CHARGE_SHARDS, PRECEDENCE, RunningRevenue
 from tallyhouse.warehouse.table import ParquetTable
 
 _DELIVERED = CHARGES.extended(folder_name=TEXT)
@@ -71,9 +71,9 @@ class CurrentCharges(StreamJob):
 class LiveDailyRevenue:
     """Daily revenue of the current charges: one query keeps the charges, and a second follows what it appends."""
 
-    def __init__(self, spark: SparkSession, location: str, source: SnapshotSource) -> None:
+    def __init__(self, spark: SparkSession, location: str, source: SnapshotSource, shards: int = CHARGE_SHARDS) -> None:
         self.charges = CurrentCharges(spark, location, source)
-        self.revenue = RunningRevenue(spark, self.charges.path("revenue"))
+        self.revenue = RunningRevenue(spark, self.charges.path("revenue"), shards)
         appended = storage.make_folder(storage.join(self.charges.versions.location, "data"))
         self._versions = file_stream(spark, storage.literal_pattern(appended), _SPEC.schema)
 

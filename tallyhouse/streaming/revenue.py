@@ -2,42 +2,41 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from itertools import chain
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyhouse.functions.json_text import LOSSLESS_JSON
 from tallyhouse.plans.daily_revenue import DailyRevenue
-from tallyhouse.schemas import CHARGES
-from tallyhouse.streaming.job import StreamJob, skip_if_applied
+from tallyhouse.schemas import CHARGES, TEXT, WHOLE, struct_of
+from tallyhouse.streaming.job import skip_if_applied
+from tallyhouse.streaming.shards import ShardedJob
+
+CHARGE_SHARDS = 1024
+
+_VALUES = list(CHARGES.value_columns)
+_CHANGE_SCHEMA = struct_of(**dict.fromkeys(_VALUES, TEXT), sign=WHOLE)
 
 # Of two versions of a charge, the greater by these columns is current. Null is lowest.
-PRECEDENCE = ["source_folder", *CHARGES.value_columns]
+PRECEDENCE = ["source_folder", *_VALUES]
 
 
-class RunningRevenue(StreamJob):
-    """Spark's state store holds each charge's current version, so a delivery touches only its own charges.
+class RunningRevenue(ShardedJob):
+    """Spark's state store holds each charge's current version, so a delivery touches only its charges' shards.
 
     The totals are touched only by charges whose values change, and not by a mere new snapshot of them.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, shards: int = CHARGE_SHARDS) -> None:
+        super().__init__(spark, location, shards)
         self.summary = DailyRevenue(spark, self.path("daily_revenue"))
 
     def prepare(self, versions: DataFrame) -> DataFrame:
-        # As JSON, amounts and times pass through pandas without being rounded or moved to a time zone.
-        encoded = versions.select("id", F.to_json(F.struct(*PRECEDENCE), LOSSLESS_JSON).alias("version"))
-        changes = encoded.groupBy("id").applyInPandasWithState(
-            _changes, "sign int, version string", "version string", "append", GroupStateTimeout.NoTimeout
-        )
-        charge = F.from_json("version", CHARGES.schema, LOSSLESS_JSON)
-        return changes.withColumn("charge", charge).select("sign", "charge.*")
+        # As text, amounts and times pass through pandas without being rounded or moved to a time zone.
+        encoded = versions.select(*(F.col(name).cast("string") for name in ("id", *PRECEDENCE)))
+        changes = self.update_shards(encoded, _add_versions, _CHANGE_SCHEMA)
+        return changes.select("sign", *(F.col(name).cast(CHARGES.schema[name].dataType) for name in _VALUES))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not skip_if_applied(self.summary.table, batch, batch_id):
@@ -47,15 +46,20 @@ class RunningRevenue(StreamJob):
         return self.summary.read()
 
 
-def _changes(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """If a charge's values change: its old version with the sign -1, and its new one with +1."""
-    known = list(state.getOption or ())
-    current = max(chain(known, *(rows["version"] for rows in arrivals)), key=_precedence)
-    if current not in known:
-        state.update((current,))
-        if not known or _precedence(*known)[1:] != _precedence(current)[1:]:
-            yield pd.DataFrame({"sign": [-1] * len(known) + [1], "version": [*known, current]})
+def _add_versions(known: pa.Table, arrived: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """A shard's current versions and, where a charge's values change, the old with sign -1 and the new with +1."""
+    is_touched = pc.is_in(known["id"], arrived["id"])
+    old = known.filter(is_touched)
+    new = _greatest_versions(pa.concat_tables([old, arrived]))
+    signed = pa.concat_tables([old, new]).append_column("sign", pa.array(np.repeat([-1, 1], [len(old), len(new)])))
+    net = signed.group_by(["id", *_VALUES], use_threads=False).aggregate([("sign", "sum")])
+    changes = net.select(_VALUES).append_column("sign", net["sign_sum"]).filter(pc.not_equal(net["sign_sum"], 0))
+    return pa.concat_tables([known.filter(pc.invert(is_touched)), new]), changes
 
 
-def _precedence(version: str) -> list[tuple]:
-    return [(value is not None, value) for value in json.loads(version).values()]
+def _greatest_versions(versions: pa.Table) -> pa.Table:
+    compared = versions.drop_columns("amount").append_column("amount", versions["amount"].cast(pa.int64()))
+    # Arrow sorts nulls last in either direction, so each id's greatest version comes first.
+    order = pc.sort_indices(compared.combine_chunks(), [(name, "descending") for name in ("id", *PRECEDENCE)])
+    ids = versions["id"].take(order)
+    return versions.take(order.take(pc.index_in(ids.unique(), ids)))

@@ -36,6 +36,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.ui.showConsoleProgress": "false",
+            # Beyond this many stages Spark forgets skipped ones at once, and work could no longer be measured.
+            "spark.ui.retainedStages": "100000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

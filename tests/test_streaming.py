@@ -254,3 +254,28 @@ def test_markers_trigger_loads_once_and_never_backwards(spark, bucket, tmp_path,
         [("2024010100", "loaded", 2, 2), ("2024010112", "loaded", 1, 3), ("2024010118", "skipped", 0, 3)],
     )
     assert warehouse.ledger().count() == 3 and len(bucket.folders()) == 4
+
+
+def state_entries(job) -> int:
+    return job.spark.read.format("statestore").load(job.path("progress")).count()
+
+
+def test_revenue_state_has_one_entry_per_shard_rather_than_per_charge(spark, marked, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "in", EXPORTED_CHARGES), LiveDailyRevenue(spark, str(tmp_path / "job"), marked)
+    inbox.drop(*(exported(str(key), OLD, 1) for key in range(3000)))
+    job.catch_up(inbox.stream)
+    assert state_entries(job.revenue) <= 1024
+    assert_rows(job.result(), [(date(2023, 5, 1), "usd", 3000, 3000)])
+
+
+def test_ties_go_to_the_greatest_values_and_a_restart_keeps_its_shards(spark, marked, tmp_path):
+    inbox, location = Inbox(spark, tmp_path / "in", EXPORTED_CHARGES), str(tmp_path / "job")
+    skipped_hour, just_after = datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 12, 2, 30, 0, 5)
+    inbox.drop(exported("a", OLD, 9), exported("b", OLD, -2), exported("c", OLD, 1, just_after))
+    inbox.drop(exported("d", OLD, 50, status=None), exported("e", NEW, None), exported("f", OLD, 70))
+    LiveDailyRevenue(spark, location, marked, shards=1).catch_up(inbox.stream)
+    inbox.drop(exported("a", OLD, 10), exported("b", OLD, None), exported("c", OLD, 3, skipped_hour))
+    inbox.drop(exported("d", OLD, 40), exported("e", OLD, 60), exported("f", OLD, 1, status="échoué"))
+    job = LiveDailyRevenue(spark, location, marked, shards=64)
+    job.catch_up(inbox.stream)
+    assert_rows(job.result(), [(date(2023, 5, 1), "usd", 3, 48), (date(2023, 3, 12), "usd", 1, 1)])
