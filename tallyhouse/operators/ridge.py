@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.totals import total
 from tallyhouse.operators.frames import task_count, union_all
-from tallyhouse.operators.skew import HotKeys, salted_join, with_group_totals
+from tallyhouse.operators.skew import HotKeys, with_group_totals, with_salt
 from tallyhouse.scratch import materialize
 
 # With the new residual r - step * q, these give its plain and scaled norms before it is computed.
@@ -69,20 +69,22 @@ def fit_ridge(design: DataFrame, penalty: float, tolerance: float = 0.04) -> Dat
 def _normal_matrix(design: DataFrame, penalty: float) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that stores a state together with the ``product`` of the normal matrix and its direction.
 
-    The design is cached by example. While Spark finds the stored state small enough to broadcast, a step
-    then shuffles nothing but partial sums.
+    The design is cached in order of feature, a hot one in several pieces, and each step merges the direction
+    into it. A broadcast would instead carry the whole vector through the application, step after step.
     """
     hot_features, hot_examples = HotKeys(design, "feature"), HotKeys(design, "example")
-    entries = design.select("example", "feature", "value", "weight")
-    if not hot_examples:
-        entries = entries.repartition(task_count(entries, bytes_per_task=2 << 20), "example")
-    entries = entries.persist()
+    pieces, keys = hot_features.piece_count() if hot_features else F.lit(1), ["feature", "piece"]
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")
+    entries = with_salt(design.select("example", "feature", "value", "weight"), "piece", pieces)
+    tasks = task_count(entries, bytes_per_task=2 << 20)
+    entries = entries.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
     prediction = F.expr("sum(weight * value * direction)")
     vectors = ("scale", "coefficient", "residual", "direction")
     sums = [F.sum(name).alias(name) for name in (*vectors, "product")]
 
     def multiply(state: DataFrame) -> DataFrame:
-        directed = salted_join(entries, state.select("feature", "direction"), hot_features)
+        directions = state.select("feature", every_piece, "direction").repartition(tasks, *keys)
+        directed = entries.join(directions.hint("merge"), keys).drop("piece")
         predicted = with_group_totals(directed, hot_examples, prediction=prediction)
         terms = [
             predicted.selectExpr("feature", "value * prediction AS product"),

@@ -24,6 +24,7 @@ from tallyhouse.operators.skew import (
 )
 from tallyhouse.scratch import materialize
 from tests.compare import assert_rows
+from tests.work import measured
 
 
 @pytest.fixture
@@ -171,6 +172,17 @@ def test_ridge_stops_when_it_makes_no_more_progress(frame):
     assert fit_ridge(design, penalty=2.0, tolerance=-1).first().coefficient == pytest.approx(10 / 3)
 
 
+def test_ridge_keeps_its_vectors_on_the_executors(spark):
+    def result_bytes(features: int) -> int:
+        columns = ("id AS example", "md5(STRING(id)) AS feature", "1D AS value", "1L AS weight", "id + 1D AS target")
+        design = materialize(spark.range(features).selectExpr(*columns), "design")
+        with measured(spark) as work:
+            fit_ridge(design, penalty=0.1)
+        return work["result_bytes"]
+
+    assert result_bytes(20_000) < 2 * result_bytes(20)
+
+
 def test_identical_rows_of_one_file_get_different_salts(frame):
     copies = materialize(frame([("same",)] * 400, "id string").coalesce(1), "copies").select("id")
     salts = Counter(row.salt for row in with_salt(copies, "salt", F.lit(4)).collect())

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: its ``jobs``, and the rows that it has ``read``, ``shuffled`` and ``written``."""
+    """After the block: its ``jobs``, its rows ``read``, ``shuffled`` and ``written``, and its ``result_bytes``."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
@@ -21,3 +21,4 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     for number in {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}:
         stage = context.statusStore().lastStageAttempt(number)
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        work.update(result_bytes=stage.resultSize())
