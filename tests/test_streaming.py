@@ -279,3 +279,13 @@ def test_ties_go_to_the_greatest_values_and_a_restart_keeps_its_shards(spark, ma
     job = LiveDailyRevenue(spark, location, marked, shards=64)
     job.catch_up(inbox.stream)
     assert_rows(job.result(), [(date(2023, 5, 1), "usd", 3, 48), (date(2023, 3, 12), "usd", 1, 1)])
+
+
+def test_validation_state_has_one_entry_per_shard_rather_than_per_id(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", struct_of(id=TEXT, folder_name=TEXT, mode_name=TEXT))
+    job = KeyWatch(spark, str(tmp_path / "job"))
+    inbox.drop(*((key, OLD, "livemode") for key in [*map(str, range(3000)), *["0", None] * 11_000]))
+    inbox.drop(*((key, None, "livemode") for key in ("", "", "a", "A", "a ", "a\0", None)))
+    job.catch_up(inbox.stream)
+    assert state_entries(job) <= 2 * 256
+    assert_rows(job.result(), [(OLD, 25_000, 11_000, 3000, 1, False), (None, 7, 1, 5, 1, False)])
