@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
 from tallyhouse.functions.totals import total
-from tallyhouse.operators.frames import is_broadcastable
+from tallyhouse.operators.frames import is_broadcastable, union_all
 from tallyhouse.operators.keys import agreed_rows, irregular_keys
 from tallyhouse.operators.merge import pair_versions
 from tallyhouse.schemas import CHARGES, TableSpec
@@ -55,7 +57,7 @@ def control_totals(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Per day and currency: the count and sum of charges on both sides, and the rows without a twin."""
     in_source, in_stored, amount = F.col("in_source"), F.col("in_stored"), F.col("amount")
     return (
-        _tally(source, stored, CHARGES)
+        _tally(CHARGES, in_source=source, in_stored=stored)
         .groupBy(day_of("created").alias("charge_date"), "currency")
         .agg(
             total(in_source).alias("source_rows"),
@@ -69,20 +71,23 @@ def control_totals(source: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def load_progress(source: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row: the table's size, and how many of the batch's rows it does not hold in exactly that form."""
-    return _tally(source, stored, spec).agg(
-        total("in_stored").alias("table_rows"),
-        total("in_source", where=F.col("in_stored") == 0).alias("rows_behind"),
-    )
+def load_progress(source: DataFrame, stored: DataFrame, spec: TableSpec, later: Sequence[DataFrame] = ()) -> DataFrame:
+    """One row: the table's size, and how many of the batch's rows it does not hold in exactly that form.
 
+    Each ``later`` state of the table adds a row, in order. The batch is read and shuffled once for all of them.
+    """
+    states = {f"in_state_{number}": rows for number, rows in enumerate([stored, *later])}
 
-def _tally(source: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """How often each distinct row occurs on either side. Unlike a join, repeats cannot multiply or skew it."""
-    from_source = source.select(*spec.columns, F.lit(True).alias("is_source"))
-    from_stored = stored.select(*spec.columns, F.lit(False).alias("is_source"))
-    return (
-        from_source.unionByName(from_stored)
-        .groupBy(*spec.columns)
-        .agg(F.count_if("is_source").alias("in_source"), F.count_if(~F.col("is_source")).alias("in_stored"))
-    )
+    def progress(in_state: str) -> Column:
+        behind = total("in_source", where=F.col(in_state) == 0)
+        return F.struct(total(in_state).alias("table_rows"), behind.alias("rows_behind"))
+
+    tally = _tally(spec, in_source=source, **states)
+    return tally.agg(F.array(*map(progress, states)).alias("states")).select(F.inline("states"))
+
+
+def _tally(spec: TableSpec, **sides: DataFrame) -> DataFrame:
+    """How often each distinct row occurs on each named side. Unlike a join, repeats cannot multiply or skew it."""
+    tagged = (rows.select(*spec.columns, F.lit(side).alias("side")) for side, rows in enumerate(sides.values()))
+    counts = (F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(sides))
+    return union_all(tagged).groupBy(*spec.columns).agg(*counts)
