Write archive folders without sorting a task's rows first

Symptom: archive_expired_snapshots spilled 122 MB to disk on 0.07 GB of input.
Evidence: All spill came from the sort by folder ahead of the partitioned write, where one task held 2.8 million decoded line items and peaked at 470 MB.
Fix: While archiving, a task keeps one file open per folder and writes rows as they come. Only a task that meets 32 folders sorts the rest. Small files are still combined without a shuffle.
Effect: at 1 GB of input CPU 1022 -> 1065 s, shuffle 0.73 -> 0.73 GB, spill 0.47 -> 0.00 GB, read 3.95 -> 3.95 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 906 -> 638 MB; at 6 GB of input CPU 4200 -> 4237 s, shuffle 4.35 -> 4.35 GB, spill 6.94 -> 0.00 GB, read 23.81 -> 23.81 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 950 -> 1052 s, shuffle 0.68 -> 0.68 GB, spill 0.22 -> 0.00 GB, read 3.92 -> 3.91 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 906 -> 604 MB.

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from tallyhouse import storage
 from tallyhouse.errors import ArchiveMismatch
 from tallyhouse.operators.frames import estimated_bytes, keep_matching, stack_tables
-from tallyhouse.session import side_by_side
+from tallyhouse.session import default_settings, side_by_side
 from tallyhouse.sources.snapshots import every_batch
 from tallyhouse.warehouse.table import ParquetTable
 
 _BYTES_PER_TASK = 32 << 20
 _MAX_TASKS = 1_000_000
 
+# With a file open for each folder, a task writes rows as they come instead of holding them all, decoded, to sort
+# them by folder. Open files have buffers too, so a task that meets this many folders sorts its remaining rows.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def archive_snapshots(delivered: Mapping[str, DataFrame], folders: DataFrame, location: str) -> DataFrame:
     """Archive the given folders of each table, faults and all, and measure the archive as read back.
@@ -36,7 +40,8 @@ def archive_snapshots(delivered: Mapping[str, DataFrame], folders: DataFrame, lo
         table.replace_partitions(written)
         return keep_matching(table.read(), folders, "folder_name").select("folder_name", "id", "file_name")
 
-    archived = dict(zip(delivered, side_by_side(folders.sparkSession, archive, delivered)))
+    with default_settings(folders.sparkSession, _WRITE_SETTINGS):
+        archived = dict(zip(delivered, side_by_side(folders.sparkSession, archive, delivered)))
     measured = (
         stack_tables(archived)
         .groupBy("folder_name", "table_name")

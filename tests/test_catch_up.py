@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ArchiveMismatch, BatchRejected
@@ -15,6 +16,7 @@ from tallyhouse.warehouse.table import ParquetTable
 from tests.buckets import NOW
 from tests.compare import assert_rows
 from tests.crashes import Crash, crash_before_commit
+from tests.work import measured
 
 
 def test_backfill_keeps_rows_that_lived_only_in_between(spark, bucket, tmp_path, caplog):
@@ -112,6 +114,32 @@ def test_archiving_again_replaces_a_folder_and_keeps_the_others(spark, bucket, t
     assert len(archive.inputFiles()) == 2
 
 
+def mixed_folders(frame, names: list[str]) -> DataFrame:
+    """The same faulty batch in each folder, with the folder changing from row to row."""
+    batch = [("a", "f", "x"), ("a", "f", "x"), (None, "g", None), ("", None, "")]
+    schema = "folder_name string, id string, file_name string, name string"
+    return frame([(name, *row) for row in batch for name in names], schema)
+
+
+def test_an_archive_is_written_without_holding_its_rows_for_a_sort(spark, frame, tmp_path):
+    rows = mixed_folders(frame, ["2024010100", "2024010106", "2024010112"])
+    with measured(spark) as work:
+        archive_snapshots({"t": rows}, rows.select("folder_name"), str(tmp_path))
+    assert (work["written"], work["held_by_writers"]) == (12, 0)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+@pytest.mark.parametrize("folder_count", [0, 3, 40])
+def test_few_or_many_mixed_folders_are_archived_whole_in_one_file_each(spark, frame, tmp_path, folder_count):
+    names = [f"{number:010d}" for number in range(folder_count)]
+    rows, folders = mixed_folders(frame, names), frame([(name,) for name in [*names, "empty"]], "folder_name string")
+    sizes = archive_snapshots({"t": rows}, folders, str(tmp_path))
+    assert_rows(sizes, [*((name, "t", 4, 2, 2) for name in names), ("empty", "t", 0, 0, 0)])
+    archive = ParquetTable.open(spark, f"{tmp_path}/t").read()
+    assert_rows(archive, rows)
+    assert len(archive.inputFiles()) == folder_count
+
+
 def test_a_damaged_copy_fails_verification(frame):
     source = frame([("f", "a", None), ("f", "b", "c"), ("f", "b", "c")], "folder_name string, x string, y string")
     verify_copy(source, source.repartition(2))

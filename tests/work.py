@@ -11,7 +11,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: its ``jobs``, its rows ``read``, ``shuffled`` and ``written``, and its ``result_bytes``."""
+    """After the block: its ``jobs``, its rows ``read``, ``shuffled`` and ``written``, and its ``result_bytes``.
+
+    ``held_by_writers`` is the memory, in bytes, that writing tasks took for their plan's sorts, joins and aggregates.
+    """
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
@@ -22,3 +25,5 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         stage = context.statusStore().lastStageAttempt(number)
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
         work.update(result_bytes=stage.resultSize())
+        if stage.outputRecords():
+            work.update(held_by_writers=stage.peakExecutionMemory())
