@@ -23,7 +23,7 @@ from tallyhouse.schemas import LEDGER, SYNCED_TABLES, TEXT, WHOLE, TableSpec, st
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.warehouse.base import Merge, Warehouse, declared_tables
-from tallyhouse.warehouse.table import ParquetTable
+from tallyhouse.warehouse.table import ParquetTable, Version
 
 
 class ParquetWarehouse(Warehouse):
@@ -32,6 +32,7 @@ class ParquetWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[TableSpec] = SYNCED_TABLES) -> None:
         super().__init__(spark, tables)
         self.root = storage.qualify(spark, root)
+        self._last_counted: dict[str, tuple[Version, int]] = {}
 
     @classmethod
     def working_copy(cls, data: Dataset, tables: Sequence[TableSpec] = SYNCED_TABLES) -> Self:
@@ -58,8 +59,14 @@ class ParquetWarehouse(Warehouse):
         return self.table(spec).read()
 
     def row_count(self, spec: TableSpec) -> int:
-        last_merge = self.table(spec).version().note.get("merge")
-        return last_merge["rows_after"] if last_merge else self.read(spec).count()
+        version = self.table(spec).version()
+        if last_merge := version.note.get("merge"):
+            return last_merge["rows_after"]
+        rows, uncounted = self._known_rows(spec, version)
+        if uncounted:
+            rows += self.table(spec).read_folders(uncounted).count()
+            self._last_counted[spec.name] = version, rows
+        return rows
 
     def stage(self, spec: TableSpec, batch: DataFrame) -> None:
         self._empty_staging(spec)
@@ -81,7 +88,7 @@ class ParquetWarehouse(Warehouse):
         elif lacking:
             lacking_keys = self._key_lists(spec).read_folders(staged.note["lacking_keys"])
             kept = table.write_folders(table.read().join(lacking_keys, spec.key, "left_semi").hint("rebalance"))
-        table.commit(staged.folders | kept, batch_id=batch_id, merge=asdict(merge))
+        table.commit(staged.folders | kept, batch_id=batch_id, merge=asdict(merge), carried_over=kept)
         self._empty_staging(spec)
         return merge
 
@@ -100,9 +107,10 @@ class ParquetWarehouse(Warehouse):
         table, key_lists = self.table(spec), self._key_lists(spec)
         stored, batch = table.read(), table.read_folders(written)
         irregular = key_lists.write_folders(irregular_keys(stored, batch, spec.key))
-        one, occurrences = F.lit(1), F.col("occurrences")
-        entries = [key_lists.read_folders(irregular), batch.select(one.alias("read")), stored.select(one.alias("had"))]
-        rows_read, rows_before, lacking, *faults = (
+        known_rows, uncounted = self._known_rows(spec, table.version())
+        rest, one, occurrences = table.read_folders(uncounted), F.lit(1), F.col("occurrences")
+        entries = [key_lists.read_folders(irregular), batch.select(one.alias("read")), rest.select(one.alias("had"))]
+        rows_read, other_rows, lacking, *faults = (
             union_all(entries)
             .agg(total("read"), total("had"), F.count_if(occurrences == 0), *fault_counts(spec.key))
             .first()
@@ -112,9 +120,19 @@ class ParquetWarehouse(Warehouse):
             written,
             compared_with=table.version().number,
             lacking_keys=irregular,
-            planned=asdict(Merge(rows_read, rows_before, rows_read + lacking)),
+            planned=asdict(Merge(rows_read, known_rows + other_rows, rows_read + lacking)),
         )
 
+    def _known_rows(self, spec: TableSpec, version: Version) -> tuple[int, dict[str, str]]:
+        """How many rows of a table's version have been counted already, and the folders that hold the others.
+
+        A version's files never change, and after a merge most of them are the batch, counted when it was staged.
+        """
+        if "carried_over" in version.note:
+            return version.note["merge"]["rows_read"], version.note["carried_over"]
+        counted, rows = self._last_counted.get(spec.name, (None, 0))
+        return (rows, {}) if counted == version else (0, version.folders)
+
     def _key_lists(self, spec: TableSpec) -> ParquetTable:
         schema = struct_of(**{spec.key: TEXT}, occurrences=WHOLE)
         return ParquetTable(self.spark, storage.join(self.root, spec.staging.name, "keys"), schema)

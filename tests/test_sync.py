@@ -17,6 +17,7 @@ from tallyhouse.warehouse.table import ParquetTable, publish
 from tests.buckets import NOW, delete_files, delete_nothing
 from tests.compare import assert_rows
 from tests.crashes import Crash, crash_before_commit
+from tests.work import measured
 
 
 @pytest.fixture
@@ -103,6 +104,19 @@ def test_a_guarded_sync_retries_until_every_table_has_loaded(bucket, warehouse):
     assert bucket.folders() == {"2024012918", "2024020100"}
 
 
+def test_a_guarded_run_does_not_count_an_earlier_batch_again(spark, bucket, warehouse):
+    products = [(str(number), "x") for number in range(100)]
+    sync = Sync(bucket, warehouse, guarded=True)
+    bucket.snapshot("2024013000", products=products)
+    sync.run(NOW)
+    bucket.snapshot("2024013006", products=products)
+    with measured(spark) as work:
+        runs = sync.run_at([NOW])
+    assert_rows(runs, [(1, "2024013006", "incomplete", 1, 0, 100)])
+    # The batch is staged and counted, and its keys are compared with the table's.
+    assert work["read"] == 4 * len(products)
+
+
 def test_a_run_that_dies_before_any_one_commit_can_be_started_again(bucket, warehouse, monkeypatch):
     deliver(bucket, "2024012900")
     sync = Sync(bucket, warehouse, delete=delete_files, one_at_a_time=True)

@@ -177,6 +177,43 @@ def test_a_table_that_changed_since_staging_is_compared_again(spark, frame, tmp_
     assert_rows(warehouse.read(PRODUCTS), [("a", "new"), ("b", "old")])
 
 
+@pytest.mark.parametrize(
+    ("adopted", "first", "second"),
+    [
+        ([], Merge(1, 0, 1), Merge(1, 1, 1)),
+        (["a", "a"], Merge(1, 2, 1), Merge(1, 1, 1)),
+        (["b", "b"], Merge(1, 2, 2), Merge(1, 3, 2)),
+        ([None], Merge(1, 1, 2), Merge(1, 1, 1)),
+        ([None, None, "b", "b"], Merge(1, 4, 3), Merge(1, 5, 3)),
+    ],
+)
+def test_merges_start_from_the_true_size_of_a_table_with_faulty_keys(spark, frame, tmp_path, adopted, first, second):
+    frame([(key, "old") for key in adopted], PRODUCTS.schema).write.parquet(f"{tmp_path}/adopted")
+    warehouse = ParquetWarehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.adopt(PRODUCTS, f"{tmp_path}/adopted")
+    batch = frame([("a", None)], PRODUCTS.schema)
+    assert [warehouse.load(PRODUCTS, batch), warehouse.load(PRODUCTS, batch)] == [first, second]
+
+
+@pytest.mark.parametrize(
+    ("keys", "reason"),
+    [([], "the batch is empty"), ([None, None, "a", "a", "a", ""], "2 rows have no id and 1 keys are repeated")],
+)
+def test_a_rejected_first_batch_is_reported_with_its_counts(spark, frame, tmp_path, keys, reason):
+    with pytest.raises(BatchRejected, match=reason) as raised:
+        ParquetWarehouse(spark, str(tmp_path)).load(PRODUCTS, frame([(key, None) for key in keys], PRODUCTS.schema))
+    assert raised.value.rows_read == len(keys)
+
+
+def test_a_table_is_counted_again_only_when_it_has_changed(spark, frame, tmp_path):
+    warehouse = ParquetWarehouse(spark, str(tmp_path))
+    for keys in ("a", "abc"):
+        warehouse.table(PRODUCTS).replace(frame([(key, None) for key in keys], PRODUCTS.schema))
+        with measured(spark) as work:
+            assert warehouse.row_count(PRODUCTS) == warehouse.row_count(PRODUCTS) == len(keys)
+        assert work["read"] == len(keys)
+
+
 @settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(batches=st.lists(keyed_rows, min_size=2, max_size=3))
 def test_loads_behave_like_dictionary_updates(spark, frame, batches):
